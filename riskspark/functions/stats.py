@@ -139,3 +139,34 @@ def g1_expr(n: Column, var_pop: Column, g1_pop: Column) -> Column:
     return (F.when(n < 3, F.lit(None).cast("double"))
             .when(var_pop == 0, F.lit(0.0))
             .otherwise(g1_pop * adj))
+
+
+def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
+                group_cols: Sequence[str] = ()) -> DataFrame:
+    """Running totals of ``value_cols`` in ``order_col`` order, per group,
+    without a single-task window over the whole table.
+
+    Adds ``<v>_below`` (sum over rows ordered strictly before) for each value
+    column.  ``order_col`` should be unique within a group (pre-aggregate
+    ties).  The rows are range partitioned and checkpointed; each partition's
+    totals (one row per partition and group) give the offsets.
+    """
+    g = list(group_cols)
+    checkpoint_root(df.sparkSession)
+    if not g:
+        df = df.withColumn("_pgrp", F.lit(0))
+        g = ["_pgrp"]
+    ranged = (df.repartitionByRange(_range_partitions(df), *g, order_col)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    chunks = ranged.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_pt_{v}") for v in value_cols])
+    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(*g, "_pid", *[
+        F.coalesce(F.sum(f"_pt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
+    local = Window.partitionBy(*g, "_pid").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = ranged.select("*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_loc_{v}")
+                                  for v in value_cols])
+    out = ranked.join(F.broadcast(offsets), [*g, "_pid"], "inner")
+    out = out.select(*df.columns, *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{v}_below")
+                                    for v in value_cols])
+    return out.drop("_pgrp")
