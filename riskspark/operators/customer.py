@@ -243,3 +243,36 @@ def transaction_feature_rows(tx: DataFrame) -> DataFrame:
     return joined.select("transaction_id", CUSTOMER, "recency", "frequency", "total_amount",
                          "avg_amount", "std_amount", "transaction_count", "transaction_hour",
                          "transaction_day", "product_category", "channel_id", "provider_id")
+
+
+# Relative standard deviation of the HyperLogLog++ distinct counts.
+APPROX_RSD = 0.01
+# Sketch accuracy of the approximate threshold: rank error at most n / accuracy.
+APPROX_ACCURACY = 10_000
+
+
+def approx_behaviour_features(tx: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """behaviour_features with HyperLogLog++ distinct counts of products and
+    channels: mergeable sketches instead of the row expansion that exact
+    distinct aggregates need."""
+    check_transactions(tx, _BEHAVIOUR_REQUIRED + ("channel_id",))
+    rolled = tx.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum(F.col("fraud_result").cast("bigint")).alias("fraud_count"),
+        F.approx_count_distinct("product_id", rsd).alias("unique_products"),
+        F.approx_count_distinct("channel_id", rsd).alias("unique_channels"),
+        F.avg(F.hour(TIME).cast("double")).alias("avg_transaction_hour"))
+    rolled = _behaviour_columns(rolled)
+    return rolled.select(CUSTOMER, "fraud_count", "total_transactions", "fraud_rate",
+                         F.col("unique_products").cast("bigint"),
+                         F.col("unique_channels").cast("bigint"),
+                         F.col("avg_transaction_hour").cast("double"))
+
+
+def approx_behaviour_label(tx: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """behaviour_label with a one-pass sketch for the 0.7 quantile; the
+    threshold actually used is reported in every row."""
+    scored = behaviour_score(tx).checkpoint(eager=True)
+    thr = scored.select(F.percentile_approx("risk_score", LABEL_QUANTILE, accuracy)).scalar()
+    labelled = label_from_scores(scored, threshold=thr)
+    return labelled.select(CUSTOMER, "risk_score", "threshold", "is_high_risk")

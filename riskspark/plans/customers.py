@@ -80,3 +80,11 @@ def amount_value_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rows(spark: SparkSession, data_dir: str, column: str = "amount") -> DataFrame:
     return quality.outlier_rows(_tx(spark, data_dir), column)
+
+
+def approx_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.approx_behaviour_features(_tx(spark, data_dir))
+
+
+def approx_behaviour_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.approx_behaviour_label(_tx(spark, data_dir))
