@@ -193,10 +193,10 @@ class OneHotModel(Model, HasInputCols, HasOutputCols, _HasStats,
             if not values:
                 cols[o] = F.array().cast("array<double>")
                 continue
-            pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in values]), F.col(c)),
-                             F.lit(0))
-            cols[o] = F.transform(F.sequence(F.lit(1), F.lit(len(values))),
-                                  lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
+            # A literal comparison per slot stays in generated code; a lambda
+            # over the slots would be interpreted row by row.
+            cols[o] = F.array(*[F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
+                                for v in values])
         return dataset.withColumns(cols)
 
 

@@ -196,33 +196,33 @@ def histogram(df: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 
 def correlation(df: DataFrame) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns, over rows where
-    both are present; null below two rows or for a constant column.  Uses
-    covariance over deviations with ``try_divide``, so a constant column
-    gives null instead of a division error."""
+    both are present; null below two rows or for a constant column.
+
+    Each row is expanded to one (pair, x, y) record per unordered pair
+    (diagonal included) and aggregated by pair, so the aggregate stays small
+    whatever the column count.  Covariance over deviations with
+    ``try_divide`` gives null, not a division error, for a constant column.
+    """
     cols = _require_numeric(df)
     if len(cols) < 2:
         raise ValueError("correlation needs two or more numeric columns")
     vals = {c: _value(df, c) for c in cols}
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    for i, (a, b) in enumerate(pairs):
-        x = F.when(vals[b].isNotNull(), vals[a])
-        y = F.when(vals[a].isNotNull(), vals[b])
-        aggs += [F.covar_samp(x, y).alias(f"cov{i}"), F.stddev_samp(x).alias(f"sx{i}"),
-                 F.stddev_samp(y).alias(f"sy{i}")]
-    for j, c in enumerate(cols):
-        aggs.append(F.stddev_samp(vals[c]).alias(f"sd{j}"))
-    row = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"cov{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))
-        r = F.when((F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0), r)
-        entries += [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")),
-                    F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r"))]
-    for j, c in enumerate(cols):
-        one = F.when(F.col(f"sd{j}") > 0, F.lit(1.0))
-        entries.append(F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), one.alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        F.when(vals[b].isNotNull(), vals[a]).alias("x"),
+                        F.when(vals[a].isNotNull(), vals[b]).alias("y"))
+               for a, b in pairs]
+    long_df = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    stats = long_df.groupBy("col_a", "col_b").agg(
+        F.covar_samp("x", "y").alias("_cov"), F.stddev_samp("x").alias("_sx"),
+        F.stddev_samp("y").alias("_sy"))
+    defined = (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    r = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        defined, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
+    upper = stats.select("col_a", "col_b", r.alias("r"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def strong_pairs(corr: DataFrame, k: int = TOP_K, threshold: float = STRONG_R) -> DataFrame:

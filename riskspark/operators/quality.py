@@ -10,10 +10,13 @@ from riskspark.functions.stats import exact_quantiles
 
 
 def dedup_transactions(tx: DataFrame) -> DataFrame:
-    """One row per transaction_id.  Resent copies are identical rows, so the
-    kept row is fixed; NaN amounts are kept as they are.  The shuffle is on a
+    """One row per transaction_id.  Resent copies are identical rows, so
+    de-duplicating whole rows keeps exactly one per id; it runs as a hash
+    aggregate with map-side combining (de-duplicating on the id alone would
+    need a sort-based ``first()`` of every string column).  NaN amounts are
+    kept as they are (Spark groups NaN with NaN).  The shuffle is on a
     near-unique key, so it has no hot partitions."""
-    return tx.dropDuplicates(["transaction_id"])
+    return tx.dropDuplicates()
 
 
 def amount_value_consistency(tx: DataFrame, tolerance: float = 0.005) -> DataFrame:
