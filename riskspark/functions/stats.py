@@ -26,14 +26,26 @@ def _range_partitions(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+# Spark's exact ``percentile`` keeps one count per distinct value and merges
+# them in one task per group; it is used only below this many distinct values
+# (checked with a sketch first), which bounds that task's memory.
+SINGLE_TASK_DISTINCT_LIMIT = 200_000
+
+
 def exact_quantiles(long_df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = ()) -> DataFrame:
+                    group_cols: Sequence[str] = (),
+                    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, with linear interpolation.
 
     Nulls and NaN are skipped.  ``group_cols`` must have few distinct values
     (column names, feature names): results are one row per group and
     probability, columns ``*group_cols, p, quantile``.  Groups without values
     give no rows.
+
+    A one-pass HyperLogLog sketch measures the distinct values per group.
+    When every group is comfortably below ``single_task_limit`` the built-in
+    exact ``percentile`` answers in one job; otherwise the distributed rank
+    method below runs, whose memory per task does not grow with the column.
     """
     g = list(group_cols)
     spark = long_df.sparkSession
@@ -43,9 +55,23 @@ def exact_quantiles(long_df: DataFrame, value_col: str, probs: Sequence[float],
         g = ["_qgrp"]
     vals = long_df.select(*g, F.col(value_col).cast("double").alias(_X))
     vals = vals.where(F.col(_X).isNotNull() & ~F.isnan(_X))
+    widest = vals.groupBy(*g).agg(F.approx_count_distinct(_X, 0.05).alias("_d")) \
+        .agg(F.max("_d")).first()[0]
+    if widest is not None and widest * 1.25 <= single_task_limit:
+        pct = vals.groupBy(*g).agg(F.percentile(_X, [float(p) for p in probs]).alias("_q"))
+        pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+                             F.col("_q").alias("quantile"))
+        out = pct.select(*g, F.explode(pairs).alias("_pq")).select(
+            *g, F.col("_pq.p").alias("p"), F.col("_pq.quantile").alias("quantile"))
+        return out.drop("_qgrp")
+    return _ranked_quantiles(vals, g, probs)
+
+
+def _ranked_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
+    """Distributed exact quantiles over (group, value) rows."""
     distinct = vals.groupBy(*g, _X).agg(F.count(F.lit(1)).alias(_C))
 
-    ranged = (distinct.repartitionByRange(_range_partitions(long_df), *g, _X)
+    ranged = (distinct.repartitionByRange(_range_partitions(vals), *g, _X)
               .withColumn("_pid", F.spark_partition_id()))
     # Pin the partition ids: both consumers below must see the same ranges,
     # and a reliable checkpoint survives the loss of executors.
