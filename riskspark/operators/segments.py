@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -27,6 +28,7 @@ K = 3
 STARTS = 10
 SEED = 42
 MAX_REFINE = 100
+PARALLEL_STARTS = 4
 
 
 def nearest(centres: Sequence[Sequence[float]], cols: Sequence[str]) -> Column:
@@ -47,16 +49,19 @@ def _means(df: DataFrame, assign: Column, cols: Sequence[str]) -> dict[int, list
 
 
 def kmeans_fixed_point(scaled: DataFrame, cols: Sequence[str], k: int = K, starts: int = STARTS,
-                       seed: int = SEED) -> list[list[float]]:
-    """Centres of the best of ``starts`` k-means fits, refined to a fixed point."""
+                       seed: int = SEED, parallelism: int = PARALLEL_STARTS) -> list[list[float]]:
+    """Centres of the best of ``starts`` k-means fits (lowest cost, earliest
+    seed on a tie), refined to a fixed point.  The starts are independent
+    Spark jobs and are submitted from a few threads at once."""
     vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(scaled)
-    best = None
-    for s in range(starts):
+
+    def fit(s: int) -> tuple[float, int, list[list[float]]]:
         model = KMeans(featuresCol="_v", k=k, seed=seed + s, maxIter=300, tol=0.0).fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-    centres = best[1]
+        return (model.summary.trainingCost, s, [list(map(float, c)) for c in model.clusterCenters()])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    centres = min(fits)[2]
     for _ in range(MAX_REFINE):
         means = _means(scaled, nearest(centres, cols), cols)
         new = [means[i] for i in sorted(means)]  # a cluster left empty is dropped
