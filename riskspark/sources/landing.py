@@ -147,8 +147,9 @@ def check_landing(lines: DataFrame) -> None:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A line landed twice is identical, so one copy per (file, line) stays."""
-    return lines.dropDuplicates(KEY)
+    """A line landed twice is identical, so whole-row de-duplication keeps
+    one copy per (file, line) as a hash aggregate instead of a sort."""
+    return lines.dropDuplicates()
 
 
 def load_landing(lines: DataFrame, out_dir: str, strict_time: bool = False) -> str:

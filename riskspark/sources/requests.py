@@ -39,7 +39,9 @@ def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES)
     feature in order (``missing_field``, ``not_a_number``) with ``field``
     naming it.  Retries share the request_id and are identical rows.
     """
-    distinct = requests.dropDuplicates(["request_id"])
+    # Retries are identical rows: whole-row de-duplication is a hash
+    # aggregate, where keeping one row per id would sort every column.
+    distinct = requests.dropDuplicates()
     body = F.try_parse_json(F.col("body"))
     top = F.schema_of_variant(body)
     cid = _field(body, "customer_id")
