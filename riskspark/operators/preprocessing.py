@@ -200,6 +200,10 @@ class OneHotModel(Model, HasInputCols, HasOutputCols, _HasStats,
         return dataset.withColumns(cols)
 
 
+# Upper bound on the categories of all one-hot columns together.
+MAX_CATEGORIES = 10_000
+
+
 def _code_point_key(value: str) -> list[int]:
     return [ord(ch) for ch in value]
 
@@ -218,8 +222,14 @@ class OneHot(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
         cols = self.getOrDefault(self.inputCols)
         long_df = dataset.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
             [], list(cols), "column_name", "value")
-        # The category lists are the model: one entry per distinct value.
-        distinct = long_df.where(F.col("value").isNotNull()).distinct().collect()
+        # The category lists are the model: one entry per distinct value,
+        # fetched only up to a fixed bound so an identifier column cannot
+        # flood the driver.
+        distinct = (long_df.where(F.col("value").isNotNull()).distinct()
+                    .limit(MAX_CATEGORIES + 1).collect())
+        if len(distinct) > MAX_CATEGORIES:
+            raise ValueError(f"more than {MAX_CATEGORIES} categories in {cols}; "
+                             "one-hot encoding needs a low-cardinality column")
         cats = {c: [] for c in cols}
         for r in distinct:
             cats[r["column_name"]].append(r["value"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +106,8 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
     logit.write().overwrite().save(join_path(out, "models", "logistic_regression"))
     forest, setting = tune_forest(spark, split, join_path(out, "tuning"))
     forest.write().overwrite().save(join_path(out, "models", "random_forest"))
+    params = {"logistic_regression": {"C": 1.0, "max_iter": 1000},
+              "random_forest": setting}
     rows = []
     for name, model in (("logistic_regression", logit), ("random_forest", forest)):
         scored = tr.probability_of_one(model, test).checkpoint(eager=True)
@@ -119,12 +123,15 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
         "roc_auc double, is_best boolean")
     run_id = out.rstrip("/").rsplit("/", 1)[-1]
     results_path = join_path(out, "run_results")
+    param_text = F.create_map(*[x for k, v in params.items()
+                                for x in (F.lit(k), F.lit(json.dumps(v, sort_keys=True)))])
     result.withColumn("run_id", F.lit(run_id)).withColumn("trained_at", F.current_timestamp()) \
+        .withColumn("params", param_text[F.col("model_type")]) \
         .write.mode("append").parquet(results_path)
     spark.createDataFrame([(run_id, winner, join_path(out, "models", winner))],
                           "run_id string, model_type string, model_path string") \
         .write.mode("overwrite").json(join_path(out, "current_model"))
-    return spark.read.parquet(results_path).drop("run_id", "trained_at")
+    return spark.read.parquet(results_path).drop("run_id", "trained_at", "params")
 
 
 def _fit_woe(train: DataFrame) -> woe.WoeModel:

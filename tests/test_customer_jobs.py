@@ -33,3 +33,32 @@ def test_matches_reference(spark, request, name, which):
     got = job(spark, data_dir)
     n = assert_same(got, duck(data_dir), reference_sql(name), rel=1e-9, abs_tol=1e-6, key=key)
     assert n > 0
+
+
+def test_approx_behaviour_features_close(spark, odd_dir):
+    exact = {r.customer_id: r for r in customers.behaviour_features(spark, odd_dir).collect()}
+    approx = customers.approx_behaviour_features(spark, odd_dir).collect()
+    assert len(approx) == len(exact)
+    close = 0
+    for r in approx:
+        e = exact[r.customer_id]
+        assert (r.fraud_count, r.total_transactions) == (e.fraud_count, e.total_transactions)
+        assert (r.unique_products == 0) == (e.unique_products == 0)
+        close += all(abs(a - b) <= 0.05 * b for a, b in ((r.unique_products, e.unique_products),
+                                                         (r.unique_channels, e.unique_channels)))
+    assert close >= 0.95 * len(approx)
+
+
+def test_approx_behaviour_label_threshold(spark, odd_dir):
+    rows = customers.approx_behaviour_label(spark, odd_dir).collect()
+    scores = sorted(r.risk_score for r in rows if r.risk_score is not None)
+    thr = rows[0].threshold
+    assert all(r.threshold == thr for r in rows) and thr in scores
+    n = len(scores)
+    below = sum(s < thr for s in scores)
+    upto = sum(s <= thr for s in scores)
+    assert below - 0.01 * n <= 0.7 * n <= upto + 0.01 * n
+    for r in rows:
+        want = 1 if (r.risk_score is not None and r.risk_score >= thr) else None
+        if want:
+            assert r.is_high_risk == 1

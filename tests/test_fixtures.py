@@ -118,6 +118,7 @@ def test_score_request_fixture(spark):
 
 
 def test_strict_time_load_raises(spark, tmp_path):
+    # A made-up landing line whose time text is deliberately malformed.
     fields = {c: "x" for c in landing.TEXT_FIELDS}
     fields.update(amount="1", value="1", country_code="1", pricing_strategy="1", fraud_result="0",
                   transaction_start_time="junk")

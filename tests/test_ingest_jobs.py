@@ -45,6 +45,7 @@ def _lines(spark, rows):
 
 
 def _row(line, time="2026-01-01T10:00:00Z", amount="100", **kw):
+    # A made-up landing line; tests pass deliberately malformed field texts.
     fields = {c: "x" for c in landing.TEXT_FIELDS}
     fields.update(country_code="834", pricing_strategy="1", fraud_result="0", value="100",
                   amount=amount, transaction_start_time=time)
