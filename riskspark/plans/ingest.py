@@ -36,3 +36,14 @@ def customer_features_from_csv(spark: SparkSession, data_dir: str,
     path = join_path(out, "customer_features")
     cust.customer_features(typed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def load_csv_drops(spark: SparkSession, drops_root: str, out_dir: str | None = None,
+                   strict_time: bool = False) -> str:
+    """Validate and type raw CSV drop files under ``drops_root`` (each line
+    keeps its file and line number); returns the folder holding the typed
+    table and the quarantine (read them with ``landing.read_typed`` and
+    ``landing.read_quarantine``)."""
+    lines = landing.read_csv_drops(spark, drops_root)
+    return landing.load_landing(lines, out_dir or run_dir(spark, "load_csv_drops"),
+                                strict_time=strict_time)

@@ -183,3 +183,56 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine written by :func:`load_landing`."""
     table = spark.read.schema(_STORED_SCHEMA).parquet(path)
     return table.where(F.col("status") == "rejected").select(*KEY, "reason", "raw_value")
+
+
+# Widest CSV header accepted by :func:`read_csv_drops`.
+MAX_CSV_FIELDS = 64
+
+
+def read_csv_drops(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Read CSV drop files under ``root`` as landing lines, all fields as text.
+
+    Each file is read whole (``binaryFile``), split into lines that keep
+    their 1-based line numbers, and each line is parsed with ``from_csv``
+    (quoted fields may hold commas).  Fields are matched to names through
+    each file's own header (line 1), so column order may differ between
+    files.  ``source_file`` is the path below ``root``.  Files are spread
+    over tasks; one file must fit in a task's memory.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(root))
+    text = F.decode(F.col("content"), "UTF-8")
+    lines = files.select(F.col("path"), F.posexplode(F.split(text, r"\r?\n")).alias("_pos", "_line"))
+    lines = lines.where(F.col("_line") != "")
+    positional = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+    # Parse once per line into a struct, then read its fields.
+    parsed = lines.select("path", (F.col("_pos") + 1).cast("bigint").alias("line_number"),
+                          F.from_csv(F.col("_line"), positional).alias("_f"))
+    parsed = parsed.select("path", "line_number", F.array(*[
+        F.col(f"_f.c{i}") for i in range(MAX_CSV_FIELDS)]).alias("_values"))
+    # One header per file, as an aggregate: predicates on the output cannot be
+    # pushed below it, so the parse above is never inlined into a filter.
+    header = parsed.where(F.col("line_number") == 1).groupBy("path").agg(
+        F.first("_values").alias("_names"))
+    if files.select("path").isEmpty():
+        raise ValueError(f"no CSV drops under {root}")
+    body = parsed.where(F.col("line_number") > 1).join(header, "path")
+    by_name = F.map_from_arrays(
+        F.transform("_names", lambda n, i: F.coalesce(n, F.concat(F.lit("_blank"), i))),
+        F.col("_values"))
+    prefix = root.rstrip("/") + "/"
+    source = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""),
+                              "^" + _literal_regex(prefix.replace("file:", "")), "")
+    # A file whose header lacks a required column fails the read (checked
+    # while the lines stream through, not in a separate pass over the files).
+    complete = F.lit(True)
+    for name in REQUIRED:
+        complete = complete & F.array_contains("_names", name)
+    source = F.when(complete, source).otherwise(F.raise_error(F.concat(
+        F.lit(f"CSV drop lacks a required column {list(REQUIRED)}: "), F.col("path"))))
+    return body.select(source.cast("string").alias("source_file"), "line_number",
+                       *[F.element_at(by_name, name).alias(name) for name in TEXT_FIELDS])
+
+
+def _literal_regex(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

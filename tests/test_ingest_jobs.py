@@ -81,3 +81,41 @@ def test_missing_required_column_and_empty_input(spark):
         landing.check_landing(lines)
     with pytest.raises(ValueError, match="empty"):
         landing.check_landing(_lines(spark, []))
+
+
+def _write_csv(path, header, rows):
+    import csv
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", newline="") as f:
+        writer = csv.writer(f)
+        writer.writerow(header)
+        writer.writerows(rows)
+
+
+def test_csv_drops_keep_line_numbers(spark, tmp_path):
+    # Made-up drop files: quoted commas, blanks, empty fields, reordered header.
+    first = ["TX1", "B", "A", "S", "CU1", "TZS", "834", "p", "PD1", "airtime", "app", "12,500",
+             "1", "2026-01-01T00:00:00Z", "1", "0"]
+    second = ["TX2", "B", "A", "S", "", "TZS", "834", "p", "PD1", "air time, x", "app", " -3",
+              "3", "2026-01-02", "1", "0"]
+    _write_csv(tmp_path / "drop/2026-01-01/txn-1.csv", landing.TEXT_FIELDS, [first, second])
+    _write_csv(tmp_path / "drop/2026-01-02/txn-2.csv", list(reversed(landing.TEXT_FIELDS)),
+               [list(reversed(first))])
+    got = {(r.source_file, r.line_number): r
+           for r in landing.read_csv_drops(spark, str(tmp_path)).collect()}
+    assert set(got) == {("drop/2026-01-01/txn-1.csv", 2), ("drop/2026-01-01/txn-1.csv", 3),
+                        ("drop/2026-01-02/txn-2.csv", 2)}
+    assert got[("drop/2026-01-01/txn-1.csv", 2)].amount == "12,500"
+    assert got[("drop/2026-01-01/txn-1.csv", 3)].product_category == "air time, x"
+    assert got[("drop/2026-01-01/txn-1.csv", 3)].amount == " -3"
+    assert got[("drop/2026-01-02/txn-2.csv", 2)].transaction_id == "TX1"
+    parsed = {r.line_number: r for r in landing.parse_landing(
+        landing.read_csv_drops(spark, str(tmp_path))).where("source_file like '%txn-1%'").collect()}
+    assert parsed[2].reason == "bad_amount" and parsed[3].amount == -3.0
+
+
+def test_csv_drop_without_required_column_fails(spark, tmp_path):
+    header = [c for c in landing.TEXT_FIELDS if c != "amount"]
+    _write_csv(tmp_path / "drop/d/txn.csv", header, [["x"] * len(header)])
+    with pytest.raises(Exception, match="required column"):
+        landing.read_csv_drops(spark, str(tmp_path)).collect()
