@@ -9,11 +9,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.operators import customer as cust
 from riskspark.operators import evaluation as ev
 from riskspark.operators import training as tr
 from riskspark.operators import woe
+from riskspark.operators.scoring import with_flags
 from riskspark.plans.customers import build_labelled_table
 from riskspark.session import join_path, run_dir
+from riskspark.sources.tables import TRANSACTIONS, read_table
 
 RFM = tr.FEATURES
 
@@ -191,3 +194,22 @@ def woe_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None
                   [{"model_type": "woe_scorecard",
                     "roc_auc": ev.roc_auc(scored).first()["roc_auc"]}])
     return scored.select("customer_id", "probability", "prediction")
+
+
+def load_winner(spark: SparkSession, train_dir: str) -> tuple[str, PipelineModel]:
+    """The model ``train_and_compare`` recorded as the one to score with:
+    (run id, fitted pipeline)."""
+    record = spark.read.json(join_path(train_dir, "current_model")).first()
+    return record["run_id"], PipelineModel.load(record["model_path"])
+
+
+def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str) -> DataFrame:
+    """Score every customer's RFM with the stored training winner: flag on
+    the unrounded probability (>= 0.5), probability rounded half-to-even to
+    4 decimals, risk level and the run id as model version."""
+    run_id, model = load_winner(spark, train_dir)
+    rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS))
+    scored = tr.probability_of_one(model, rfm).withColumnRenamed("probability", "risk_probability")
+    scored = with_flags(scored.withColumn("model_version", F.lit(run_id)))
+    return scored.select("customer_id", "recency", "frequency", "monetary_total",
+                         "risk_probability", "is_high_risk", "risk_level", "model_version")

@@ -46,6 +46,9 @@ def test_training_job_round_trip(spark, sf_small, tmp_path):
     assert [g for g in grid if g.is_best][0].mean_auc == top.mean_auc
     winner = spark.read.json(join_path(out, "current_model")).first()
     assert winner.model_type == best.model_type
+    scores = modeling.score_with_winner(spark, sf_small, out)
+    assert scores.count() == scores.select("customer_id").distinct().count() > 0
+    assert scores.where("model_version != '%s'" % winner.run_id).count() == 0
 
 
 def test_woe_tables_consistent(spark, sf_mid, tmp_path):
