@@ -168,20 +168,31 @@ def g1_expr(n: Column, var_pop: Column, g1_pop: Column) -> Column:
 
 
 def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                group_cols: Sequence[str] = ()) -> DataFrame:
+                group_cols: Sequence[str] = (),
+                single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> DataFrame:
     """Running totals of ``value_cols`` in ``order_col`` order, per group,
     without a single-task window over the whole table.
 
     Adds ``<v>_below`` (sum over rows ordered strictly before) for each value
     column.  ``order_col`` should be unique within a group (pre-aggregate
-    ties).  The rows are range partitioned and checkpointed; each partition's
-    totals (one row per partition and group) give the offsets.
+    ties).  Groups measured to be small (at most ``single_task_limit``
+    rows) use one ordered window each.  Otherwise the rows are range
+    partitioned and checkpointed, and each partition's totals (one row per
+    partition and group) give the offsets.
     """
     g = list(group_cols)
     checkpoint_root(df.sparkSession)
     if not g:
         df = df.withColumn("_pgrp", F.lit(0))
         g = ["_pgrp"]
+    widest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if widest <= single_task_limit:
+        # Every group is small enough for one ordered window task.
+        before = Window.partitionBy(*g).orderBy(order_col).rowsBetween(
+            Window.unboundedPreceding, -1)
+        out = df.select("*", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_below")
+                               for v in value_cols])
+        return out.drop("_pgrp")
     ranged = (df.repartitionByRange(_range_partitions(df), *g, order_col)
               .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
     chunks = ranged.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_pt_{v}") for v in value_cols])

@@ -34,11 +34,12 @@ def test_exact_quantiles_match_numpy(spark, rows, limit):
             assert got[(grp, p)] == pytest.approx(float(np.quantile(xs, p)), rel=1e-12, abs=1e-9)
 
 
-def test_prefix_sums_match_cumsum(spark):
+@pytest.mark.parametrize("limit", [stats.SINGLE_TASK_DISTINCT_LIMIT, 0])
+def test_prefix_sums_match_cumsum(spark, limit):
     rng = random.Random(2)
     data = [(g, float(v), rng.randint(0, 5)) for g in ("x", "y") for v in rng.sample(range(10000), 700)]
     df = spark.createDataFrame(data, "g string, s double, c long")
-    got = {(r.g, r.s): r.c_below for r in stats.prefix_sums(df, "s", ["c"], ["g"]).collect()}
+    got = {(r.g, r.s): r.c_below for r in stats.prefix_sums(df, "s", ["c"], ["g"], single_task_limit=limit).collect()}
     for grp in ("x", "y"):
         ordered = sorted((s, c) for g, s, c in data if g == grp)
         running = 0
