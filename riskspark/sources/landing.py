@@ -60,38 +60,34 @@ def cleaned(name: str) -> Column:
     return F.when((F.trim(raw) != "") & ~raw.isin(NULL_TOKENS), raw)
 
 
-def _number(name: str) -> tuple[Column, Column]:
-    text = F.trim(cleaned(name))
+def _number(text: Column) -> tuple[Column, Column]:
+    """(value, ok) for trimmed text that must be a decimal number if present."""
     ok = text.isNull() | text.rlike(_NUMBER_RE)
     return F.when(ok, text.try_cast("double")), ok
 
 
-def _integer(name: str) -> tuple[Column, Column]:
-    text = F.trim(cleaned(name))
+def _integer(text: Column) -> tuple[Column, Column]:
     value = text.try_cast("int")
     ok = text.isNull() | (text.rlike(_INTEGER_RE) & value.isNotNull())
     return F.when(ok, value), ok
 
 
-def _timestamp(name: str) -> tuple[Column, Column]:
+def _timestamp(text: Column) -> tuple[Column, Column]:
     """Accepted: ``YYYY-MM-DD`` or that date, ``T`` or a blank, and
-    ``HH:MM:SS[.fraction][Z|+00:00]``; a real calendar instant in UTC."""
-    text = F.trim(cleaned(name))
-    pattern = "^" + _TIME_RE + "$"
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    micros = F.substring(F.rpad(part(7), 6, "0"), 1, 6)
-    seconds = F.concat(second.cast("string"), F.lit("."), micros).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                              hour, minute, seconds, F.lit("UTC"))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    parsed = F.when(text.rlike(pattern) & in_range, ts)
+    ``HH:MM:SS[.fraction][Z|+00:00]``; a real calendar instant in UTC.
+
+    One ``rlike`` validates the shape, which fixes every field's position;
+    the parts are rebuilt into one text with an explicit ``+00:00`` offset
+    and parsed with a fixed pattern.  The strict parser rejects impossible
+    dates and times (2026-02-31, hour 24, second 60), and the explicit offset
+    makes the result independent of the session time zone."""
+    shaped = text.rlike("^" + _TIME_RE + "$")
+    clock = F.when(F.length(text) > 10, F.substring(text, 12, 8)).otherwise(F.lit("00:00:00"))
+    fraction = F.regexp_extract(text, r"^.{19}\.(\d+)", 1)
+    micros = F.substring(F.rpad(fraction, 6, "0"), 1, 6)
+    normal = F.concat(F.substring(text, 1, 10), F.lit(" "), clock, F.lit("."), micros,
+                      F.lit("+00:00"))
+    parsed = F.when(shaped, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
     ok = text.isNull() | parsed.isNotNull()
     return parsed, ok
 
@@ -101,12 +97,18 @@ def parse_landing(lines: DataFrame) -> DataFrame:
 
     Output: the typed columns plus ``reason`` and ``raw_value`` (null for
     accepted lines).  Check order: time, amount, value, then the integer
-    codes in column order.
+    codes in column order.  Cleaned and trimmed texts are computed once in
+    their own projection and reused by every check.
     """
-    ts, ts_ok = _timestamp("transaction_start_time")
-    amount, amount_ok = _number("amount")
-    value, value_ok = _number("value")
-    ints = {name: _integer(name) for name in INTEGER_FIELDS}
+    typed_fields = ("transaction_start_time", "amount", "value", *INTEGER_FIELDS)
+    staged = lines.select(
+        *KEY, *[cleaned(n).alias(n) for n in TEXT_FIELDS],
+        *[F.col(n).alias(f"_raw_{n}") for n in typed_fields],
+        *[F.trim(cleaned(n)).alias(f"_t_{n}") for n in typed_fields])
+    ts, ts_ok = _timestamp(F.col("_t_transaction_start_time"))
+    amount, amount_ok = _number(F.col("_t_amount"))
+    value, value_ok = _number(F.col("_t_value"))
+    ints = {name: _integer(F.col(f"_t_{name}")) for name in INTEGER_FIELDS}
     checks = [("bad_time", ts_ok, "transaction_start_time"),
               ("bad_amount", amount_ok, "amount"), ("bad_value", value_ok, "value")]
     checks += [("bad_integer", ok, name) for name, (_, ok) in ints.items()]
@@ -114,15 +116,15 @@ def parse_landing(lines: DataFrame) -> DataFrame:
     raw_value = F.lit(None).cast("string")
     for label, ok, name in reversed(checks):
         reason = F.when(~ok, F.lit(label)).otherwise(reason)
-        raw_value = F.when(~ok, F.col(name)).otherwise(raw_value)
-    typed = {name: cleaned(name) for name in TEXT_FIELDS}
+        raw_value = F.when(~ok, F.col(f"_raw_{name}")).otherwise(raw_value)
+    typed = {name: F.col(name) for name in TEXT_FIELDS}
     typed["amount"] = amount
     typed["value"] = value
     typed["transaction_start_time"] = ts
     for name, (col, _) in ints.items():
         typed[name] = col
-    return lines.select(*KEY, *[typed[n].alias(n) for n in TEXT_FIELDS],
-                        reason.alias("reason"), raw_value.alias("raw_value"))
+    return staged.select(*KEY, *[typed[n].alias(n) for n in TEXT_FIELDS],
+                         reason.alias("reason"), raw_value.alias("raw_value"))
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
