@@ -1,2 +1,2 @@
-"""Readers and contract checks for the input tables: typed transactions, raw
+"""Readers and input checks for the input tables: typed transactions, raw
 CSV landing lines, scoring requests and the model registry."""

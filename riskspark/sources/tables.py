@@ -46,7 +46,7 @@ def require_timestamp(df: DataFrame, column: str) -> None:
 
 def check_transactions(df: DataFrame, columns: Iterable[str] = REQUIRED_TRANSACTION_COLUMNS,
                        what: str = "transactions") -> DataFrame:
-    """The contract of every transaction job: named columns present, a
+    """What every transaction job needs: named columns present, a
     timestamp time column and at least one row."""
     if not df.columns:
         raise ValueError(f"{what} is empty")

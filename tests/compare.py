@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query."""
+"""Comparing a Spark result with DuckDB SQL stating the expected result."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-
     ref_cols = [d[0] for d in cur.description]
     assert ref_cols == cols, f"columns differ: {ref_cols} vs {cols}"
     want = rows_of([dict(zip(ref_cols, r)) for r in cur.fetchall()], cols)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs SQL {len(want)}"
     idx = [cols.index(k) for k in key] if key else list(range(len(cols)))
 
     def sort_key(row):

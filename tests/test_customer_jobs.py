@@ -1,11 +1,11 @@
-"""Customer-level jobs against their reference SQL, on the mid-size tables and
+"""Customer-level jobs against the SQL stating their result, on the mid-size tables and
 on the odd copy (nulls, NaN, repeated rows, stray spellings)."""
 
 from __future__ import annotations
 
 import pytest
 
-from riskspark.plans import customers, reference_sql
+from riskspark.plans import customers, result_sql
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -27,11 +27,11 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job, key = JOBS[name]
     got = job(spark, data_dir)
-    n = assert_same(got, duck(data_dir), reference_sql(name), rel=1e-9, abs_tol=1e-6, key=key)
+    n = assert_same(got, duck(data_dir), result_sql(name), rel=1e-9, abs_tol=1e-6, key=key)
     assert n > 0
 
 

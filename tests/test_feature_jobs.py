@@ -1,4 +1,4 @@
-"""Feature transformers against reference SQL, fixture cases, and the
+"""Feature transformers against the SQL stating their result, fixture cases, and the
 behaviour of fitted models on other tables."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from riskspark.operators import preprocessing as pre
-from riskspark.plans import features, reference_sql
+from riskspark.plans import features, result_sql
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -20,11 +20,11 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job, key = JOBS[name]
     got = job(spark, data_dir)
-    assert assert_same(got, duck(data_dir), reference_sql(name), rel=1e-9, abs_tol=1e-9,
+    assert assert_same(got, duck(data_dir), result_sql(name), rel=1e-9, abs_tol=1e-9,
                        key=key) > 0
 
 

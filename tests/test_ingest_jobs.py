@@ -1,10 +1,10 @@
-"""Landing-line load against its reference SQL, and the load's contract checks."""
+"""Landing-line load against the SQL stating its result, and the load's input checks."""
 
 from __future__ import annotations
 
 import pytest
 
-from riskspark.plans import ingest, reference_sql
+from riskspark.plans import ingest, result_sql
 from riskspark.sources import landing
 from tests.compare import assert_same, duck
 
@@ -17,11 +17,11 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job, key = JOBS[name]
     got = job(spark, data_dir)
-    assert assert_same(got, duck(data_dir), reference_sql(name), abs_tol=1e-6, key=key) > 0
+    assert assert_same(got, duck(data_dir), result_sql(name), abs_tol=1e-6, key=key) > 0
 
 
 def test_accepted_and_rejected_cover_all_lines(spark, odd_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""Profiling jobs against reference SQL; sketch-based variants against exact
+"""Profiling jobs against the SQL stating their result; sketch-based variants against exact
 Spark results within their stated error."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import profiling as prof
-from riskspark.plans import profiling, reference_sql
+from riskspark.plans import profiling, result_sql
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -29,11 +29,11 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job, key = JOBS[name]
     got = job(spark, data_dir)
-    n = assert_same(got, duck(data_dir), reference_sql(name), rel=1e-9, abs_tol=1e-9, key=key)
+    n = assert_same(got, duck(data_dir), result_sql(name), rel=1e-9, abs_tol=1e-9, key=key)
     # No column pair of these tables is strongly correlated, so that one may be empty.
     assert n > 0 or name == "profile_strong_pairs"
 

@@ -1,4 +1,4 @@
-"""Scoring and evaluation jobs against their reference SQL, plus the rules
+"""Scoring and evaluation jobs against the SQL stating their result, plus the rules
 that SQL cannot state (failure without a model, save and load)."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators.evaluation import roc_auc
 from riskspark.operators.scoring import RegistryLogisticModel
-from riskspark.plans import reference_sql, scoring
+from riskspark.plans import result_sql, scoring
 from riskspark.sources import registry as reg
 from riskspark.sources.requests import validate_requests
 from tests.compare import assert_same, duck
@@ -27,11 +27,11 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job, key = JOBS[name]
     got = job(spark, data_dir)
-    assert assert_same(got, duck(data_dir), reference_sql(name), rel=1e-9, abs_tol=1e-9,
+    assert assert_same(got, duck(data_dir), result_sql(name), rel=1e-9, abs_tol=1e-9,
                        key=key) > 0
 
 

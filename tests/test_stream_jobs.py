@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskspark.operators import upsert
-from riskspark.plans import reference_sql, scoring, streams
+from riskspark.plans import result_sql, scoring, streams
 from riskspark.operators.scoring import RegistryLogisticModel
 from riskspark.sources import registry as reg
 from riskspark.streaming import jobs
@@ -27,11 +27,11 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_result_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job, key = JOBS[name]
     got = job(spark, data_dir)
-    assert assert_same(got, duck(data_dir), reference_sql(name), rel=1e-9, abs_tol=1e-6,
+    assert assert_same(got, duck(data_dir), result_sql(name), rel=1e-9, abs_tol=1e-6,
                        key=key) > 0
 
 
@@ -76,7 +76,7 @@ def test_rfm_stream_restart(spark, odd_dir, tmp_path):
         for f in glob.glob(f"{part}/*.parquet"):
             shutil.copy(f, landing_dir / f"tx-{i}.parquet")
         got = streams.rfm_stream(spark, odd_dir, out, source=str(landing_dir))
-    assert_same(got, duck(odd_dir), reference_sql("rfm_features"), abs_tol=1e-6,
+    assert_same(got, duck(odd_dir), result_sql("rfm_features"), abs_tol=1e-6,
                 key=["customer_id"])
 
 
