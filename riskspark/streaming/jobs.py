@@ -105,12 +105,17 @@ def landing_stream(spark: SparkSession, source: str, max_files: int | None = Non
     return stream_source(reader, source)
 
 
-def _existing_keys(spark: SparkSession, path: str, dates: list[str]) -> DataFrame | None:
+def _existing_keys(spark: SparkSession, path: str, dates: list[str],
+                   batch_keys: DataFrame) -> DataFrame | None:
+    """Keys of this batch already stored.  Only the batch's drop-date
+    partitions are scanned, and they are semi-joined with the batch's own
+    keys (the small side), so a hot drop date is read but never shuffled."""
     try:
         table = spark.read.parquet(path)
     except Exception:  # nothing written yet
         return None
-    return table.where(F.col("drop_date").isin(dates)).select(*landing.KEY)
+    stored = table.where(F.col("drop_date").isin(dates)).select(*landing.KEY)
+    return stored.join(batch_keys, landing.KEY, "left_semi")
 
 
 def start_ingest(lines: DataFrame, out_dir: str, available_now: bool = True):
@@ -125,9 +130,10 @@ def start_ingest(lines: DataFrame, out_dir: str, available_now: bool = True):
             .withColumn("drop_date", drop_date(F.col("source_file"))).persist()
         try:
             dates = [r[0] for r in parsed.select("drop_date").distinct().collect()]
+            keys = parsed.select(*landing.KEY)
             for path, rows in ((typed_path, parsed.where(F.col("reason").isNull())),
                                (rejects_path, parsed.where(F.col("reason").isNotNull()))):
-                seen = _existing_keys(spark, path, dates)
+                seen = _existing_keys(spark, path, dates, keys)
                 if seen is not None:
                     rows = rows.join(seen, landing.KEY, "left_anti")
                 cols = landing.TYPED_COLUMNS if path == typed_path else [

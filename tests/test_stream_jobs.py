@@ -90,3 +90,18 @@ def test_upsert_rerun_is_a_no_op(spark, odd_dir, tmp_path):
     assert not store.upsert(tx.where(F.col("loaded_at") >= cut), "since")
     again = upsert.features_view(store.current())
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_ingest_stream_restart_with_relanded_lines(spark, odd_dir, tmp_path):
+    parts = _split_files(spark, f"{odd_dir}/txn_landing.parquet", str(tmp_path / "src"), 3,
+                         ["source_file", "line_number"])
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    out = str(tmp_path / "out")
+    # The second file arrives twice: its lines land again in a later batch.
+    for i, part in enumerate([parts[0], parts[1], parts[1], parts[2]]):
+        for f in glob.glob(f"{part}/*.parquet"):
+            shutil.copy(f, landing_dir / f"lines-{i}.parquet")
+        got = streams.ingest_stream(spark, odd_dir, out, source=str(landing_dir))
+    assert_same(got, duck(odd_dir), result_sql("ingest_stream"), abs_tol=1e-6,
+                key=["source_file", "line_number"])
