@@ -109,8 +109,9 @@ def _brute_bins(values, labels, max_bins=20):
     return []
 
 
-def test_woe_bins_match_brute_force(spark, sf_mid, tmp_path):
-    labelled = build_labelled_table(spark, sf_mid, str(tmp_path))
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_woe_bins_match_brute_force(spark, request, which, tmp_path):
+    labelled = build_labelled_table(spark, request.getfixturevalue(which), str(tmp_path))
     model = woe.WoeEncoder(inputCols=tr.FEATURES).fit(labelled)
     pdf = labelled.toPandas()
     for feature in tr.FEATURES:
