@@ -45,9 +45,20 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     model = _model(spark, data_dir)
     out = out_dir or run_dir(spark, "score_batch")
     checked = validate_requests(read_table(spark, data_dir, REQUESTS))
-    checked.where(F.col("error").isNotNull()).select(
-        "request_id", "error", "field").write.mode("overwrite").parquet(join_path(out, "invalid"))
-    return score_requests(checked.where(F.col("error").isNull()), model)
+    # Bodies are parsed once: every request is stored with its status, the
+    # invalid ones (with their error) form the side table and the valid ones
+    # are scored from the stored copy.
+    path = join_path(out, "requests")
+    status = F.when(F.col("error").isNull(), "valid").otherwise("invalid")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    stored = spark.read.parquet(path)
+    return score_requests(stored.where(F.col("status") == "valid"), model)
+
+
+def invalid_requests(spark: SparkSession, batch_out: str) -> DataFrame:
+    """The side table of a ``score_batch`` run: invalid requests and errors."""
+    stored = spark.read.parquet(join_path(batch_out, "requests"))
+    return stored.where(F.col("status") == "invalid").select("request_id", "error", "field")
 
 
 def score_all_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -84,3 +84,12 @@ def test_auc_ties_count_half(spark):
     assert row.roc_auc == pytest.approx((1 + 0.5 + 1 + 1) / 4)
     one_class = roc_auc(df.where("is_high_risk = 1")).first()
     assert one_class.roc_auc is None
+
+
+def test_score_batch_side_table(spark, odd_dir, tmp_path):
+    scored = scoring.score_batch(spark, odd_dir, str(tmp_path))
+    invalid = scoring.invalid_requests(spark, str(tmp_path))
+    checked = scoring.score_validation(spark, odd_dir)
+    assert invalid.count() == checked.where("error is not null").count() > 0
+    assert scored.count() + invalid.count() == checked.count()
+    assert scored.join(invalid, "request_id").count() == 0
