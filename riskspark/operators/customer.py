@@ -223,23 +223,42 @@ def labelled_dataset(tx: DataFrame, snapshot: str | datetime | None = None) -> D
     return labelled.select(CUSTOMER, "recency", "frequency", "monetary_total", "is_high_risk")
 
 
-def transaction_feature_rows(tx: DataFrame) -> DataFrame:
+# Rows of one customer that one join task should take at most; customers
+# with more are split over several tasks (salted) when rows are joined back.
+ROWS_PER_SALT = 1_000_000
+
+
+def transaction_feature_rows(tx: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Each transaction with its calendar fields and its customer's features.
 
-    The customer table is joined back on customer_id.  Adaptive execution
-    broadcasts it when its measured size is small and otherwise splits the
-    partitions of a hot customer (skew join), so no task holds all of one
-    customer's rows.
+    The customer table is joined back on (customer_id, salt).  A customer
+    with more than ``rows_per_salt`` rows (one customer may hold a third of
+    all rows) gets ceil(rows / rows_per_salt) salts: its transactions are
+    spread over them by a deterministic row hash and its feature row is
+    repeated once per salt, so no join task receives more than about
+    ``rows_per_salt`` of one customer's rows.  The hot-customer table is
+    broadcast; it has at most total rows / ``rows_per_salt`` entries.
     """
     check_transactions(tx, REQUIRED_TRANSACTION_COLUMNS + ("product_category", "channel_id",
                                                           "provider_id"))
-    feats = customer_features(tx)
+    # Read twice (hot customers and join-back): checkpoint once.
+    feats = customer_features(tx).checkpoint(eager=True)
+    salts = F.ceil(F.col("frequency") / F.lit(rows_per_salt)).cast("int")
+    hot = F.broadcast(feats.where(F.col("frequency") > rows_per_salt)
+                      .select(CUSTOMER, salts.alias("_salts")))
     cal = calendar_columns(F.col(TIME))
     rows = tx.where(F.col(CUSTOMER).isNotNull()).select(
         "transaction_id", CUSTOMER, cal["transaction_hour"].alias("transaction_hour"),
         cal["transaction_day"].alias("transaction_day"),
-        "product_category", "channel_id", "provider_id")
-    joined = rows.join(feats, CUSTOMER, "inner")
+        "product_category", "channel_id", "provider_id",
+        F.xxhash64("transaction_id", TIME, AMOUNT, "loaded_at" if "loaded_at" in tx.columns
+                   else TIME).alias("_h"))
+    rows = rows.join(hot, CUSTOMER, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.col("_h"), F.col("_salts")).cast("int")))
+    replicated = feats.join(hot, CUSTOMER, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+    joined = rows.join(replicated.drop("_salts"), [CUSTOMER, "_salt"], "inner")
     return joined.select("transaction_id", CUSTOMER, "recency", "frequency", "total_amount",
                          "avg_amount", "std_amount", "transaction_count", "transaction_hour",
                          "transaction_day", "product_category", "channel_id", "provider_id")

@@ -62,3 +62,13 @@ def test_approx_behaviour_label_threshold(spark, odd_dir):
         want = 1 if (r.risk_score is not None and r.risk_score >= thr) else None
         if want:
             assert r.is_high_risk == 1
+
+
+def test_salted_join_back_matches(spark, odd_dir):
+    # A tiny per-task budget makes many customers hot, so rows are salted.
+    from riskspark.operators import customer as cust
+    tx = spark.read.parquet(f"{odd_dir}/transactions.parquet")
+    plain = cust.transaction_feature_rows(tx)
+    salted = cust.transaction_feature_rows(tx, rows_per_salt=50)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
