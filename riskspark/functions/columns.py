@@ -25,13 +25,27 @@ def elapsed_whole_days(later: Column, earlier: Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
+def utc_clock(df, name: str) -> Column:
+    """The time column as a UTC wall clock, whatever the session time zone.
+
+    A ``timestamp`` is an instant and its hour or date depend on the session
+    zone, so it is converted to the UTC wall clock first; a
+    ``timestamp_ntz`` already is a wall clock and is used as it is.
+    """
+    col = F.col(name)
+    if df.schema[name].dataType.typeName() == "timestamp":
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col)
+    return col
+
+
 def weekday_monday0(ts: Column) -> Column:
     """Day of week with Monday = 0 and Sunday = 6."""
     return F.weekday(ts).cast("int")
 
 
 def calendar_columns(ts: Column, prefix: str = "transaction_") -> dict[str, Column]:
-    """Hour, day of month, month, year, weekday (Monday = 0) and weekend flag."""
+    """Hour, day of month, month, year, weekday (Monday = 0) and weekend flag
+    of a wall-clock column (see :func:`utc_clock`)."""
     dow = weekday_monday0(ts)
     return {
         f"{prefix}hour": F.hour(ts).cast("int"),

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.functions.columns import calendar_columns, elapsed_whole_days, nan_to_null
+from riskspark.functions.columns import calendar_columns, elapsed_whole_days, nan_to_null, utc_clock
 from riskspark.functions.stats import exact_quantiles
 from riskspark.sources.tables import REQUIRED_TRANSACTION_COLUMNS, check_transactions
 
@@ -66,7 +66,7 @@ def customer_rollup(tx: DataFrame, amount_stats: bool = False, behaviour: bool =
     if behaviour:
         aggs += [F.sum(F.col("fraud_result").cast("bigint")).alias("fraud_count"),
                  F.count_distinct(F.col("product_id")).alias("unique_products"),
-                 F.avg(F.hour(TIME).cast("double")).alias("avg_transaction_hour")]
+                 F.avg(F.hour(utc_clock(tx, TIME)).cast("double")).alias("avg_transaction_hour")]
     if channels:
         aggs.append(F.count_distinct(F.col("channel_id")).alias("unique_channels"))
     return tx.groupBy(CUSTOMER).agg(*aggs)
@@ -126,7 +126,7 @@ def time_features(tx: DataFrame) -> DataFrame:
     """Calendar features of every transaction (UTC)."""
     require = ("transaction_start_time",)
     check_transactions(tx, require)
-    cols = calendar_columns(F.col(TIME))
+    cols = calendar_columns(utc_clock(tx, TIME))
     return tx.select("transaction_id", CUSTOMER, *[c.alias(n) for n, c in cols.items()])
 
 
@@ -246,7 +246,7 @@ def transaction_feature_rows(tx: DataFrame, rows_per_salt: int = ROWS_PER_SALT)
     salts = F.ceil(F.col("frequency") / F.lit(rows_per_salt)).cast("int")
     hot = F.broadcast(feats.where(F.col("frequency") > rows_per_salt)
                       .select(CUSTOMER, salts.alias("_salts")))
-    cal = calendar_columns(F.col(TIME))
+    cal = calendar_columns(utc_clock(tx, TIME))
     rows = tx.where(F.col(CUSTOMER).isNotNull()).select(
         "transaction_id", CUSTOMER, cal["transaction_hour"].alias("transaction_hour"),
         cal["transaction_day"].alias("transaction_day"),
@@ -280,7 +280,7 @@ def approx_behaviour_features(tx: DataFrame, rsd: float = APPROX_RSD) -> DataFra
         F.sum(F.col("fraud_result").cast("bigint")).alias("fraud_count"),
         F.approx_count_distinct("product_id", rsd).alias("unique_products"),
         F.approx_count_distinct("channel_id", rsd).alias("unique_channels"),
-        F.avg(F.hour(TIME).cast("double")).alias("avg_transaction_hour"))
+        F.avg(F.hour(utc_clock(tx, TIME)).cast("double")).alias("avg_transaction_hour"))
     rolled = _behaviour_columns(rolled)
     return rolled.select(CUSTOMER, "fraud_count", "total_transactions", "fraud_rate",
                          F.col("unique_products").cast("bigint"),

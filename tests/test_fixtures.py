@@ -127,3 +127,19 @@ def test_strict_time_load_raises(spark, tmp_path):
                                   f"source_file string, line_number bigint, {cols}")
     with pytest.raises(ValueError, match="junk"):
         landing.load_landing(lines, str(tmp_path), strict_time=True)
+
+
+def test_calendar_fields_are_utc_in_any_session_zone(spark, sf_small):
+    tx = spark.read.parquet(f"{sf_small}/transactions.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = cust.time_features(tx).collect()
+    utc_hours = {r.customer_id: r.avg_transaction_hour for r in cust.behaviour_features(tx).collect()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = cust.time_features(tx).collect()
+        shifted_hours = {r.customer_id: r.avg_transaction_hour
+                         for r in cust.behaviour_features(tx).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, utc), key=str) == sorted(map(tuple, shifted), key=str)
+    assert utc_hours == shifted_hours
