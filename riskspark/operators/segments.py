@@ -118,9 +118,9 @@ class Segmentation:
         return scaled.withColumn("cluster", nearest(self.centres, self.scaled_cols))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.scaler.write().overwrite().save(f"{path}/scaler")
+        self.scaler.write().save(f"{path}/scaler")
         spark.createDataFrame([(json.dumps(self.centres),)], "centres string") \
-            .write.mode("overwrite").json(f"{path}/centres")
+            .write.mode("errorifexists").json(f"{path}/centres")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":

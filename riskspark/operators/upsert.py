@@ -6,13 +6,15 @@ time), so new rows are folded in with Chan's parallel update instead of
 re-reading the history.  Recency is derived at read time from the latest
 time over all rows, so every customer's recency follows the new snapshot.
 
-Each merge writes a new version and records its key in a ledger; merging
-the same rows again is recognised and leaves the table unchanged.
+Each merge writes a new version to a folder of its own and records its key
+in a ledger; merging the same rows again is recognised and leaves the table
+unchanged.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,14 +92,18 @@ class FeatureStore:
         ledger = self._ledger()
         if not ledger:
             raise ValueError(f"no stored customer table at {self.path}")
-        return self.spark.read.schema(STATS).parquet(
-            join_path(self.path, f"v{ledger[-1]['version']}"))
+        return self.spark.read.schema(STATS).parquet(join_path(self.path, ledger[-1]["folder"]))
 
     def _commit(self, stats: DataFrame, key: str) -> None:
+        """Write the new version to a folder of its own, then record it.  A
+        run that stops between the two leaves an unrecorded folder that is
+        never read; nothing is overwritten."""
         ledger = self._ledger()
         version = ledger[-1]["version"] + 1 if ledger else 1
-        stats.write.mode("overwrite").parquet(join_path(self.path, f"v{version}"))
-        self.spark.createDataFrame([(version, key)], "version bigint, merge_key string") \
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        stats.write.mode("errorifexists").parquet(join_path(self.path, folder))
+        self.spark.createDataFrame([(version, key, folder)],
+                                   "version bigint, merge_key string, folder string") \
             .write.mode("append").json(join_path(self.path, "ledger"))
 
     def build(self, tx: DataFrame, key: str) -> None:

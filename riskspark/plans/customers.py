@@ -54,7 +54,7 @@ def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str | None
     stored copy, so later stages start from it instead of the history."""
     out = out_dir or run_dir(spark, "labelled_dataset")
     path = join_path(out, "labelled")
-    cust.labelled_dataset(_tx(spark, data_dir)).write.mode("overwrite").parquet(path)
+    cust.labelled_dataset(_tx(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -70,7 +70,7 @@ def dedup_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the de-duplicated transaction table and return the stored copy."""
     out = out_dir or run_dir(spark, "dedup_transactions")
     path = join_path(out, "transactions")
-    quality.dedup_transactions(_tx(spark, data_dir)).write.mode("overwrite").parquet(path)
+    quality.dedup_transactions(_tx(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -23,7 +23,7 @@ def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_save(spark, estimator, df: DataFrame, job: str, out_dir: str | None):
     model = estimator.fit(df)
     path = join_path(out_dir or run_dir(spark, job), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return type(model).load(path)
 
 
@@ -61,10 +61,10 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or run_dir(spark, "feature_matrix")
     rows = cust.transaction_feature_rows(_tx(spark, data_dir))
     rows_path = join_path(out, "feature_rows")
-    rows.write.mode("overwrite").parquet(rows_path)
+    rows.write.mode("errorifexists").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     fitted = pre.feature_pipeline().fit(rows)
     path = join_path(out, "model")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return PipelineModel.load(path).transform(rows).select("transaction_id", "customer_id",
                                                            F.col("features"))

@@ -34,7 +34,7 @@ def customer_features_from_csv(spark: SparkSession, data_dir: str,
     out = out_dir or run_dir(spark, "customer_features_from_csv")
     typed = landing.read_typed(spark, run_landing_load(spark, data_dir, out))
     path = join_path(out, "customer_features")
-    cust.customer_features(typed).write.mode("overwrite").parquet(path)
+    cust.customer_features(typed).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

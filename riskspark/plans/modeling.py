@@ -25,7 +25,7 @@ def build_split(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The labelled table with its stored split and folds."""
     labelled = build_labelled_table(spark, data_dir, out_dir)
     path = join_path(out_dir, "split")
-    ev.stratified_split(labelled).write.mode("overwrite").parquet(path)
+    ev.stratified_split(labelled).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -50,7 +50,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "logistic_regression")
     split = build_split(spark, data_dir, out)
     model = tr.fit_logistic(split.where(F.col("split") == "train"))
-    model.write().overwrite().save(join_path(out, "model"))
+    model.write().save(join_path(out, "model"))
     scored = tr.probability_of_one(model, split.where(F.col("split") == "test"))
     scored = scored.checkpoint(eager=True)
     _save_metrics(spark, join_path(out, "metrics"),
@@ -71,11 +71,11 @@ def tune_forest(spark: SparkSession, split: DataFrame, out: str) -> tuple[Pipeli
     train rows; the grid results and the refitted model are saved."""
     train = split.where(F.col("split") == "train")
     results = tr.grid_search(train)
-    _grid_rows(spark, results).write.mode("overwrite").parquet(join_path(out, "grid"))
+    _grid_rows(spark, results).write.mode("errorifexists").parquet(join_path(out, "grid"))
     best = next(r for r in results if r["is_best"])
     setting = {k: best[k] for k in tr.GRID}
     model = tr.fit_forest(train, setting)
-    model.write().overwrite().save(join_path(out, "forest"))
+    model.write().save(join_path(out, "forest"))
     return model, setting
 
 
@@ -106,9 +106,9 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     logit = tr.fit_logistic(train)
-    logit.write().overwrite().save(join_path(out, "models", "logistic_regression"))
+    logit.write().save(join_path(out, "models", "logistic_regression"))
     forest, setting = tune_forest(spark, split, join_path(out, "tuning"))
-    forest.write().overwrite().save(join_path(out, "models", "random_forest"))
+    forest.write().save(join_path(out, "models", "random_forest"))
     params = {"logistic_regression": {"C": 1.0, "max_iter": 1000},
               "random_forest": setting}
     rows = []
@@ -133,7 +133,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
         .write.mode("append").parquet(results_path)
     spark.createDataFrame([(run_id, winner, join_path(out, "models", winner))],
                           "run_id string, model_type string, model_path string") \
-        .write.mode("overwrite").json(join_path(out, "current_model"))
+        .write.mode("errorifexists").json(join_path(out, "current_model"))
     return spark.read.parquet(results_path).drop("run_id", "trained_at", "params")
 
 
@@ -145,7 +145,7 @@ def _woe_on_labelled(spark: SparkSession, data_dir: str, out_dir: str | None, jo
     out = out_dir or run_dir(spark, job)
     labelled = build_labelled_table(spark, data_dir, out)
     model = _fit_woe(labelled)
-    model.write().overwrite().save(join_path(out, "woe"))
+    model.write().save(join_path(out, "woe"))
     return woe.WoeModel.load(join_path(out, "woe")), labelled
 
 
@@ -184,7 +184,7 @@ def woe_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     encoder = _fit_woe(train)
     logit = tr.fit_logistic(encoder.transform(train), features=WOE_FEATURES)
     card = PipelineModel(stages=[encoder, *logit.stages])
-    card.write().overwrite().save(join_path(out, "scorecard"))
+    card.write().save(join_path(out, "scorecard"))
     card = PipelineModel.load(join_path(out, "scorecard"))
     test = split.where(F.col("split") == "test")
     scored = card.transform(test)

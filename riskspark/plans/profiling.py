@@ -110,11 +110,11 @@ def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     index = []
     for name, build in REPORT_SECTIONS.items():
         path = join_path(out, name)
-        build(tx).write.mode("overwrite").parquet(path)
+        build(tx).write.mode("errorifexists").parquet(path)
         index.append((name, path))
     corr = spark.read.parquet(join_path(out, "correlation"))
     path = join_path(out, "strong_pairs")
-    prof.strong_pairs(corr).write.mode("overwrite").parquet(path)
+    prof.strong_pairs(corr).write.mode("errorifexists").parquet(path)
     index.append(("strong_pairs", path))
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("section"), "rows", F.lit(p).alias("path")) for n, p in index]

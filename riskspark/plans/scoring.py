@@ -50,7 +50,7 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     # are scored from the stored copy.
     path = join_path(out, "requests")
     status = F.when(F.col("error").isNull(), "valid").otherwise("invalid")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
     stored = spark.read.parquet(path)
     return score_requests(stored.where(F.col("status") == "valid"), model)
 
@@ -66,7 +66,7 @@ def score_all_customers(spark: SparkSession, data_dir: str, out_dir: str | None
     model = _model(spark, data_dir)
     rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS))
     path = join_path(out_dir or run_dir(spark, "score_all_customers"), "customer_scores")
-    score_customers(rfm, model).write.mode("overwrite").parquet(path)
+    score_customers(rfm, model).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -80,7 +80,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or run_dir(spark, "score_saved_model")
     model = _model(spark, data_dir)
     path = join_path(out, "models", model.getOrDefault(model.version))
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = RegistryLogisticModel.load(path)
     scored = loaded.transform(_labelled(spark, data_dir, out))
     p = F.col("risk_probability")

@@ -20,7 +20,7 @@ def _segmented(spark: SparkSession, data_dir: str, out_dir: str | None, job: str
     fitted.save(spark, join_path(out, "segmentation"))
     loaded = seg.Segmentation.load(spark, join_path(out, "segmentation"))
     path = join_path(out, "segments")
-    loaded.assign(rfm).write.mode("overwrite").parquet(path)
+    loaded.assign(rfm).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -171,7 +171,7 @@ def load_landing(lines: DataFrame, out_dir: str, strict_time: bool = False) -> s
             raise ValueError(f"unparseable transaction_start_time: {offending[0][0]!r}")
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     path = join_path(out_dir, "landing_load")
-    parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    parsed.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
     return path
 
 

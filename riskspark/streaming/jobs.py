@@ -11,7 +11,8 @@
   merged into a keyed table, one version per micro-batch.
 
 Every job keeps its progress in a checkpoint folder and writes each
-micro-batch idempotently (a replayed batch overwrites its own output), so
+micro-batch idempotently: a batch replayed after a failure rewrites the
+folder named after its own batch id, which only that batch ever writes, so
 stops, restarts and lost executors neither lose nor repeat rows.
 """
 
