@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskspark.operators import upsert
 from riskspark.operators.customer import parse_instant
@@ -12,6 +13,7 @@ from riskspark.operators.scoring import RegistryLogisticModel
 from riskspark.session import join_path, run_dir
 from riskspark.sources import registry as reg
 from riskspark.sources.tables import LANDING, REGISTRY, REQUESTS, TRANSACTIONS, read_table, table_path
+from riskspark.sources import landing
 from riskspark.streaming import jobs
 
 DEFAULT_CUTOFF = "2026-06-01T00:00:00Z"
@@ -40,7 +42,8 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or run_dir(spark, "ingest_stream")
     jobs.start_ingest(jobs.landing_stream(spark, source or table_path(data_dir, LANDING)),
                       out).awaitTermination()
-    typed = spark.read.parquet(join_path(out, "transactions"))
+    schema = StructType(landing.TYPED_SCHEMA.fields + [StructField("drop_date", StringType())])
+    typed = jobs.read_or_empty(spark, join_path(out, "transactions"), schema)
     return typed.select("source_file", "line_number", "transaction_id", "customer_id", "amount",
                         "value", "transaction_start_time", "fraud_result")
 
@@ -53,7 +56,10 @@ def rfm_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     stream = jobs.stream_source(spark.readStream.schema(TX_SCHEMA),
                                 source or table_path(data_dir, TRANSACTIONS))
     jobs.start_rfm(stream, out).awaitTermination()
-    return jobs.rfm_view(jobs.latest_version(spark, join_path(out, "customer_rfm")))
+    state = jobs.latest_version(spark, join_path(out, "customer_rfm"))
+    if state is None:
+        raise ValueError("the transaction stream delivered no rows")
+    return jobs.rfm_view(state)
 
 
 def customer_features_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,

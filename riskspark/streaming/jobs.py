@@ -85,10 +85,18 @@ def start_scoring(requests: DataFrame, model: RegistryLogisticModel, out_dir: st
                 join_path(out_dir, "_checkpoint"), available_now)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stream's output table, or an empty one when no batch wrote rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:  # the folder appears with the first written batch
+        return spark.createDataFrame([], schema)
+
+
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("request_id bigint, customer_id string, is_high_risk int, risk_probability double, "
               "risk_level string, model_version string, batch int")
-    return spark.read.schema(schema).parquet(join_path(out_dir, "scored")).drop("batch")
+    return read_or_empty(spark, join_path(out_dir, "scored"), schema).drop("batch")
 
 
 # --- landing lines ----------------------------------------------------------
@@ -180,10 +188,7 @@ def start_rfm(transactions: DataFrame, out_dir: str, available_now: bool = True)
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of the keyed table (older than ``before``)."""
-    try:
-        versions = spark.read.schema(RFM_STATE).parquet(table)
-    except Exception:  # no version yet
-        return None
+    versions = read_or_empty(spark, table, RFM_STATE)
     if before is not None:
         versions = versions.where(F.col("version") < before)
     newest = versions.agg(F.max("version")).first()[0]

@@ -105,3 +105,14 @@ def test_ingest_stream_restart_with_relanded_lines(spark, odd_dir, tmp_path):
         got = streams.ingest_stream(spark, odd_dir, out, source=str(landing_dir))
     assert_same(got, duck(odd_dir), result_sql("ingest_stream"), abs_tol=1e-6,
                 key=["source_file", "line_number"])
+
+
+def test_score_stream_with_only_invalid_requests(spark, odd_dir, tmp_path):
+    # Made-up request bodies that are all invalid JSON.
+    src = tmp_path / "src"
+    bad = spark.createDataFrame([(1, "2026-06-01 00:00:00", "{not json"),
+                                 (2, "2026-06-01 00:00:01", "[1]")],
+                                "request_id long, received_at string, body string")
+    bad.withColumn("received_at", F.col("received_at").cast("timestamp")).write.parquet(str(src))
+    got = streams.score_stream(spark, odd_dir, str(tmp_path / "out"), source=str(src))
+    assert got.count() == 0 and "risk_probability" in got.columns
