@@ -18,6 +18,7 @@ from .language import UNKNOWN, fit_languages
 from .neardup import near_duplicates
 from .nearest import nearest
 from .personal_data import KINDS, with_personal_data
+from .repeats import without_repeats
 from .sharding import kd_shards
 from .token_files import read_token_files, write_token_files
 from .toxicity import fit_toxicity
@@ -106,3 +107,9 @@ def token_files(spark: SparkSession, sf_dir: str, tokenizers: str | None = None)
     return read_token_files(folder, files).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 100 bytes or more that occur earlier."""
+    cut = without_repeats(spark, _read(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
