@@ -93,9 +93,9 @@ def _sets(size: int):
 
 
 def _crowd_links(percent: int):
-    """One link from each stray to every other component it reaches in the block."""
+    """Links that join the components of the block as far as its strays do, one for each join."""
     def run(block: pa.Table) -> pa.Table:
-        ids, of, stray = (block.column(c).to_numpy() for c in ("id", "component", "stray"))
+        ids, of, stray = (block.column(c).to_numpy().copy() for c in ("id", "component", "stray"))
         sets = block.column("shingles").combine_chunks()
         ends = sets.offsets.to_numpy().astype(np.int64)
         _, codes = np.unique(sets.values.to_numpy()[ends[0]:ends[-1]], return_inverse=True)
@@ -108,7 +108,9 @@ def _crowd_links(percent: int):
             both = np.add.reduceat(marked[codes], ends[:-1])
             marked[own] = 0
             near = np.flatnonzero((100 * both >= percent * (length + length[x] - both)) & (of != of[x]))
-            links += [(ids[x], ids[y]) for y in near[np.unique(of[near], return_index=True)[1]]]
+            joined, first = np.unique(of[near], return_index=True)
+            links += [(ids[x], ids[y]) for y in near[first]]
+            of[np.isin(of, joined)] = of[x]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -188,11 +190,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     involved = stored(spark, texts.join(ends, "id").join(classes, "id"), "candidate-texts")
 
     def verified(some: DataFrame) -> DataFrame:
-        side = lambda c: involved.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+        side = lambda c, *columns: involved.select(F.col("id").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in columns))
         union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
         estimate = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))) / F.size(union)
-        near = (some.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-                .where(estimate >= percent / 100 - SLACK).select("a", "b", "text_a", "text_b"))
+        near = (some.select("a", "b").join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
+                .where(estimate >= percent / 100 - SLACK).select("a", "b")
+                .join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "text_a", "text_b"))
         return stored(spark, near.mapInArrow(_similar(size, percent), "a long, b long"), "links")
 
     best = (pairs.select(F.explode(F.array(F.struct(F.col("b").alias("id"), "overlap", "a", "b"),
