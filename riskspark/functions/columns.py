@@ -19,9 +19,11 @@ def elapsed_whole_days(later: Column, earlier: Column) -> Column:
     """Floor of (later - earlier) in days, so two hours before gives -1.
 
     ``datediff`` counts calendar-day boundaries and ``timestampdiff(DAY)``
-    truncates toward zero; neither matches floored elapsed time.
+    truncates toward zero; neither matches floored elapsed time.  Both count
+    local clock time, so the instants are subtracted instead: a day with a
+    clock change still has 24 hours.
     """
-    micros = F.timestamp_diff("MICROSECOND", earlier, later)
+    micros = F.unix_micros(later) - F.unix_micros(earlier)
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.session import checkpointed
+
 from riskspark.session import checkpoint_root
 
 _X, _C = "_qx", "_qc"
@@ -75,7 +77,7 @@ def _ranked_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float]) ->
               .withColumn("_pid", F.spark_partition_id()))
     # Pin the partition ids: both consumers below must see the same ranges,
     # and a reliable checkpoint survives the loss of executors.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
 
     chunks = ranged.groupBy(*g, "_pid").agg(F.sum(_C).alias("_pt"))
     by_group = Window.partitionBy(*g)
@@ -193,8 +195,8 @@ def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
         out = df.select("*", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_below")
                                for v in value_cols])
         return out.drop("_pgrp")
-    ranged = (df.repartitionByRange(_range_partitions(df), *g, order_col)
-              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(_range_partitions(df), *g, order_col)
+                          .withColumn("_pid", F.spark_partition_id()))
     chunks = ranged.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_pt_{v}") for v in value_cols])
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(*g, "_pid", *[

@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.session import checkpointed
 from riskspark.functions.columns import calendar_columns, elapsed_whole_days, nan_to_null, utc_clock
 from riskspark.functions.stats import exact_quantiles
 from riskspark.sources.tables import REQUIRED_TRANSACTION_COLUMNS, check_transactions
@@ -193,7 +194,7 @@ def label_from_scores(scored: DataFrame, quantile: float = LABEL_QUANTILE,
 
 def behaviour_label(tx: DataFrame) -> DataFrame:
     """Proxy high-risk label: score at or above its 0.7 quantile."""
-    scored = behaviour_score(tx).checkpoint(eager=True)
+    scored = checkpointed(behaviour_score(tx))
     return label_from_scores(scored).select(CUSTOMER, "risk_score", "is_high_risk")
 
 
@@ -218,7 +219,7 @@ def labelled_dataset(tx: DataFrame, snapshot: str | datetime | None = None) -> D
         CUSTOMER, "recency", F.col("frequency").cast("bigint"),
         F.abs(F.coalesce(F.col("_sum"), F.lit(0.0))).alias("monetary_total"),
         "risk_score", "no_products")
-    rolled = rolled.checkpoint(eager=True)
+    rolled = checkpointed(rolled)
     labelled = label_from_scores(rolled)
     return labelled.select(CUSTOMER, "recency", "frequency", "monetary_total", "is_high_risk")
 
@@ -242,7 +243,7 @@ def transaction_feature_rows(tx: DataFrame, rows_per_salt: int = ROWS_PER_SALT)
     check_transactions(tx, REQUIRED_TRANSACTION_COLUMNS + ("product_category", "channel_id",
                                                           "provider_id"))
     # Read twice (hot customers and join-back): checkpoint once.
-    feats = customer_features(tx).checkpoint(eager=True)
+    feats = checkpointed(customer_features(tx))
     salts = F.ceil(F.col("frequency") / F.lit(rows_per_salt)).cast("int")
     hot = F.broadcast(feats.where(F.col("frequency") > rows_per_salt)
                       .select(CUSTOMER, salts.alias("_salts")))
@@ -291,7 +292,7 @@ def approx_behaviour_features(tx: DataFrame, rsd: float = APPROX_RSD) -> DataFra
 def approx_behaviour_label(tx: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """behaviour_label with a one-pass sketch for the 0.7 quantile; the
     threshold actually used is reported in every row."""
-    scored = behaviour_score(tx).checkpoint(eager=True)
+    scored = checkpointed(behaviour_score(tx))
     thr = scored.select(F.percentile_approx("risk_score", LABEL_QUANTILE, accuracy)).scalar()
     labelled = label_from_scores(scored, threshold=thr)
     return labelled.select(CUSTOMER, "risk_score", "threshold", "is_high_risk")

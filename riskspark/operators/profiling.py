@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType, ShortType,
                                StringType)
 
+from riskspark.session import checkpointed
 from riskspark.functions.columns import nan_to_null
 from riskspark.functions.stats import g1_expr, pivot_quantiles, quantile_columns, unpivot_values
 
@@ -180,10 +181,13 @@ def histogram(df: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
     long_df = unpivot_values(df, cols).where(F.col("value").isNotNull())
     b = F.broadcast(bounds)  # one row per numeric column
-    binned = long_df.join(b, "column_name").select(
-        "column_name",
-        (F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)) + 1)
-        .cast("int").alias("bin"))
+    # Rounding may put a value on an edge one bin off; the reported edges decide.
+    guess = F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1))
+    edge = F.col("_lo") + (F.col("_guess") + 1) * F.col("_w")
+    shift = (F.when((F.col("value") >= edge) & (F.col("_guess") < bins - 1), 1)
+             .when((F.col("value") < F.col("_lo") + F.col("_guess") * F.col("_w")) & (F.col("_guess") > 0), -1).otherwise(0))
+    binned = long_df.join(b, "column_name").withColumn("_guess", guess).select(
+        "column_name", (F.col("_guess") + shift + 1).cast("int").alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("bin_count"))
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     out = grid.join(counts, ["column_name", "bin"], "left")
@@ -267,7 +271,7 @@ def _fenced(df: DataFrame, cols: Sequence[str], approx: bool) -> DataFrame:
                           F.col("q75").alias("q3"),
                           (F.col("q25") - IQR_K * iqr).alias("_lf"),
                           (F.col("q75") + IQR_K * iqr).alias("_uf"))
-    bounds = bounds.checkpoint(eager=True)
+    bounds = checkpointed(bounds)
     long_df = unpivot_values(df, cols)
     joined = long_df.join(F.broadcast(bounds), "column_name", "left")  # one row per column
     v = F.col("value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.session import checkpointed
 from riskspark.functions.columns import nan_to_null
 from riskspark.functions.stats import exact_quantiles
 
@@ -37,7 +38,7 @@ def iqr_fences(df: DataFrame, column: str, k: float = 1.5):
     q1 = F.max(F.when(F.col("p") == 0.25, F.col("quantile")))
     q3 = F.max(F.when(F.col("p") == 0.75, F.col("quantile")))
     bounds = q.agg((q1 - F.lit(k) * (q3 - q1)).alias("lo"), (q3 + F.lit(k) * (q3 - q1)).alias("hi"))
-    bounds = bounds.checkpoint(eager=True)
+    bounds = checkpointed(bounds)
     return bounds.select("lo").scalar(), bounds.select("hi").scalar()
 
 

@@ -21,13 +21,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskspark.session import checkpointed
 from riskspark.operators.preprocessing import PopulationScaler, PopulationScalerModel
 
 RFM = ["recency", "frequency", "monetary_total"]
 K = 3
 STARTS = 10
 SEED = 42
-MAX_REFINE = 100
 PARALLEL_STARTS = 4
 
 
@@ -62,15 +62,15 @@ def kmeans_fixed_point(scaled: DataFrame, cols: Sequence[str], k: int = K, start
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
         fits = list(pool.map(fit, range(starts)))
     centres = min(fits)[2]
-    for _ in range(MAX_REFINE):
+    # Each pass lowers the cost over finitely many assignments, so it ends.
+    settled = False
+    while not settled:
         means = _means(scaled, nearest(centres, cols), cols)
         new = [means[i] for i in sorted(means)]  # a cluster left empty is dropped
         settled = len(new) == len(centres) and all(
             abs(a - b) <= 1e-12 * max(1.0, abs(b)) for n, c in zip(new, centres)
             for a, b in zip(n, c))
         centres = new
-        if settled:
-            break
     return centres
 
 
@@ -142,7 +142,7 @@ def fit_segmentation(rfm: DataFrame, k: int = K, starts: int = STARTS,
     first)."""
     rows = complete(rfm)
     scaler = PopulationScaler(inputCols=RFM).fit(rows)
-    scaled = scaler.transform(rows).checkpoint(eager=True)
+    scaled = checkpointed(scaler.transform(rows))
     cols = [f"{c}_scaled" for c in RFM]
     centres = kmeans_fixed_point(scaled, cols, k, starts, seed)
     assigned = scaled.withColumn("cluster", nearest(centres, cols))

@@ -6,14 +6,14 @@ time), so new rows are folded in with Chan's parallel update instead of
 re-reading the history.  Recency is derived at read time from the latest
 time over all rows, so every customer's recency follows the new snapshot.
 
-Each merge writes a new version to a folder of its own and records its key
-in a ledger; merging the same rows again is recognised and leaves the table
-unchanged.
+Each merge writes a new version to a folder of its own and records in a ledger
+the load time it reached.  The next merge takes the rows loaded later, and those
+of that very load time that were not there yet, so merging the same rows again
+leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.columns import elapsed_whole_days, nan_to_null
 from riskspark.session import join_path
+from riskspark.sources.tables import stored_or_none
 
 STATS = ("customer_id string, rows bigint, n bigint, amount_sum double, mean double, m2 double, "
          "last_time timestamp")
+LEDGER = "version bigint, reached bigint, folder string"
+ROWS = ["transaction_id", "customer_id", "amount", "transaction_start_time", "loaded_at"]
 
 
 def customer_stats(tx: DataFrame) -> DataFrame:
@@ -82,44 +85,44 @@ class FeatureStore:
         self.path = path
 
     def _ledger(self) -> list[dict]:
-        try:
-            rows = self.spark.read.json(join_path(self.path, "ledger")).collect()
-        except Exception:  # no merge recorded yet
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        rows = stored_or_none(self.spark, join_path(self.path, "ledger"), LEDGER)
+        return sorted((r.asDict() for r in rows.collect()), key=lambda r: r["version"]) if rows is not None else []
+
+    def is_empty(self) -> bool:
+        return not self._ledger()
 
     def current(self) -> DataFrame:
         ledger = self._ledger()
         if not ledger:
             raise ValueError(f"no stored customer table at {self.path}")
-        return self.spark.read.schema(STATS).parquet(join_path(self.path, ledger[-1]["folder"]))
+        return self.spark.read.schema(STATS).parquet(join_path(self.path, ledger[-1]["folder"], "stats"))
+
+    def merge(self, tx: DataFrame) -> bool:
+        """Fold in the rows of ``tx`` that no earlier merge has seen: existing
+        customers updated, new ones inserted.  Returns False, and changes
+        nothing, if there are none.
 
-    def _commit(self, stats: DataFrame, key: str) -> None:
-        """Write the new version to a folder of its own, then record it.  A
-        run that stops between the two leaves an unrecorded folder that is
-        never read; nothing is overwritten."""
+        The new version and the rows of its last load time go to a folder of
+        their own, then the ledger names it.  A run that stops in between
+        leaves a folder that is never read; nothing is overwritten.
+        """
         ledger = self._ledger()
+        tx = tx.select(*ROWS)
+        if ledger:
+            reached = F.timestamp_micros(F.lit(ledger[-1]["reached"]))
+            edge = self.spark.read.schema(tx.schema).parquet(join_path(self.path, ledger[-1]["folder"], "edge"))
+            tx = tx.where(F.col("loaded_at") > reached).unionByName(tx.where(F.col("loaded_at") == reached).exceptAll(edge))
+        last = tx.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        if last is None:
+            return False
+        stats, edge_rows = customer_stats(tx), tx.where(F.unix_micros("loaded_at") == last)
+        if ledger:
+            stats = merge_stats(self.current(), stats)
+            if last == ledger[-1]["reached"]:
+                edge_rows = edge_rows.unionByName(edge)
         version = ledger[-1]["version"] + 1 if ledger else 1
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-        stats.write.mode("errorifexists").parquet(join_path(self.path, folder))
-        self.spark.createDataFrame([(version, key, folder)],
-                                   "version bigint, merge_key string, folder string") \
-            .write.mode("append").json(join_path(self.path, "ledger"))
-
-    def build(self, tx: DataFrame, key: str) -> None:
-        """Store the statistics of ``tx`` as the first version."""
-        if any(r["merge_key"] == key for r in self._ledger()):
-            return
-        self._commit(customer_stats(tx), key)
-
-    def upsert(self, delta: DataFrame, key: str) -> bool:
-        """Fold new rows in: existing customers updated, new ones inserted.
-        Returns False (and changes nothing) when ``key`` was merged before."""
-        if any(r["merge_key"] == key for r in self._ledger()):
-            return False
-        self._commit(merge_stats(self.current(), customer_stats(delta)), key)
+        stats.write.parquet(join_path(self.path, folder, "stats"))
+        edge_rows.write.parquet(join_path(self.path, folder, "edge"))
+        self.spark.createDataFrame([(version, last, folder)], LEDGER).write.mode("append").parquet(join_path(self.path, "ledger"))
         return True
-
-
-def merge_key(**parts) -> str:
-    return json.dumps(parts, sort_keys=True, default=str)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import customer as cust
 from riskspark.operators import preprocessing as pre
-from riskspark.session import join_path, run_dir
+from riskspark.session import checkpointed, join_path, run_dir
 from riskspark.sources.tables import TRANSACTIONS, read_table
 
 MEDIAN_COLUMNS = ["amount", "value", "pricing_strategy"]
@@ -42,7 +42,7 @@ def impute_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    rfm = cust.rfm_features(_tx(spark, data_dir)).checkpoint(eager=True)
+    rfm = checkpointed(cust.rfm_features(_tx(spark, data_dir)))
     model = _fit_save(spark, pre.PopulationScaler(inputCols=RFM), rfm, "standard_scale", out_dir)
     return model.transform(rfm).select("customer_id", *[f"{c}_scaled" for c in RFM])
 

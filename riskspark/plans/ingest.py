@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.operators import customer as cust
 from riskspark.session import join_path, run_dir
 from riskspark.sources import landing
-from riskspark.sources.tables import LANDING, table_path
+from riskspark.sources.tables import CSV_DROPS, LANDING, read_table, table_path
 
 
 def run_landing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -38,7 +39,7 @@ def customer_features_from_csv(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-def load_csv_drops(spark: SparkSession, drops_root: str, out_dir: str | None = None,
+def load_csv_folder(spark: SparkSession, drops_root: str, out_dir: str | None = None,
                    strict_time: bool = False) -> str:
     """Validate and type raw CSV drop files under ``drops_root`` (each line
     keeps its file and line number); returns the folder holding the typed
@@ -47,3 +48,22 @@ def load_csv_drops(spark: SparkSession, drops_root: str, out_dir: str | None = N
     lines = landing.read_csv_drops(spark, drops_root)
     return landing.load_landing(lines, out_dir or run_dir(spark, "load_csv_drops"),
                                 strict_time=strict_time)
+
+
+def load_csv_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load whole CSV files, delivered as rows of (source_file, content), into
+    the typed transaction table.
+
+    A file delivered twice loads once.  Records with a good time and amount are
+    accepted; refused files and rejected records are set aside with the reason.
+    All are written in one pass, with the files' further columns.
+    """
+    files = read_table(spark, data_dir, CSV_DROPS).select("source_file", "content").dropDuplicates(["source_file"])
+    parsed = landing.parse_landing(landing.parse_csv_files(files), keep=("fault", "description", "others"))
+    bad = F.coalesce("fault", F.when(F.col("reason").isin("bad_time", "bad_amount"), F.col("reason")))
+    path = join_path(out_dir or run_dir(spark, "load_csv_drops"), "csv_load")
+    (parsed.withColumns({"description": landing.cleaned("description"), "reason": F.coalesce(bad, "reason"),
+                         "status": F.when(bad.isNull(), "accepted").otherwise("rejected")})
+     .drop("fault").write.partitionBy("status").parquet(path))
+    return spark.read.parquet(path).where("status = 'accepted'").select(
+        "source_file", "line_number", "transaction_id", "customer_id", "amount", "transaction_start_time", "description")

@@ -15,7 +15,7 @@ from riskspark.operators import training as tr
 from riskspark.operators import woe
 from riskspark.operators.scoring import with_flags
 from riskspark.plans.customers import build_labelled_table
-from riskspark.session import join_path, run_dir
+from riskspark.session import checkpointed, join_path, run_dir
 from riskspark.sources.tables import TRANSACTIONS, read_table
 
 RFM = tr.FEATURES
@@ -41,7 +41,8 @@ def _metrics(scored: DataFrame) -> dict:
 
 
 def _save_metrics(spark: SparkSession, path: str, rows: list[dict]) -> None:
-    spark.createDataFrame(rows).write.mode("append").json(path)
+    schema = "model_type string, accuracy double, precision double, recall double, f1 double, roc_auc double"
+    spark.createDataFrame(rows, schema).write.mode("append").json(path)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | None
     model = tr.fit_logistic(split.where(F.col("split") == "train"))
     model.write().save(join_path(out, "model"))
     scored = tr.probability_of_one(model, split.where(F.col("split") == "test"))
-    scored = scored.checkpoint(eager=True)
+    scored = checkpointed(scored)
     _save_metrics(spark, join_path(out, "metrics"),
                   [{"model_type": "logistic_regression", **_metrics(scored)}])
     return scored.select("customer_id", "probability", "prediction")
@@ -90,7 +91,7 @@ def random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     split = build_split(spark, data_dir, out)
     model, setting = tune_forest(spark, split, out)
     scored = tr.probability_of_one(model, split.where(F.col("split") == "test"))
-    scored = scored.checkpoint(eager=True)
+    scored = checkpointed(scored)
     _save_metrics(spark, join_path(out, "metrics"),
                   [{"model_type": "random_forest", **_metrics(scored),
                     **{k: (-1 if v is None else v) for k, v in setting.items()}}])
@@ -113,7 +114,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
               "random_forest": setting}
     rows = []
     for name, model in (("logistic_regression", logit), ("random_forest", forest)):
-        scored = tr.probability_of_one(model, test).checkpoint(eager=True)
+        scored = checkpointed(tr.probability_of_one(model, test))
         rows.append({"model_type": name, **_metrics(scored)})
     lr_auc, rf_auc = rows[0]["roc_auc"], rows[1]["roc_auc"]
     winner = "random_forest" if (rf_auc or 0.0) >= (lr_auc or 0.0) else "logistic_regression"
@@ -188,8 +189,8 @@ def woe_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     card = PipelineModel.load(join_path(out, "scorecard"))
     test = split.where(F.col("split") == "test")
     scored = card.transform(test)
-    scored = scored.withColumn("probability", vector_to_array("probability")[1]).withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int")).checkpoint(eager=True)
+    scored = checkpointed(scored.withColumn("probability", vector_to_array("probability")[1]).withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int")))
     _save_metrics(spark, join_path(out, "metrics"),
                   [{"model_type": "woe_scorecard",
                     "roc_auc": ev.roc_auc(scored).first()["roc_auc"]}])
@@ -203,13 +204,18 @@ def load_winner(spark: SparkSession, train_dir: str) -> tuple[str, PipelineModel
     return record["run_id"], PipelineModel.load(record["model_path"])
 
 
-def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str) -> DataFrame:
+def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str | None = None) -> DataFrame:
     """Score every customer's RFM with the stored training winner: flag on
     the unrounded probability (>= 0.5), probability rounded half-to-even to
-    4 decimals, risk level and the run id as model version."""
+    4 decimals, risk level, and the winner's type and run id.  Without a
+    training folder, the training job runs first."""
+    if train_dir is None:
+        train_dir = run_dir(spark, "train_and_compare")
+        train_and_compare(spark, data_dir, train_dir)
     run_id, model = load_winner(spark, train_dir)
+    kind = "random_forest" if any("Forest" in type(s).__name__ for s in model.stages) else "logistic_regression"
     rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS))
     scored = tr.probability_of_one(model, rfm).withColumnRenamed("probability", "risk_probability")
     scored = with_flags(scored.withColumn("model_version", F.lit(run_id)))
     return scored.select("customer_id", "recency", "frequency", "monetary_total",
-                         "risk_probability", "is_high_risk", "risk_level", "model_version")
+                         "risk_probability", "is_high_risk", "risk_level", F.lit(kind).alias("model_type"), "model_version")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskspark.operators import customer as cust
 from riskspark.operators import profiling as prof
 from riskspark.operators.customer import CUSTOMER_FEATURE_COLUMNS
-from riskspark.session import join_path, run_dir
+from riskspark.session import checkpointed, join_path, run_dir
 from riskspark.sources.tables import TRANSACTIONS, read_table
 
 CUSTOMER_FEATURES = [c for c in CUSTOMER_FEATURE_COLUMNS if c != "customer_id"]
@@ -77,7 +77,7 @@ def profile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the per-customer features.  The customer table is
     checkpointed once: it is read by several passes."""
-    feats = cust.customer_features(_tx(spark, data_dir)).checkpoint(eager=True)
+    feats = checkpointed(cust.customer_features(_tx(spark, data_dir)))
     return prof.feature_profile(feats, CUSTOMER_FEATURES)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import customer as cust
 from riskspark.operators import segments as seg
-from riskspark.session import join_path, run_dir
+from riskspark.session import checkpointed, join_path, run_dir
 from riskspark.sources.tables import TRANSACTIONS, read_table
 
 
@@ -15,7 +15,7 @@ def _segmented(spark: SparkSession, data_dir: str, out_dir: str | None, job: str
     """Fit, save and reload the segmentation, then assign every customer
     with complete RFM.  The assignment is stored and read back."""
     out = out_dir or run_dir(spark, job)
-    rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS)).checkpoint(eager=True)
+    rfm = checkpointed(cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS)))
     fitted = seg.fit_segmentation(rfm)
     fitted.save(spark, join_path(out, "segmentation"))
     loaded = seg.Segmentation.load(spark, join_path(out, "segmentation"))

@@ -24,30 +24,53 @@ TX_SCHEMA = ("transaction_id string, batch_id string, account_id string, subscri
              "fraud_result int, loaded_at timestamp")
 
 
-def score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 source: str | None = None) -> DataFrame:
-    """Score the request stream with the model chosen once at start; runs
-    until everything available is processed and returns the scored rows."""
+def _scored(spark: SparkSession, data_dir: str, out_dir: str | None, source: str | None) -> str:
     out = out_dir or run_dir(spark, "score_stream")
     model = RegistryLogisticModel.from_spec(reg.current_model(read_table(spark, data_dir, REGISTRY)))
     stream = jobs.request_stream(spark, source or table_path(data_dir, REQUESTS))
     jobs.start_scoring(stream, model, out).awaitTermination()
-    return jobs.read_scored(spark, out)
+    return out
+
+
+def score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 source: str | None = None) -> DataFrame:
+    """Score the request stream with the model chosen once at start; runs
+    until everything available is processed and returns the scored rows."""
+    return jobs.read_scored(spark, _scored(spark, data_dir, out_dir, source))
+
+
+def score_stream_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        source: str | None = None) -> DataFrame:
+    """The requests that the scoring stream could not score, with the first fault found."""
+    return jobs.read_invalid(spark, _scored(spark, data_dir, out_dir, source))
+
+
+def _ingested(spark: SparkSession, data_dir: str, out_dir: str | None, source: str | None) -> str:
+    out = out_dir or run_dir(spark, "ingest_stream")
+    jobs.start_ingest(jobs.landing_stream(spark, source or table_path(data_dir, LANDING)),
+                      out).awaitTermination()
+    return out
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   source: str | None = None) -> DataFrame:
     """Type and validate the landing stream into the transaction table and
     the quarantine; returns the typed rows."""
-    out = out_dir or run_dir(spark, "ingest_stream")
-    jobs.start_ingest(jobs.landing_stream(spark, source or table_path(data_dir, LANDING)),
-                      out).awaitTermination()
+    out = _ingested(spark, data_dir, out_dir, source)
     schema = StructType(landing.TYPED_SCHEMA.fields + [StructField("drop_date", StringType())])
     typed = jobs.read_or_empty(spark, join_path(out, "transactions"), schema)
     return typed.select("source_file", "line_number", "transaction_id", "customer_id", "amount",
                         "value", "transaction_start_time", "fraud_result")
 
 
+def ingest_stream_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          source: str | None = None) -> DataFrame:
+    """The landing lines that the continuous load rejected, with the reason."""
+    out = _ingested(spark, data_dir, out_dir, source)
+    schema = "source_file string, line_number bigint, reason string, raw_value string, drop_date string"
+    return jobs.read_or_empty(spark, join_path(out, "quarantine"), schema).drop("drop_date")
+
+
 def rfm_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                source: str | None = None) -> DataFrame:
     """Keep per-customer RFM current over the transaction stream; returns
@@ -65,11 +88,12 @@ def rfm_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def customer_features_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build the stored table from rows loaded before ``cutoff``, merge the
-    rows loaded since, and return the refreshed customer features."""
+    rows loaded since, and return the refreshed customer features.  Run again
+    on the same store, it merges what has been loaded in the meantime."""
     store = upsert.FeatureStore(spark, join_path(out_dir or run_dir(spark, "customer_upsert"),
                                                  "customer_stats"))
     tx = read_table(spark, data_dir, TRANSACTIONS)
-    cut = F.lit(parse_instant(cutoff))
-    store.build(tx.where(F.col("loaded_at") < cut), upsert.merge_key(before=cutoff))
-    store.upsert(tx.where(F.col("loaded_at") >= cut), upsert.merge_key(since=cutoff))
+    if store.is_empty():
+        store.merge(tx.where(F.col("loaded_at") < F.lit(parse_instant(cutoff))))
+    store.merge(tx)
     return upsert.features_view(store.current())

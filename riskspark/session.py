@@ -3,11 +3,10 @@ folder where jobs persist intermediate tables, models and stream progress."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,6 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as checkpointed in the shared folder, which is set up if need be."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     root = checkpoint_root(spark)
@@ -71,15 +76,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def join_path(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores need none)."""
-    if path.startswith("file:"):
-        path = path[5:]
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)

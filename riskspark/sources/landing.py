@@ -10,6 +10,13 @@ and parsed once for both the typed table and the quarantine.
 
 from __future__ import annotations
 
+import csv
+import re
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
@@ -92,8 +99,8 @@ def _timestamp(text: Column) -> tuple[Column, Column]:
     return parsed, ok
 
 
-def parse_landing(lines: DataFrame) -> DataFrame:
-    """Type every line and name the first failing check.
+def parse_landing(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type every line and name the first failing check; columns in ``keep`` pass through.
 
     Output: the typed columns plus ``reason`` and ``raw_value`` (null for
     accepted lines).  Check order: time, amount, value, then the integer
@@ -102,7 +109,7 @@ def parse_landing(lines: DataFrame) -> DataFrame:
     """
     typed_fields = ("transaction_start_time", "amount", "value", *INTEGER_FIELDS)
     staged = lines.select(
-        *KEY, *[cleaned(n).alias(n) for n in TEXT_FIELDS],
+        *KEY, *keep, *[cleaned(n).alias(n) for n in TEXT_FIELDS],
         *[F.col(n).alias(f"_raw_{n}") for n in typed_fields],
         *[F.trim(cleaned(n)).alias(f"_t_{n}") for n in typed_fields])
     ts, ts_ok = _timestamp(F.col("_t_transaction_start_time"))
@@ -123,7 +130,7 @@ def parse_landing(lines: DataFrame) -> DataFrame:
     typed["transaction_start_time"] = ts
     for name, (col, _) in ints.items():
         typed[name] = col
-    return staged.select(*KEY, *[typed[n].alias(n) for n in TEXT_FIELDS],
+    return staged.select(*KEY, *keep, *[typed[n].alias(n) for n in TEXT_FIELDS],
                          reason.alias("reason"), raw_value.alias("raw_value"))
 
 
@@ -187,54 +194,72 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return table.where(F.col("status") == "rejected").select(*KEY, "reason", "raw_value")
 
 
-# Widest CSV header accepted by :func:`read_csv_drops`.
-MAX_CSV_FIELDS = 64
+CSV_SCHEMA = ("source_file string, line_number bigint, fault string, description string, others map<string,string>, "
+              + ", ".join(f"{name} string" for name in TEXT_FIELDS))
+
+
+def _records(content: str) -> Iterator[tuple[int, list[str]]]:
+    """(line on which it starts, fields) of every record; lines end in LF or CRLF."""
+    lines = csv.reader(m.group() for m in re.finditer(r"[^\n]*\n|[^\n]+", content))
+    start = 1
+    for fields in lines:
+        if fields:
+            yield start, fields
+        start = lines.line_num + 1
+
+
+def _file_rows(source_file: str, content: str) -> Iterator[dict]:
+    records = _records(content)
+    _, header = next(records, (1, []))
+    missing = [name for name in REQUIRED if name not in header]
+    if missing:
+        yield {"source_file": source_file, "line_number": 1, "fault": "missing columns: " + ", ".join(missing)}
+        return
+    known = {*TEXT_FIELDS, "description"}
+    for line, fields in records:
+        row = dict(zip(header, fields))
+        yield {**{k: v for k, v in row.items() if k in known}, "source_file": source_file, "line_number": line,
+               "fault": "too many fields" if len(fields) > len(header) else None,
+               "others": [(k, v) for k, v in row.items() if k not in known]}
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    text = [(name, pa.string()) for name in TEXT_FIELDS]
+    schema = pa.schema([("source_file", pa.string()), ("line_number", pa.int64()), ("fault", pa.string()),
+                        ("description", pa.string()), ("others", pa.map_(pa.string(), pa.string())), *text])
+    for batch in batches:
+        for source_file, content in zip(batch.column(0), batch.column(1)):
+            rows = _file_rows(source_file.as_py(), content.as_py())
+            while some := list(islice(rows, 10_000)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """The records of whole CSV files (source_file, content), all fields as text.
+
+    Quoted fields may hold commas, line breaks and doubled quotes.  Fields are
+    matched to names through each file's header, whatever its order and width;
+    those beyond the transaction's go to ``others``.  ``line_number`` is the line
+    on which a record starts.  ``fault`` names what is wrong with a record, or
+    with a whole file that lacks a required column.  Files are spread over
+    tasks; a quote may span lines, so one file is read by one task.
+    """
+    return files.select("source_file", "content").repartition("source_file").mapInArrow(_parse_files, CSV_SCHEMA)
 
 
 def read_csv_drops(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Read CSV drop files under ``root`` as landing lines, all fields as text.
-
-    Each file is read whole (``binaryFile``), split into lines that keep
-    their 1-based line numbers, and each line is parsed with ``from_csv``
-    (quoted fields may hold commas).  Fields are matched to names through
-    each file's own header (line 1), so column order may differ between
-    files.  ``source_file`` is the path below ``root``.  Files are spread
-    over tasks; one file must fit in a task's memory.
+    """Read CSV drop files under ``root`` as landing lines (see :func:`parse_csv_files`).
+
+    ``source_file`` is the path below ``root``.  A file that lacks a required
+    column fails the read.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(root))
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = files.select(F.col("path"), F.posexplode(F.split(text, r"\r?\n")).alias("_pos", "_line"))
-    lines = lines.where(F.col("_line") != "")
-    positional = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
-    # Parse once per line into a struct, then read its fields.
-    parsed = lines.select("path", (F.col("_pos") + 1).cast("bigint").alias("line_number"),
-                          F.from_csv(F.col("_line"), positional).alias("_f"))
-    parsed = parsed.select("path", "line_number", F.array(*[
-        F.col(f"_f.c{i}") for i in range(MAX_CSV_FIELDS)]).alias("_values"))
-    # One header per file, as an aggregate: predicates on the output cannot be
-    # pushed below it, so the parse above is never inlined into a filter.
-    header = parsed.where(F.col("line_number") == 1).groupBy("path").agg(
-        F.first("_values").alias("_names"))
     if files.select("path").isEmpty():
         raise ValueError(f"no CSV drops under {root}")
-    body = parsed.where(F.col("line_number") > 1).join(header, "path")
-    by_name = F.map_from_arrays(
-        F.transform("_names", lambda n, i: F.coalesce(n, F.concat(F.lit("_blank"), i))),
-        F.col("_values"))
-    prefix = root.rstrip("/") + "/"
-    source = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""),
-                              "^" + _literal_regex(prefix.replace("file:", "")), "")
-    # A file whose header lacks a required column fails the read (checked
-    # while the lines stream through, not in a separate pass over the files).
-    complete = F.lit(True)
-    for name in REQUIRED:
-        complete = complete & F.array_contains("_names", name)
-    source = F.when(complete, source).otherwise(F.raise_error(F.concat(
-        F.lit(f"CSV drop lacks a required column {list(REQUIRED)}: "), F.col("path"))))
-    return body.select(source.cast("string").alias("source_file"), "line_number",
-                       *[F.element_at(by_name, name).alias(name) for name in TEXT_FIELDS])
-
-
-def _literal_regex(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+    below = F.element_at(F.split("path", re.escape(root.rstrip("/").removeprefix("file:") + "/"), 2), -1)
+    lines = parse_csv_files(files.select(below.alias("source_file"), F.decode("content", "UTF-8").alias("content")))
+    checked = F.when(F.col("fault").startswith("missing"), F.raise_error(F.concat(
+        F.lit("CSV drop lacks a required column: "), F.col("source_file")))).otherwise(F.col("source_file"))
+    return lines.withColumn("source_file", checked.cast("string")).select(*KEY, *TEXT_FIELDS)

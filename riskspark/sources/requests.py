@@ -26,6 +26,7 @@ def _feature(body: Column, name: str) -> tuple[Column, Column]:
     from_text = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
     value = (F.when(is_number, F.try_variant_get(body, f"$.{name}", "double"))
              .when(kind == "STRING", from_text))
+    value = F.when(F.abs(value) < float("inf"), value)
     error = (F.when(sub.isNull() | (kind == "VOID"), F.lit("missing_field"))
              .when(value.isNull(), F.lit("not_a_number")))
     return value, error
@@ -42,7 +43,10 @@ def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES)
     # Retries are identical rows: whole-row de-duplication is a hash
     # aggregate, where keeping one row per id would sort every column.
     distinct = requests.dropDuplicates()
-    body = F.try_parse_json(F.col("body"))
+    # As the first of exactly two elements, so that anything after the object makes the whole invalid.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]")))
+    alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    body = F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
     top = F.schema_of_variant(body)
     cid = _field(body, "customer_id")
     cid_kind = F.schema_of_variant(cid)

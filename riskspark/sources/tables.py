@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TRANSACTIONS = "transactions"
 LANDING = "txn_landing"
+CSV_DROPS = "csv_drops"
 REQUESTS = "score_requests"
 REGISTRY = "model_registry"
 
@@ -21,8 +25,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored Parquet table; filters and projections applied later
-    are pushed into the scan by Catalyst."""
-    return spark.read.parquet(table_path(data_dir, name))
+    are pushed into the scan by Catalyst.  Times stored without a zone are UTC."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    wall = [f.name for f in table.schema if f.dataType.typeName() == "timestamp_ntz"]
+    return table.withColumns({c: F.timestamp_micros(F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))) for c in wall}) if wall else table
+
+
+def stored_or_none(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """A table that a job may not have written yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str = "table") -> None:

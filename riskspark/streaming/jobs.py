@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-* Scoring requests: validated and scored as they arrive.  Client retries
-  are identical rows, so de-duplication keys on (request_id, received_at)
-  under a watermark and its state stays bounded.
+* Scoring requests: validated and scored as they arrive, however late.
+  Client retries are identical rows, so a repeat is found among the stored
+  requests of the same arrival times, and no state is kept.
 * Landing lines: typed and split into accepted rows and quarantine per
   micro-batch.  A line landed twice has the same file, so the repeat check
   reads only the drop-date partitions the batch touches instead of keeping
@@ -29,12 +29,14 @@ from riskspark.operators.scoring import RegistryLogisticModel, score_requests
 from riskspark.session import join_path
 from riskspark.sources import landing
 from riskspark.sources.requests import validate_requests
+from riskspark.sources.tables import stored_or_none
 
 REQUEST_SCHEMA = StructType([StructField("request_id", LongType()),
                              StructField("received_at", TimestampType()),
                              StructField("body", StringType())])
-# Retries arrive close to the original; later copies are dropped as late.
-RETRY_WINDOW = "1 hour"
+SCORED = ("request_id bigint, customer_id string, is_high_risk int, risk_probability double, "
+          "risk_level string, model_version string, received_at timestamp, batch int")
+INVALID = "request_id bigint, error string, field string, received_at timestamp, batch int"
 
 
 def stream_source(reader, path: str) -> DataFrame:
@@ -68,35 +70,41 @@ def start_scoring(requests: DataFrame, model: RegistryLogisticModel, out_dir: st
                   available_now: bool = True):
     """Start the scoring stream; scored rows go to ``<out>/scored`` and
     invalid requests with their error to ``<out>/invalid``."""
-    deduped = (requests.withWatermark("received_at", RETRY_WINDOW)
-               .dropDuplicates(["request_id", "received_at"]))
+    spark = requests.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        for kind, schema in (("scored", SCORED), ("invalid", INVALID)):
+            known = stored_or_none(spark, join_path(out_dir, kind), schema)
+            if known is not None:
+                known = known.where((F.col("batch") < batch_id) & F.col("received_at").between(first, last))
+                batch = batch.join(known.select("request_id", "received_at"), ["request_id", "received_at"], "left_anti")
         checked = validate_requests(batch).persist()
         try:
-            scored = score_requests(checked.where(F.col("error").isNull()), model)
+            times = checked.select("request_id", "received_at")
+            scored = score_requests(checked.where(F.col("error").isNull()), model).join(times, "request_id")
             scored.write.mode("overwrite").parquet(join_path(out_dir, "scored", f"batch={batch_id}"))
-            checked.where(F.col("error").isNotNull()).select("request_id", "error", "field") \
+            checked.where(F.col("error").isNotNull()).select("request_id", "error", "field", "received_at") \
                 .write.mode("overwrite").parquet(join_path(out_dir, "invalid", f"batch={batch_id}"))
         finally:
             checked.unpersist()
 
-    return _run(deduped.writeStream.foreachBatch(write_batch),
+    return _run(requests.writeStream.foreachBatch(write_batch),
                 join_path(out_dir, "_checkpoint"), available_now)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A stream's output table, or an empty one when no batch wrote rows."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the folder appears with the first written batch
-        return spark.createDataFrame([], schema)
+    found = stored_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = ("request_id bigint, customer_id string, is_high_risk int, risk_probability double, "
-              "risk_level string, model_version string, batch int")
-    return read_or_empty(spark, join_path(out_dir, "scored"), schema).drop("batch")
+    return read_or_empty(spark, join_path(out_dir, "scored"), SCORED).drop("batch", "received_at")
+
+
+def read_invalid(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_or_empty(spark, join_path(out_dir, "invalid"), INVALID).drop("batch", "received_at")
 
 
 # --- landing lines ----------------------------------------------------------
@@ -119,9 +127,8 @@ def _existing_keys(spark: SparkSession, path: str, dates: list[str],
     """Keys of this batch already stored.  Only the batch's drop-date
     partitions are scanned, and they are semi-joined with the batch's own
     keys (the small side), so a hot drop date is read but never shuffled."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    table = stored_or_none(spark, path, "source_file string, line_number bigint, drop_date string")
+    if table is None:
         return None
     stored = table.where(F.col("drop_date").isin(dates)).select(*landing.KEY)
     return stored.join(batch_keys, landing.KEY, "left_semi")

@@ -30,7 +30,7 @@ def test_csv_drop_load_job(spark, tmp_path):
         writer = csv.writer(f)
         writer.writerow(landing.TEXT_FIELDS)
         writer.writerows([good, bad])
-    path = ingest.load_csv_drops(spark, str(tmp_path / "drops"), str(tmp_path / "out"))
+    path = ingest.load_csv_folder(spark, str(tmp_path / "drops"), str(tmp_path / "out"))
     typed = landing.read_typed(spark, path).collect()
     rejected = landing.read_quarantine(spark, path).collect()
     assert [(r.transaction_id, r.line_number, r.amount) for r in typed] == [("TX9", 2, 250.5)]

@@ -21,26 +21,65 @@ def _tx(spark, rows, key="string", amount="double"):
 
 
 def test_customer_features_string_keys(spark):
-    rows = [("C1", 100, datetime(2023, 1, 1)), ("C1", 200, datetime(2023, 1, 2)),
-            ("C2", -50, datetime(2023, 1, 3)), ("C2", -30, datetime(2023, 1, 4)),
-            ("C2", -20, datetime(2023, 1, 5))]
+    # K: 3, 4 and 8, mean 5, squared deviations 4 + 1 + 9; M: one credit.
+    rows = [("K", 3, datetime(2025, 6, 10)), ("K", 4, datetime(2025, 6, 12)),
+            ("K", 8, datetime(2025, 6, 11)), ("M", -75, datetime(2025, 6, 19))]
     got = {r.customer_id: r for r in cust.customer_features(_tx(spark, rows, amount="bigint")).collect()}
     assert len(got) == 2
-    assert (got["C1"].total_amount, got["C1"].frequency, got["C1"].recency) == (300, 2, 3)
-    assert got["C1"].std_amount == pytest.approx(70.7107, abs=1e-4)
-    assert got["C2"].avg_amount == pytest.approx(-33.3333, abs=1e-4)
-    assert got["C2"].recency == 0
+    assert (got["K"].total_amount, got["K"].avg_amount, got["K"].frequency, got["K"].recency) == (15, 5, 3, 7)
+    assert got["K"].std_amount == pytest.approx(math.sqrt(7))
+    assert (got["M"].std_amount, got["M"].recency) == (0, 0)
     rfm = {r.customer_id: r for r in cust.rfm_features(_tx(spark, rows, amount="bigint")).collect()}
-    assert rfm["C2"].monetary_total == 100
+    assert rfm["M"].monetary_total == 75
 
 
 def test_customer_features_integer_keys(spark):
-    rows = [(1, 100, datetime(2024, 1, 1)), (1, 50, datetime(2024, 1, 5)),
-            (2, 200, datetime(2024, 1, 3))]
+    rows = [(70, 9, datetime(2025, 2, 27)), (81, 6, datetime(2025, 3, 2)), (81, 12, datetime(2025, 3, 4))]
     got = {r.customer_id: r for r in
            cust.customer_features(_tx(spark, rows, key="bigint", amount="bigint")).collect()}
-    assert got[1].std_amount == pytest.approx(35.3553, abs=1e-4) and got[1].recency == 0
-    assert got[2].std_amount == 0 and got[2].recency == 2
+    assert got[81].std_amount == pytest.approx(math.sqrt(18)) and got[81].recency == 0
+    assert got[70].std_amount == 0 and got[70].recency == 5
+
+
+def test_recency_counts_elapsed_hours_across_a_clock_change(spark):
+    # 8 days 23 hours 30 minutes apart; New York's clocks moved on in between.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        tx = spark.sql("""select * from values ('A', 1.0D, timestamp'2026-03-05T12:00:00Z'),
+            ('B', 1.0D, timestamp'2026-03-14T11:30:00Z') t(customer_id, amount, transaction_start_time)""")
+        got = {r.customer_id: r.recency for r in cust.rfm_features(tx).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"A": 8, "B": 0}
+
+
+def test_histogram_counts_edge_values_in_the_bin_they_open(spark):
+    from riskspark.operators.profiling import histogram
+    rows = histogram(spark.createDataFrame([(0.0,), (46.0,), (92.0,)], "x double")).collect()
+    assert sum(r.bin_count for r in rows) == 3
+    assert [r.lower for r in rows if r.bin_count and r.upper < 92] == [0.0, 46.0]
+
+
+def test_bodies_must_be_exactly_one_object(spark):
+    from riskspark.sources.requests import validate_requests
+    # Made-up bodies: whole, followed by text, by a second object, and too large.
+    good = '{"recency": 1, "frequency": 2, "monetary_total": 3}'
+    bodies = [good, good + " trailing", good + good, good + ',"x":1', good.replace("3", '"1e999"')]
+    got = validate_requests(spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string"))
+    assert [r.error for r in got.orderBy("request_id").collect()] == [
+        None, "invalid_json", "invalid_json", "invalid_json", "not_a_number"]
+
+
+def test_csv_records_may_span_lines_and_be_wide(spark):
+    # Made-up files: a quoted line break, 90 further columns, and a refused file.
+    extra = ",".join(f"attr_{i}" for i in range(90))
+    wide = f'{extra},description,amount,customer_id,transaction_start_time\r\n\r\n{"," * 90}"a\nb ""c"", \\",5,C1,2026-01-01\r\n{"," * 90}x,6,C2,2026-01-02'
+    files = spark.createDataFrame([("a.csv", wide), ("b.csv", "amount\n1\n")], "source_file string, content string")
+    got = {(r.source_file, r.line_number): r for r in landing.parse_csv_files(files).collect()}
+    assert set(got) == {("a.csv", 3), ("a.csv", 5), ("b.csv", 1)}
+    assert got["a.csv", 3].description == 'a\nb "c", \\' and got["a.csv", 5].amount == "6"
+    assert got["b.csv", 1].fault == "missing columns: customer_id, transaction_start_time"
 
 
 def test_empty_and_missing_columns_raise(spark):

@@ -80,16 +80,42 @@ def test_rfm_stream_restart(spark, odd_dir, tmp_path):
                 key=["customer_id"])
 
 
-def test_upsert_rerun_is_a_no_op(spark, odd_dir, tmp_path):
+def test_upsert_takes_in_what_was_loaded_since(spark, odd_dir, tmp_path):
     tx = spark.read.parquet(f"{odd_dir}/transactions.parquet")
-    store = upsert.FeatureStore(spark, str(tmp_path / "store"))
-    cut = F.lit("2026-06-01 00:00:00").cast("timestamp")
-    store.build(tx.where(F.col("loaded_at") < cut), "before")
-    assert store.upsert(tx.where(F.col("loaded_at") >= cut), "since")
-    first = upsert.features_view(store.current())
-    assert not store.upsert(tx.where(F.col("loaded_at") >= cut), "since")
-    again = upsert.features_view(store.current())
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    # The cut falls within one load run, so some of its rows arrive later.
+    last = tx.orderBy("loaded_at").select("loaded_at").collect()[700][0]
+    early = tx.where((F.col("loaded_at") < last) | ((F.col("loaded_at") == last) & F.col("transaction_id").endswith("1")))
+    for name, rows in (("early", early), ("all", tx)):
+        rows.write.parquet(f"{tmp_path}/{name}/transactions.parquet")
+    out = str(tmp_path / "store")
+    streams.customer_features_upsert(spark, f"{tmp_path}/early", out)
+    for _ in range(2):
+        got = streams.customer_features_upsert(spark, f"{tmp_path}/all", out)
+        assert_same(got, duck(odd_dir), result_sql("customer_features_upsert"), abs_tol=1e-6, key=["customer_id"])
+    store = upsert.FeatureStore(spark, f"{out}/customer_stats")
+    assert not store.merge(tx)
+
+
+def test_score_stream_keeps_late_requests_and_drops_late_repeats(spark, odd_dir, tmp_path):
+    # Made-up requests; the second and third files arrive after newer ones.
+    body = '{"recency": 1, "frequency": 2, "monetary_total": 3}'
+    source, out = tmp_path / "src", str(tmp_path / "out")
+    for part, rows in enumerate(([(1, 12, body), (2, 12, "{")], [(3, 9, body)], [(1, 12, body), (2, 12, "{"), (4, 2, "[]")])):
+        (spark.createDataFrame(rows, "request_id long, hour int, body string")
+         .selectExpr("request_id", "make_timestamp(2026, 6, 1, hour, 0, 0) as received_at", "body")
+         .write.mode("append").parquet(str(source)))
+        scored = streams.score_stream(spark, odd_dir, out, source=str(source))
+    assert sorted(r.request_id for r in scored.collect()) == [1, 3]
+    assert sorted(r.request_id for r in jobs.read_invalid(spark, out).collect()) == [2, 4]
+
+
+def test_ingest_stream_reads_files_outside_dated_folders(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/txn_landing.parquet").limit(20)
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for name in ("drop/2026-06-01/a.csv", "elsewhere/b.csv"):
+        lines.withColumn("source_file", F.lit(name)).write.mode("append").parquet(source)
+        got = streams.ingest_stream(spark, odd_dir, out, source=source)
+    assert got.groupBy("source_file").count().count() == 2
 
 
 def test_ingest_stream_restart_with_relanded_lines(spark, odd_dir, tmp_path):
