@@ -44,11 +44,11 @@ def _mod97(iban: Column) -> Column:
     """The first four characters moved to the end, letters as 10 to 35, remainder one."""
     moved = F.concat(F.substring(iban, F.lit(5), F.length(iban)), F.substring(iban, 1, 4))
 
-    def add(rest, character):
-        code = F.ascii(character)
+    def add(rest, i):
+        code = F.ascii(F.substring(moved, i, F.lit(1)))
         return F.when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
 
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add) == 1
 
 
 def _confirmed(kind: str, value: Column) -> Column:
