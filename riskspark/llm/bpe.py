@@ -21,7 +21,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 split = regex.compile(PATTERN).findall
 loose_space = re.compile(r" (?:\s|$)").search
 #: Strings whose ids a Python worker remembers; then it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 900_000
 
 
 class RankQueue:
@@ -87,11 +87,15 @@ class TextEncoder:
     """
 
     def __init__(self, encode_piece: Callable[[str], Sequence[int]]):
-        self._pieces = Remembered(lambda piece: np.array(encode_piece(piece), dtype="<i4").tobytes())
+        self._new = lambda piece: np.array(encode_piece(piece), dtype="<i4").tobytes()
+        self._pieces = Remembered(self._new)
         self._words = Remembered(lambda word: self._encode(" " + word))
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, split(text)))
+        pieces = split(text)
+        if len(pieces) == 1:
+            return self._new(text)
+        return b"".join([self._words[p[1:]] if p[0] == " " and len(p) > 1 else self._pieces[p] for p in pieces])
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian 32-bit integers."""
