@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; a longer text is taken whole.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -29,11 +29,11 @@ def _power(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i < n."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        size = max(n, BLOCK_BYTES + 1)
+        size = max(n, 1 << 20)
         row = np.full(size, base, dtype=np.uint64)
         row[0] = 1
         known = np.multiply.accumulate(row)
-        if size <= 4 * BLOCK_BYTES:
+        if size <= 1 << 22:
             _powers[base] = known
     return known[:n]
 

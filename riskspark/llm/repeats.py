@@ -60,7 +60,7 @@ class Segments:
         place = np.concatenate([i + (_sliding_min(
             anchor[i:i + SPAN + RUN - 1] & ~low | at[:len(anchor[i:i + SPAN + RUN - 1])].astype(np.uint64), RUN) & low).astype(np.int64)
             for i in range(0, n, SPAN)])
-        text = np.searchsorted(offsets, at[:n], side="right") - 1
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
         whole = at[:n] + window <= offsets[text + 1]
         new = np.ones(n + 1, bool)
         new[1:n] = (place[1:] != place[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])
