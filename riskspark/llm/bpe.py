@@ -5,9 +5,9 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 split = regex.compile(PATTERN).findall
 loose_space = re.compile(r" (?:\s|$)").search
+words = re.compile(" ?[^ ]+").findall
 #: Strings whose ids a Python worker remembers; then it starts afresh.
 REMEMBERED = 900_000
+#: Bytes up to which pieces are merged side by side.
+SHORT = 256
 
 
 class RankQueue:
-    """Positions by merge rank; hands out the lowest rank's leftmost position.
+    """Positions by merge rank; hands out those of the lowest rank.
 
     Each rank has a bucket of positions.  A bitmap marks the ranks in use, and
     a second one the words of the first that are not zero, so the next rank is
@@ -37,74 +40,84 @@ class RankQueue:
         self._words: dict[int, int] = {}
         self._buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is None:
-            self._buckets[rank] = [position]
+    def _bucket(self, rank: int) -> list[int]:
+        if rank not in self._buckets:
+            self._buckets[rank] = []
             word = rank >> 8
             self._words[word] = self._words.get(word, 0) | 1 << (rank & 255)
             self._top |= 1 << word
-        else:
-            heappush(bucket, position)
+        return self._buckets[rank]
+
+    def push(self, rank: int, position: int) -> None:
+        heappush(self._bucket(rank), position)
+
+    def push_many(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """For a queue that is emptied by whole buckets."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order].tolist()
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ranks)]):
+            self._bucket(rank).extend(positions[start:end])
+
+    def _next(self) -> int:
+        word = (self._top & -self._top).bit_length() - 1
+        bits = self._words[word]
+        return word << 8 | (bits & -bits).bit_length() - 1
 
     def pop(self) -> tuple[int, int] | None:
+        """The lowest rank and its leftmost position."""
         if not self._top:
             return None
-        word = (self._top & -self._top).bit_length() - 1
-        bits = self._words[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
+        rank = self._next()
         bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            self._words[word] = bits = bits & (bits - 1)
-            if not bits:
-                self._top &= self._top - 1
-        return rank, position
-
+        if len(bucket) == 1:
+            return rank, self.pop_bucket()[1][0]
+        return rank, heappop(bucket)
 
-class Remembered(dict):
-    """Packed ids of the strings seen so far; a new one is encoded when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self._encode(part)
-        if len(part) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = ids
-        return ids
+    def pop_bucket(self) -> tuple[int, list[int]] | None:
+        """The lowest rank and all its positions, in any order."""
+        if not self._top:
+            return None
+        rank = self._next()
+        word = rank >> 8
+        self._words[word] &= self._words[word] - 1
+        if not self._words[word]:
+            self._top &= self._top - 1
+        return rank, self._buckets.pop(rank)
 
 
 class TextEncoder:
-    """Encodes texts through two memories: of pieces, and of words after a space.
+    """Encodes many texts at a time, every distinct word once.
 
     The split pattern always starts a piece at a space before a character that
-    is not white space, so the words of a text that has no other spaces can be
-    looked up whole.
+    is not white space, so a text that has no other spaces is looked up word by
+    word; any other, piece by piece.  ``encode_pieces`` gives the ids of pieces
+    as little-endian 32-bit integers.
     """
 
-    def __init__(self, encode_piece: Callable[[str], Sequence[int]]):
-        self._new = lambda piece: np.array(encode_piece(piece), dtype="<i4").tobytes()
-        self._pieces = Remembered(self._new)
-        self._words = Remembered(lambda word: self._encode(" " + word))
-
-    def _encode(self, text: str) -> bytes:
-        pieces = split(text)
-        if len(pieces) == 1:
-            return self._new(text)
-        return b"".join([self._words[p[1:]] if p[0] == " " and len(p) > 1 else self._pieces[p] for p in pieces])
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        if loose_space(text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return self._encode(first) + b"".join(map(self._words.__getitem__, rest))
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
+        self._encode_pieces = encode_pieces
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        texts = [text or "" for text in texts]
+        parts = lambda text: split(text) if loose_space(text) else words(text)
+        if len(self._known) >= REMEMBERED:
+            self._known.clear()
+        known, new = self._known, set()
+        for text in texts:
+            new.update(parts(text))
+        new = list(new.difference(known))
+        pieces = list(map(split, new))
+        distinct = list(set(chain.from_iterable(pieces)))
+        ids = dict(zip(distinct, self._encode_pieces(distinct))).__getitem__
+        known.update((part, b"".join(map(ids, of))) for part, of in zip(new, pieces))
+        for text in texts:
+            yield b"".join(map(known.__getitem__, parts(text)))
+        for part in new:
+            if len(part) > 64:
+                del known[part]
 
 
 class Vocabulary:
@@ -118,7 +131,16 @@ class Vocabulary:
         self._length = np.zeros(max(tokens) + 1, dtype=np.int64)
         self._length[list(tokens)] = list(map(len, tokens.values()))
         self._start = np.cumsum(self._length) - self._length
-        self.texts = TextEncoder(lambda piece: self.merge(piece.encode()))
+        self.texts = TextEncoder(self.encode_pieces)
+
+    @functools.cached_property
+    def _merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of tokens that makes a token, as one ascending number, and that token."""
+        rank, n = self.ranks.get, len(self._length) + 1
+        made = {rank(t[:i]) * n + rank(t[i:]): r for t, r in self.ranks.items() for i in range(1, len(t))
+                if t[:i] in self.ranks and t[i:] in self.ranks}
+        pairs = np.array([*sorted(made), np.iinfo(np.int64).max])
+        return pairs, np.array([*map(made.get, pairs[:-1].tolist()), -1])
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of a run of ids, and where each id's bytes end in them."""
@@ -127,11 +149,66 @@ class Vocabulary:
         at = np.repeat(self._start[ids] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
         return self._data[at], ends
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, as little-endian 32-bit integers."""
+        data = [piece.encode() for piece in pieces]
+        out = {d: np.array([self.ranks[d]], "<i4").tobytes() for d in data if d in self.ranks}
+        short = [d for d in data if d not in out and len(d) <= SHORT]
+        out.update(zip(short, self.merge_short(short)))
+        return [out[d] if d in out else np.array(self.merge(d), "<i4").tobytes() for d in data]
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of many pieces that share one queue, as little-endian 32-bit integers.
+
+        A step merges the lowest rank of all, in each piece at its leftmost
+        position, so every piece sees its own merges in order of rank.
+        """
+        if not pieces:
+            return []
+        length = np.array(list(map(len, pieces)))
+        ends, n, none = np.cumsum(length), int(length.sum()), len(self._length)
+        piece = np.repeat(np.arange(len(pieces)), length)
+        single = np.array([self.ranks.get(bytes([b]), none) for b in range(256)])
+        # Position n stands for no token.
+        token = np.append(single[np.frombuffer(b"".join(pieces), np.uint8)], none)
+        after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
+        after[ends - 1], before[ends - length] = n, n
+        due, live = np.full(n + 1, -1), np.ones(n + 1, dtype=bool)
+        pairs, made = self._merges
+        queue = RankQueue()
+
+        def offer(at: np.ndarray) -> None:
+            pair = token[at] * (none + 1) + token[after[at]]
+            found = pairs.searchsorted(pair)
+            due[at] = rank = np.where(pairs[found] == pair, made[found], -1)
+            some = rank >= 0
+            queue.push_many(rank[some], at[some])
+
+        offer(np.arange(n))
+        while (entry := queue.pop_bucket()) is not None:
+            rank, at = entry
+            at = np.array(at)
+            at = at[due[at] == rank]
+            if len(at) > 1:
+                at.sort()
+                of = piece[at]
+                later = np.append(False, of[1:] == of[:-1])
+                if later.any():
+                    queue.push_many(np.full(later.sum(), rank), at[later])
+                    at = at[~later]
+            gone = after[at]
+            token[at], due[gone], live[gone] = rank, -1, False
+            after[at] = after[gone]
+            before[after[at]] = at
+            offer(np.concatenate([at, before[at]]))
+        live[n] = False
+        ids = token[live].astype("<i4").tobytes()
+        cuts = [0, *(4 * np.cumsum(np.bincount(piece[live[:n]], minlength=len(pieces)))).tolist()]
+        return [ids[a:b] for a, b in pairwise(cuts)]
+
     def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece: the lowest-ranked adjacent pair merges first, the leftmost of equals."""
+        """Ids of one piece of any length: the lowest-ranked adjacent pair merges first, the leftmost of equals."""
         ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
         n = len(piece)
         end = list(range(1, n + 1))     # where the token that starts here ends
         before = list(range(-1, n - 1))  # where the token before it starts
@@ -180,13 +257,12 @@ def encode(ranks: Broadcast, text: str):
     """A column: the token ids of the whole text as array<int>; null and empty texts have none.
 
     Each piece of the split pattern is encoded on its own, without special
-    tokens.  Pieces seen before come from memory; a piece costs time in
+    tokens.  Words seen before come from memory; a piece costs time in
     proportion to its length, so very long ones are no problem.
     """
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
-        encode_text = _vocabulary(ranks.value).texts.encode
-        rows = [encode_text(text.as_py()) for text in column]
+        rows = list(_vocabulary(ranks.value).texts.encode(column.to_pylist()))
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 

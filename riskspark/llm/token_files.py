@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,29 @@ READ_IDS = 4 << 20
 
 
 @functools.lru_cache(maxsize=2)
-def _texts(tokenizer: str) -> TextEncoder:
-    """The library encodes every distinct piece; its split pattern is the one of TextEncoder."""
+def text_encoder(tokenizer: str):
+    """Texts to ids as the library gives them; it encodes every distinct piece once."""
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
-    return TextEncoder(lambda piece: library.encode(piece, add_special_tokens=False).ids)
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    packed = lambda ids: np.array(ids, dtype="<u4").tobytes()
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        if not pieces:
+            return []
+        found = library.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ends = 4 * np.searchsorted(np.array(found.word_ids), np.arange(len(pieces) + 1))
+        ids = packed(found.ids)
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
+
+    texts = TextEncoder(encode_pieces)
+
+    def encode(column: list[str | None]) -> Iterator[bytes]:
+        # A text that spells out an added token is not split by the pattern alone.
+        whole = [any(token in (text or "") for token in added) for text in column]
+        for text, ids, alone in zip(column, texts.encode(None if w else t for t, w in zip(column, whole)), whole):
+            yield packed(library.encode(text, add_special_tokens=False).ids) if alone else ids
+
+    return encode
 
 
 def _write(folder: str, tokenizer: Broadcast, end_id: int):
@@ -51,12 +70,11 @@ def _write(folder: str, tokenizer: Broadcast, end_id: int):
         path, out, lengths, keys = f"{root}/{uuid.uuid4().hex}.tokens", None, [], []
         for batch in batches:
             if out is None and batch.num_rows:
-                encode, out = _texts(tokenizer.value).encode, place.open_output_stream(path)
+                encode, out = text_encoder(tokenizer.value), place.open_output_stream(path)
             keys.append(batch.column(0).to_numpy())
-            for text in batch.column(1):
-                ids = encode(text.as_py()) + end
-                out.write(ids)
-                lengths.append(len(ids) // 4)
+            for ids in encode(batch.column(1).to_pylist()) if batch.num_rows else ():
+                out.write(ids + end)
+                lengths.append(len(ids) // 4 + 1)
         if out is None:
             return
         keys = np.concatenate(keys)
