@@ -21,8 +21,11 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 split = regex.compile(PATTERN).findall
 loose_space = re.compile(r" (?:\s|$)").search
 words = re.compile(" ?[^ ]+").findall
-#: Strings whose ids a Python worker remembers; then it starts afresh.
+#: Strings in the newer of a Python worker's two memories of ids; when it is full,
+#: it becomes the older one, and what nobody asked for since is forgotten.
 REMEMBERED = 900_000
+#: Characters of the texts that are encoded together.
+TOGETHER = 8 << 20
 #: Bytes up to which pieces are merged side by side.
 SHORT = 256
 
@@ -92,32 +95,46 @@ class TextEncoder:
     The split pattern always starts a piece at a space before a character that
     is not white space, so a text that has no other spaces is looked up word by
     word; any other, piece by piece.  ``encode_pieces`` gives the ids of pieces
-    as little-endian 32-bit integers.
+    as bytes, which are joined as they are.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
         self._encode_pieces = encode_pieces
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        texts = [text or "" for text in texts]
-        parts = lambda text: split(text) if loose_space(text) else words(text)
+    def _unknown(self, parts: set[str]) -> set[str]:
+        """The strings without remembered ids; those in the older memory move to the newer one."""
+        parts = parts.difference(self._known)
+        self._known.update((part, self._older[part]) for part in parts if part in self._older)
+        return parts.difference(self._older)
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
         if len(self._known) >= REMEMBERED:
-            self._known.clear()
-        known, new = self._known, set()
+            self._known, self._older = {}, self._known
+        known = self._known
+        # Letters after at most one space are a single piece.
+        pieces = {part: [part] if part.removeprefix(" ").isalpha() else split(part)
+                  for part in self._unknown(set().union(*texts))}
+        new = list(self._unknown(set(chain.from_iterable(pieces.values()))))
+        known.update(zip(new, self._encode_pieces(new)))
+        known.update((part, b"".join(map(known.__getitem__, of))) for part, of in pieces.items() if len(of) > 1)
         for text in texts:
-            new.update(parts(text))
-        new = list(new.difference(known))
-        pieces = list(map(split, new))
-        distinct = list(set(chain.from_iterable(pieces)))
-        ids = dict(zip(distinct, self._encode_pieces(distinct))).__getitem__
-        known.update((part, b"".join(map(ids, of))) for part, of in zip(new, pieces))
+            yield b"".join(map(known.__getitem__, text))
+        for part in [part for part in chain(pieces, new) if len(part) > 64]:
+            known.pop(part, None)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, as ``encode_pieces`` gives them."""
+        block, size = [], 0
         for text in texts:
-            yield b"".join(map(known.__getitem__, parts(text)))
-        for part in new:
-            if len(part) > 64:
-                del known[part]
+            text = text or ""
+            block.append(split(text) if loose_space(text) else words(text))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._joined(block)
+                block, size = [], 0
+        yield from self._joined(block)
 
 
 class Vocabulary:
