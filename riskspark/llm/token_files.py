@@ -2,11 +2,12 @@
 
 A file holds, in order:
 
-- the ids of its documents, each a little-endian unsigned 32-bit integer;
+- the ids of its documents, each a little-endian unsigned integer of 16 bits if
+  every id of the vocabulary fits, else of 32;
 - the documents' ends, counted in ids, as an Elias-Fano sequence;
 - the documents' keys, less the first one, as another;
-- a footer of five little-endian 64-bit integers: bytes of the ids, of the ends
-  and of the keys, the first key, and the format's mark.
+- a footer of six little-endian 64-bit integers: bytes of the ids, of the ends,
+  of the keys and of a single id, the first key, and the format's mark.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from .bpe import TextEncoder
 from .elias_fano import EliasFano
 from .storage import stored
 
-MARK = 0x31304B4F54534652
+MARK = 0x32304B4F54534652
 #: Bytes of text that go into one file, roughly.
 FILE_TEXT = 32 << 20
 #: Ids read at a time.
@@ -38,17 +39,22 @@ READ_IDS = 4 << 20
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(tokenizer: str):
-    """Texts to ids as the library gives them; it encodes every distinct piece once."""
+def text_encoder(tokenizer: str, end_id: int = 0):
+    """Texts to ids as the library gives them; it encodes every distinct piece once.
+
+    Returns the encoder and the type of the ids in the bytes that it gives, the
+    smaller one that holds the whole vocabulary and ``end_id``.
+    """
     library = Tokenizer.from_str(tokenizer)
+    kind = np.dtype("<u2" if max(end_id, *library.get_vocab().values()) < 1 << 16 else "<u4")
     added = [token.content for token in library.get_added_tokens_decoder().values()]
-    packed = lambda ids: np.array(ids, dtype="<u4").tobytes()
+    packed = lambda ids: np.array(ids, dtype=kind).tobytes()
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
         if not pieces:
             return []
         found = library.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ends = 4 * np.searchsorted(np.array(found.word_ids), np.arange(len(pieces) + 1))
+        ends = kind.itemsize * np.searchsorted(np.array(found.word_ids), np.arange(len(pieces) + 1))
         ids = packed(found.ids)
         return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
@@ -60,28 +66,29 @@ def text_encoder(tokenizer: str):
         for text, ids, alone in zip(column, texts.encode(None if w else t for t, w in zip(column, whole)), whole):
             yield packed(library.encode(text, add_special_tokens=False).ids) if alone else ids
 
-    return encode
+    return encode, kind
 
 
 def _write(folder: str, tokenizer: Broadcast, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, root = fs.FileSystem.from_uri(folder)
-        end = np.array([end_id], dtype="<u4").tobytes()
         path, out, lengths, keys = f"{root}/{uuid.uuid4().hex}.tokens", None, [], []
         for batch in batches:
             if out is None and batch.num_rows:
-                encode, out = text_encoder(tokenizer.value), place.open_output_stream(path)
+                encode, kind = text_encoder(tokenizer.value, end_id)
+                end, out = np.array([end_id], dtype=kind).tobytes(), place.open_output_stream(path)
             keys.append(batch.column(0).to_numpy())
             for ids in encode(batch.column(1).to_pylist()) if batch.num_rows else ():
                 out.write(ids + end)
-                lengths.append(len(ids) // 4 + 1)
+                lengths.append(len(ids) // kind.itemsize + 1)
         if out is None:
             return
         keys = np.concatenate(keys)
         parts = [EliasFano.encode(np.cumsum(lengths)).to_bytes(), EliasFano.encode(keys - keys[0]).to_bytes()]
         out.write(parts[0])
         out.write(parts[1])
-        out.write(np.array([4 * sum(lengths), len(parts[0]), len(parts[1]), keys[0], MARK], dtype="<i8").tobytes())
+        footer = [kind.itemsize * sum(lengths), *map(len, parts), kind.itemsize, keys[0], MARK]
+        out.write(np.array(footer, dtype="<i8").tobytes())
         out.close()
         yield pa.RecordBatch.from_pydict(
             {"file": [path.removeprefix(root + "/")], "first_key": [int(keys[0])], "last_key": [int(keys[-1])], "n_ids": [sum(lengths)]})
@@ -122,15 +129,16 @@ def _read(folder: str):
             for entry in batch.to_pylist():
                 with place.open_input_file(f"{root}/{entry['file']}") as f:
                     size = f.size()
-                    ids, ends, keys, first, mark = np.frombuffer(f.read_at(40, size - 40), "<i8").tolist()
+                    ids, ends, keys, width, first, mark = np.frombuffer(f.read_at(48, size - 48), "<i8").tolist()
                     if mark != MARK:
                         raise ValueError(f"{entry['file']} is no token file")
                     ends = np.concatenate([[0], EliasFano.from_bytes(f.read_at(ends, ids)).values()])
-                    keys = EliasFano.from_bytes(f.read_at(keys, size - 40 - keys)).values() + first
+                    keys = EliasFano.from_bytes(f.read_at(keys, size - 48 - keys)).values() + first
                     at = 0
                     while at < len(keys):
                         to = max(int(np.searchsorted(ends, ends[at] + READ_IDS, side="right")) - 1, at + 1)
-                        data = f.read_at(4 * int(ends[to] - ends[at]), 4 * int(ends[at]))
+                        data = f.read_at(width * int(ends[to] - ends[at]), width * int(ends[at]))
+                        data = np.frombuffer(data, f"<u{width}").astype("<u4")
                         cuts = (4 * (ends[at:to + 1] - ends[at])).astype(np.int32)
                         yield pa.RecordBatch.from_arrays([
                             pa.array(keys[at:to]), pa.array(ends[at:to] + entry["start"]),
