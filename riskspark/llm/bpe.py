@@ -98,8 +98,8 @@ class TextEncoder:
     as bytes, which are joined as they are.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
-        self._encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], together: int | None = None):
+        self._encode_pieces, self._together = encode_pieces, together or TOGETHER
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -131,7 +131,7 @@ class TextEncoder:
             text = text or ""
             block.append(split(text) if loose_space(text) else words(text))
             size += len(text)
-            if size >= TOGETHER:
+            if size >= self._together:
                 yield from self._joined(block)
                 block, size = [], 0
         yield from self._joined(block)
@@ -148,7 +148,8 @@ class Vocabulary:
         self._length = np.zeros(max(tokens) + 1, dtype=np.int64)
         self._length[list(tokens)] = list(map(len, tokens.values()))
         self._start = np.cumsum(self._length) - self._length
-        self.texts = TextEncoder(self.encode_pieces)
+        # The shared rank queue costs less a piece the more pieces it merges.
+        self.texts = TextEncoder(self.encode_pieces, 2 * TOGETHER)
 
     @functools.cached_property
     def _merges(self) -> tuple[np.ndarray, np.ndarray]:
