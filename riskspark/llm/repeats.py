@@ -26,8 +26,8 @@ from .storage import stored
 
 #: Windows of one segment at most; a segment's windows fit the bits of a long.
 RUN = 64
-#: Bits of the filter that holds the anchors met twice.  As it fills, more
-#: segments than needed go on to the second digit; results stay the same.
+#: Bits of the filters that pass segments on to the next digit.  As they fill,
+#: more segments than needed go on; exact joins keep the results the same.
 FILTER_BITS = 26
 #: Different segments of one anchor whose windows are compared in one task.
 TOGETHER = 1000
@@ -78,7 +78,7 @@ class Segments:
 
 
 def _in(filter_: np.ndarray, key: np.ndarray) -> np.ndarray:
-    bit = key >> np.uint64(64 - FILTER_BITS)
+    bit = key >> np.uint64(64 - (64 * len(filter_)).bit_length() + 1)
     return (filter_[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -198,6 +198,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 100,
                .withColumn("windows", F.when(F.col("parts").isNull(), F.col("windows")).otherwise(
                    F.expr("transform(windows, w -> if(pmod(w, parts) = part, w, null))")))
                .where(F.exists("windows", lambda w: w.isNotNull())).drop("parts").repartition("anchor", "part"))
+    # The filter also passes segments by chance.  A later copy of an anchor's only
+    # segment would then be alone here and count as the first.
+    shared = several.select("anchor", F.explode(F.expr(f"sequence(0L, cast(ceil(n / {TOGETHER}) as long) - 1)")).alias("part"))
+    windows = windows.join(shared, ["anchor", "part"], "left_semi")
     fresh = (windows.select("anchor", "part", "id", "position", F.posexplode("windows").alias("i", "w")).where("w is not null")
              .groupBy("anchor", "part", "w").agg(F.min(F.struct("id", "position", "i")).alias("first"))
              .groupBy("anchor", "part", "first.id", "first.position").agg(F.bit_or(F.expr("shiftleft(1L, first.i)")).alias("fresh"))
