@@ -55,12 +55,13 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Personal data in every document: counts, positions and scores."""
+    """Personal data in every document: counts, positions and scores.  Numbers
+    found inside longer runs are among the positions only."""
     spans = with_personal_data(_read(spark, sf_dir, "documents").select("doc_id", "text"))
     named = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("spans", lambda s: (s["kind"] == kind) & ~s["added"])).cast("long").alias(f"n_{kind}")
     return spans.select(
-        "doc_id", *map(count, KINDS), F.sha2(named(F.filter("spans", lambda s: s["kind"] != "iban")), 256).alias("base_sha256"),
+        "doc_id", *map(count, KINDS), F.sha2(named(F.filter("spans", lambda s: (s["kind"] != "iban") & ~s["added"])), 256).alias("base_sha256"),
         named(F.col("spans")).alias("spans"), F.transform("spans", lambda s: F.round(s["score"], 2)).alias("scores"))
 
 
