@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe
+from . import bpe, word_table
 from .decontamination import items_found
 from .language import UNKNOWN, fit_languages
+from .lexical import search
 from .neardup import near_duplicates
 from .nearest import nearest
 from .personal_data import KINDS, with_personal_data
@@ -114,3 +115,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages of 100 bytes or more that occur earlier."""
     cut = without_repeats(spark, _read(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_table_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's ids through the table of distinct words, and its text from them."""
+    tokenizer = word_table.tokenizer_file(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    ids = word_table.encode(spark, _read(spark, sf_dir, "documents"), tokenizer)
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(word_table.decode(tokenizer, "ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    return search(spark, _read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))
