@@ -32,6 +32,8 @@ STEPS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128])
 HASHES, SPARE = 5, 16
 #: Documents in a block of the index at most, and bits of its signatures.
 BLOCK, BLOCK_BITS = 4096, 1 << 24
+#: Words of the documents indexed together, roughly.
+TOGETHER = 1 << 20
 #: Terms of the queries searched for at a time.
 QUERY_TERMS = 1 << 18
 
@@ -65,28 +67,42 @@ def _signatures(width: int, doc: np.ndarray, term: np.ndarray, count: np.ndarray
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy()
-        parts = [(length, text + first, term, count) for first, length, text, term, count in _counted(batch.column(1))]
-        if not parts:
-            continue
-        length, text, term, count = map(np.concatenate, zip(*parts))
-        entries = np.bincount(text, np.searchsorted(STEPS, count, side="right"), len(ids)).astype(int)
-        width = np.maximum(2 ** np.ceil(np.log2(np.maximum(entries * SPARE, 64))).astype(int), 64)
-        known, seen = np.unique(term, return_counts=True)
-        extra = {"terms": known.tobytes(), "seen": seen.astype(np.int64).tobytes()}
-        for size in np.unique(width[length > 0]).tolist():
-            chosen = np.flatnonzero((width == size) & (length > 0))
-            step = min(BLOCK, max(BLOCK_BITS // size, 1))
-            for docs in (chosen[i:i + step] for i in range(0, len(chosen), step)):
-                place = np.full(len(ids), -1)
-                place[docs] = np.arange(len(docs))
-                on = place[text] >= 0
-                slices = _signatures(size, place[text[on]], term[on], count[on], len(docs))
-                row = {"ids": ids[docs].tobytes(), "lengths": length[docs].tobytes(), "slices": slices.tobytes(),
-                       "docs": len(docs), "words": int(length[docs].sum())} | extra
-                extra = {"terms": b"", "seen": b""}
-                yield pa.RecordBatch.from_pylist([row], pa.schema(
-                    [(c, pa.binary()) for c in ("ids", "lengths", "slices", "terms", "seen")] + [("docs", pa.int64()), ("words", pa.int64())]))
+        ids, parts, size = batch.column(0).to_numpy(), [], 0
+        for first, length, text, term, count in _counted(batch.column(1)):
+            parts.append((length, text + first, term, count))
+            size += int(length.sum())
+            if size >= TOGETHER or first + len(length) == len(ids):
+                length, text, term, count = map(np.concatenate, zip(*parts))
+                start = first + len(parts[-1][0]) - len(length)
+                yield from _blocks(ids[start:start + len(length)], length, text - start, term, count)
+                parts, size = [], 0
+
+
+def _blocks(ids: np.ndarray, length: np.ndarray, text: np.ndarray, term: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Index rows of some documents.  The first also has how many of all of them hold each term."""
+    entries = np.bincount(text, np.searchsorted(STEPS, count, side="right"), len(ids)).astype(int)
+    width = 2 ** np.ceil(np.log2(np.maximum(entries * SPARE, 64))).astype(int)
+    known, seen = np.unique(term, return_counts=True)
+    extra = {"terms": known.tobytes(), "seen": seen.astype(np.int32).tobytes()}
+    for size in np.unique(width[length > 0]).tolist():
+        chosen = np.flatnonzero((width == size) & (length > 0))
+        step = min(BLOCK, max(BLOCK_BITS // size, 1))
+        for docs in (chosen[i:i + step] for i in range(0, len(chosen), step)):
+            place = np.full(len(ids), -1)
+            place[docs] = np.arange(len(docs))
+            on = place[text] >= 0
+            slices = _signatures(size, place[text[on]], term[on], count[on], len(docs))
+            row = {"ids": ids[docs].tobytes(), "lengths": length[docs].tobytes(), "slices": slices.tobytes(),
+                   "docs": len(docs), "words": int(length[docs].sum())} | extra
+            extra = {"terms": b"", "seen": b""}
+            yield pa.RecordBatch.from_pylist([row], pa.schema(
+                [(c, pa.binary()) for c in ("ids", "lengths", "slices", "terms", "seen")] + [("docs", pa.int64()), ("words", pa.int64())]))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 class Queries(NamedTuple):
@@ -135,7 +151,7 @@ def _likely(queries: Broadcast, k: int):
     """The ``k`` documents of each task with the highest bounds, for each query."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             for number, ids, bound in _bounds(queries.value, row):
                 old = best.get(number, (ids[:0], bound[:0]))
                 ids, bound = np.append(old[0], ids), np.append(old[1], bound)
@@ -149,7 +165,7 @@ def _likely(queries: Broadcast, k: int):
 
 def _possible(queries: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             for number, ids, _ in _bounds(queries.value, row):
                 yield pa.RecordBatch.from_pydict({"query": pa.array([number] * len(ids), pa.int32()), "id": ids})
 
@@ -197,10 +213,10 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _seen(terms: Broadcast):
     """How many documents of each index row hold each of the terms."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            known, seen = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["seen"], np.int64)
+        for row in _rows(batches):
+            known, seen = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["seen"], np.int32)
             on = np.isin(known, terms.value)
-            yield pa.RecordBatch.from_pydict({"term": known[on].view(np.int64), "seen": seen[on]})
+            yield pa.RecordBatch.from_pydict({"term": known[on].view(np.int64), "seen": seen[on].astype(np.int64)})
 
     return run
 

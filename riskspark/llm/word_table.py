@@ -8,7 +8,7 @@ blocks that hold it, and each text is put together by the position of its words.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from zlib import crc32
 
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .bpe import loose_space, split, words
+from .bpe import loose_space, split
 
 #: Bytes of text in a block, roughly; a longer text is in a block whole.
-BLOCK_TEXT = 32 << 20
+BLOCK_TEXT = 16 << 20
 #: Words handed to the tokenizer at a time.
 TOGETHER = 20_000
 
@@ -43,19 +43,33 @@ class WordCoder:
         self.pieces = pa.array(data, pa.binary())
 
     def cut(self, text: str) -> list[str]:
-        """The words of a text.  A space before a character that is no white
-        space always starts a new one; texts with other spaces are cut by the
-        split pattern, and those that spell out an added token not at all."""
-        if any(token in text for token in self._added):
-            return [text]
-        return split(text) if loose_space(text) else words(text)
+        """The words of a text, by their names.
 
-    def encode(self, parts: list[str]) -> list[bytes]:
+        A space before a character that is no white space always starts a new
+        word; texts with other spaces are cut by the split pattern, and those
+        that spell out an added token not at all.  As most words start with a
+        space, a word's name leaves it out; any other gets one in front.
+        """
+        if any(token in text for token in self._added):
+            return [_name(text)]
+        if loose_space(text):
+            return [*map(_name, split(text))]
+        parts = text.split(" ")
+        parts[0] = " " + parts[0]
+        # A text that begins with a space has no word before it.
+        return parts if parts[0] != " " else parts[1:]
+
+    def encode(self, names: list[str]) -> list[bytes]:
+        parts = [name[1:] if name.startswith(" ") else " " + name for name in names]
         found = chain.from_iterable(self._library.encode_batch_fast(parts[i:i + TOGETHER], add_special_tokens=False)
                                     for i in range(0, len(parts), TOGETHER))
         return [np.array(one.ids, self.kind).tobytes() for one in found]
 
 
+def _name(word: str) -> str:
+    return word[1:] if word.startswith(" ") and not word.startswith("  ") else " " + word
+
+
 def _byte_of_sign() -> dict[str, int]:
     """The byte that each printable sign of a byte-level vocabulary stands for:
     printable Latin-1 characters for themselves, the other bytes for signs from 256 on."""
@@ -79,17 +93,30 @@ def _listed(coder: WordCoder, texts: Iterable[str], lists: int) -> dict[int, lis
     return out
 
 
-def _texts(packed: pa.ChunkedArray) -> Iterable[str]:
-    return (pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True).decode()
-            for data in (value.as_py() for value in packed))
+def _packed(data: list[bytes] | pa.Array) -> bytes:
+    """Some byte strings as one, compressed together."""
+    rows = pa.record_batch([pa.array(data, pa.binary())], ["data"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=1))) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
 
 
-def _packed(text: pa.Array) -> pa.Array:
+def _unpacked(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(data).read_next_batch().column(0)
+
+
+def _compressed(text: pa.Array) -> pa.Array:
     codec = pa.Codec("zstd", compression_level=1)
     data = (t.encode() for t in text.fill_null("").to_pylist())
     return pa.array([len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in data], pa.binary())
 
 
+def _texts(compressed: pa.ChunkedArray) -> Iterator[str]:
+    for data in (value.as_py() for value in compressed):
+        yield pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True).decode()
+
+
 def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, ids) of every row: the ids of the whole text, each a little-endian 32-bit integer.
@@ -103,29 +130,31 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_TEXT
-    texts = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"), "id", F.arrow_udf(_packed, "binary")("text").alias("packed"))
+    texts = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"), "id", F.arrow_udf(_compressed, "binary")("text").alias("text"))
 
     def list_words(block: pa.Table) -> pa.Table:
-        lists = _listed(_coder(tokenizer.value), _texts(block.column("packed")), blocks)
-        return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(lists), pa.int64()),
-                         "list": pa.array(lists.keys(), pa.int64()), "words": pa.array(lists.values(), pa.list_(pa.string()))})
+        lists = _listed(_coder(tokenizer.value), _texts(block.column("text")), blocks)
+        return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(lists), pa.int64()), "list": pa.array(lists.keys(), pa.int64()),
+                         "words": pa.array([_packed([word.encode() for word in listed]) for listed in lists.values()], pa.binary())})
 
     def encode_list(lists: pa.Table) -> pa.Table:
-        held = lists.column("words").combine_chunks()
-        each = held.flatten().dictionary_encode()
-        ids = pa.array(_coder(tokenizer.value).encode(each.dictionary.to_pylist()), pa.binary())
-        return pa.table({"block": lists.column("block"), "list": lists.column("list"),
-                         "ids": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held.value_lengths())), pa.int32()), ids.take(each.indices))})
+        held = [_unpacked(words.as_py()) for words in lists.column("words")]
+        each = pa.concat_arrays(held).dictionary_encode()
+        ids = pa.array(_coder(tokenizer.value).encode(each.dictionary.cast(pa.string()).to_pylist()), pa.binary())
+        starts = np.cumsum([0, *map(len, held)]).tolist()
+        return pa.table({"block": lists.column("block"), "list": lists.column("list"), "ids": pa.array(
+            [_packed(ids.take(each.indices[a:b])) for a, b in pairwise(starts)], pa.binary())})
 
     def put_together(block: pa.Table, lists: pa.Table) -> pa.Table:
         coder, found = _coder(tokenizer.value), dict(zip(lists.column("list").to_pylist(), lists.column("ids")))
-        known = {word: ids for number, listed in _listed(coder, _texts(block.column("packed")), blocks).items()
-                 for word, ids in zip(listed, found[number].as_py())}
-        ids = (b"".join(map(known.__getitem__, coder.cut(text))) for text in _texts(block.column("packed")))
+        known: dict[str, bytes] = {}
+        for number, listed in _listed(coder, _texts(block.column("text")), blocks).items():
+            known.update(zip(listed, _unpacked(found[number].as_py()).to_pylist()))
+        ids = (b"".join(map(known.__getitem__, coder.cut(text))) for text in _texts(block.column("text")))
         return pa.table({"id": block.column("id"), "ids": pa.array([np.frombuffer(i, coder.kind).astype("<u4").tobytes() for i in ids], pa.binary())})
 
-    lists = texts.groupBy("block").applyInArrow(list_words, "block long, list long, words array<string>")
-    lists = lists.groupBy("list").applyInArrow(encode_list, "block long, list long, ids array<binary>")
+    lists = texts.groupBy("block").applyInArrow(list_words, "block long, list long, words binary")
+    lists = lists.groupBy("list").applyInArrow(encode_list, "block long, list long, ids binary")
     kind = rows.schema["id"].dataType.simpleString()
     return texts.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(
         put_together, f"id {kind}, ids binary").withColumnRenamed("id", id_col)

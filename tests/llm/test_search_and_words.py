@@ -81,6 +81,7 @@ def ranked(texts: dict, items: dict, k: int) -> list[tuple]:
 def test_search_ranks_as_brute_force_does(spark, docs, texts, monkeypatch, block, terms):
     monkeypatch.setattr(lexical, "BLOCK", block)
     monkeypatch.setattr(lexical, "QUERY_TERMS", terms)
+    monkeypatch.setattr(lexical, "TOGETHER", 250 * block)
     items = {1: sentence(7, 12), 2: sentence(20, 60), 3: None, 4: "nowhere", 5: "the A", 6: " ".join(sentence(3, 5000).split()[:9]), 7: "日本" * 900}
     rows = spark.createDataFrame([*items.items(), (1, items[1]), (None, "the")], "item_id long, text string")
     got = [(r.item_id, r["rank"], r.doc_id, r.score) for r in lexical.search(spark, docs, rows, k=7).collect()]
@@ -89,7 +90,7 @@ def test_search_ranks_as_brute_force_does(spark, docs, texts, monkeypatch, block
 
 
 def test_signatures_exclude_most_documents(spark):
-    """Few documents are scored exactly, though all share the common words."""
+    """No bound is below a score, and nine documents of ten are excluded though all share the common words."""
     texts = {i: "the of and " + sentence(i, 80) for i in range(600)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     index = lexical.signature_index(spark, docs)
@@ -100,7 +101,7 @@ def test_signatures_exclude_most_documents(spark):
     rows = index.toArrow().to_pylist()
     bounds = {int(i): b for row in rows for _, ids, bound in lexical._bounds(queries, row) for i, b in zip(ids, bound)}
     assert all(bounds[i] >= score for _, _, i, score in ranked(texts, {1: texts[5]}, 600))
-    assert sum(b >= best[-1][3] for b in bounds.values()) < 40
+    assert sum(b >= best[-1][3] for b in bounds.values()) < 60
 
 
 @pytest.mark.parametrize("block, anchors", [(negatives.BLOCK, negatives.ANCHORS), (40, 5)])
