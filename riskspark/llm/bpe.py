@@ -98,8 +98,8 @@ class TextEncoder:
     as bytes, which are joined as they are.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], together: int | None = None):
-        self._encode_pieces, self._together = encode_pieces, together or TOGETHER
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], together: int | None = None, remembered: int | None = None):
+        self._encode_pieces, self._together, self._remembered = encode_pieces, together or TOGETHER, remembered or REMEMBERED
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -110,7 +110,7 @@ class TextEncoder:
         return parts.difference(self._older)
 
     def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self._known) >= REMEMBERED:
+        if len(self._known) >= self._remembered:
             self._known, self._older = {}, self._known
         known = self._known
         # Letters after at most one space are a single piece.
@@ -148,8 +148,8 @@ class Vocabulary:
         self._length = np.zeros(max(tokens) + 1, dtype=np.int64)
         self._length[list(tokens)] = list(map(len, tokens.values()))
         self._start = np.cumsum(self._length) - self._length
-        # The shared rank queue costs less a piece the more pieces it merges.
-        self.texts = TextEncoder(self.encode_pieces, 2 * TOGETHER)
+        # The shared rank queue costs less a piece the more pieces it merges, but holds several arrays of them.
+        self.texts = TextEncoder(self.encode_pieces, TOGETHER // 2, REMEMBERED // 2)
 
     @functools.cached_property
     def _merges(self) -> tuple[np.ndarray, np.ndarray]:

@@ -21,14 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .filters import filter_of, passes
 from .hashing import PrefixHash, mix, text_blocks
 from .storage import stored
 
 #: Windows of one segment at most; a segment's windows fit the bits of a long.
 RUN = 64
-#: Bits of the filters that pass segments on to the next digit.  As they fill,
-#: more segments than needed go on; exact joins keep the results the same.
-FILTER_BITS = 26
+#: Bits at most, as a power of two, of the filters that pass segments on to the next
+#: digit.  A fuller one lets more segments go on; exact joins keep the results the same.
+FILTER_BITS = 29
 #: Different segments of one anchor whose windows are compared in one task.
 TOGETHER = 1000
 #: Windows whose anchors are found at a time.
@@ -77,21 +78,6 @@ class Segments:
         return mix(mix(ids[self.text].astype(np.uint64)) + self.position().astype(np.uint64))
 
 
-def _in(filter_: np.ndarray, key: np.ndarray) -> np.ndarray:
-    bit = key >> np.uint64(64 - (64 * len(filter_)).bit_length() + 1)
-    return (filter_[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _filter_of(spark: SparkSession, keys: DataFrame) -> Broadcast:
-    """A bitmap of 2**FILTER_BITS bits with the top bits of every key set."""
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    words = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    words[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return spark.sparkContext.broadcast(words)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, Segments]]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
@@ -110,7 +96,7 @@ def _anchors(window: int):
 def _shared_segments(window: int, twice: Broadcast):
     def run(batches):
         for ids, s in _blocks(batches, window):
-            if len(on := np.flatnonzero(_in(twice.value, s.anchor))):
+            if len(on := np.flatnonzero(passes(twice.value, s.anchor))):
                 whole = s.hashes.stretches(s.start[on], s.start[on] + s.run[on] + window - 1)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
                     s.anchor[on].view(np.int64), whole.view(np.int64), ids[s.text[on]], s.position()[on].astype(np.int32),
@@ -122,7 +108,7 @@ def _shared_segments(window: int, twice: Broadcast):
 def _windows(window: int, mixed: Broadcast):
     def run(batches):
         for ids, s in _blocks(batches, window):
-            if len(on := np.flatnonzero(_in(mixed.value, s.keys(ids)))):
+            if len(on := np.flatnonzero(passes(mixed.value, s.keys(ids)))):
                 ends = np.cumsum(s.run[on])
                 at = np.repeat(s.start[on] - ends + s.run[on], s.run[on]) + np.arange(ends[-1])
                 hashes = s.hashes.stretches(at, at + window).view(np.int64)
@@ -141,7 +127,7 @@ def _cut(window: int, twice: Broadcast):
             for first, data, offsets in text_blocks(batch.column(1)):
                 s = Segments(data, offsets, window)
                 # Bits of the windows that occur here first; all, unless the anchor was met twice.
-                fresh = np.where(_in(twice.value, s.anchor), 0, -1) if len(s.anchor) else np.empty(0, int)
+                fresh = np.where(passes(twice.value, s.anchor), 0, -1) if len(s.anchor) else np.empty(0, int)
                 bounds = np.searchsorted(s.text, np.arange(len(offsets)))
                 position = s.position()
                 for i in np.flatnonzero(np.diff(bounds)):
@@ -183,12 +169,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 100,
     unique; rows with a null id are left out.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    twice = _filter_of(spark, texts.mapInArrow(_anchors(window), "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    again = stored(spark, texts.mapInArrow(_anchors(window), "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
+    twice = filter_of(spark, again, again.count(), FILTER_BITS)
     firsts = stored(spark, texts.mapInArrow(_shared_segments(window, twice), "anchor long, whole long, id long, position int, key long")
                     .groupBy("anchor", "whole").agg(F.min(F.struct("id", "position", "key")).alias("first"))
                     .select("anchor", "first.*"), "first-segments")
     several = stored(spark, firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
-    mixed = _filter_of(spark, firsts.join(several, "anchor", "left_semi").select("key"))
+    mixed = filter_of(spark, firsts.join(several, "anchor", "left_semi").select("key"), several.agg(F.sum("n")).first()[0] or 0, FILTER_BITS)
 
     # The windows of an anchor with very many segments are dealt over several tasks.
     crowded = several.where(F.col("n") > TOGETHER).select("anchor", F.ceil(F.col("n") / TOGETHER).alias("parts"))
