@@ -21,9 +21,9 @@ def elapsed_whole_days(later: Column, earlier: Column) -> Column:
     ``datediff`` counts calendar-day boundaries and ``timestampdiff(DAY)``
     truncates toward zero; neither matches floored elapsed time.  Both count
     local clock time, so the instants are subtracted instead: a day with a
-    clock change still has 24 hours.
+    clock change still has 24 hours.  A ``timestamp_ntz`` is taken in the session's zone.
     """
-    micros = F.unix_micros(later) - F.unix_micros(earlier)
+    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 

@@ -54,14 +54,16 @@ def load_csv_drops(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Load whole CSV files, delivered as rows of (source_file, content), into
     the typed transaction table.
 
-    A file delivered twice loads once.  Records with a good time and amount are
+    The contents are written out as files, and many tasks read a large one.  A file delivered twice loads once.  Records with a good time and amount are
     accepted; refused files and rejected records are set aside with the reason.
     All are written in one pass, with the files' further columns.
     """
-    files = read_table(spark, data_dir, CSV_DROPS).select("source_file", "content").dropDuplicates(["source_file"])
-    parsed = landing.parse_landing(landing.parse_csv_files(files), keep=("fault", "description", "others"))
+    out = out_dir or run_dir(spark, "load_csv_drops")
+    files = read_table(spark, data_dir, CSV_DROPS).dropDuplicates(["source_file"])
+    lines = landing.written_csv_files(files, join_path(out, "csv_files"))
+    parsed = landing.parse_landing(landing.parse_csv_files(lines), keep=("fault", "description", "others"))
     bad = F.coalesce("fault", F.when(F.col("reason").isin("bad_time", "bad_amount"), F.col("reason")))
-    path = join_path(out_dir or run_dir(spark, "load_csv_drops"), "csv_load")
+    path = join_path(out, "csv_load")
     (parsed.withColumns({"description": landing.cleaned("description"), "reason": F.coalesce(bad, "reason"),
                          "status": F.when(bad.isNull(), "accepted").otherwise("rejected")})
      .drop("fault").write.partitionBy("status").parquet(path))

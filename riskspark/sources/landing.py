@@ -10,11 +10,8 @@ and parsed once for both the typed table and the quarantine.
 
 from __future__ import annotations
 
-import csv
 import re
-import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +20,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from riskspark.session import join_path
+from riskspark.sources.csv_files import read_records
 
 TEXT_FIELDS = [
     "transaction_id", "batch_id", "account_id", "subscription_id", "customer_id",
@@ -45,8 +43,8 @@ NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
 
 _DATE = r"(\d{4})-(\d{2})-(\d{2})"
 _TIME_RE = _DATE + r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(?:Z|\+00:00)?)?"
-_NUMBER_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
-_INTEGER_RE = r"^[+-]?\d+$"
+_NUMBER_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_INTEGER_RE = r"^[+-]?\d+\z"
 
 REASONS = ("bad_time", "bad_amount", "bad_value", "bad_integer")
 
@@ -88,7 +86,7 @@ def _timestamp(text: Column) -> tuple[Column, Column]:
     and parsed with a fixed pattern.  The strict parser rejects impossible
     dates and times (2026-02-31, hour 24, second 60), and the explicit offset
     makes the result independent of the session time zone."""
-    shaped = text.rlike("^" + _TIME_RE + "$")
+    shaped = text.rlike("^" + _TIME_RE + r"\z")
     clock = F.when(F.length(text) > 10, F.substring(text, 12, 8)).otherwise(F.lit("00:00:00"))
     fraction = F.regexp_extract(text, r"^.{19}\.(\d+)", 1)
     micros = F.substring(F.rpad(fraction, 6, "0"), 1, 6)
@@ -198,54 +196,43 @@ CSV_SCHEMA = ("source_file string, line_number bigint, fault string, description
               + ", ".join(f"{name} string" for name in TEXT_FIELDS))
 
 
-def _records(content: str) -> Iterator[tuple[int, list[str]]]:
-    """(line on which it starts, fields) of every record; lines end in LF or CRLF."""
-    lines = csv.reader(m.group() for m in re.finditer(r"[^\n]*\n|[^\n]+", content))
-    start = 1
-    for fields in lines:
-        if fields:
-            yield start, fields
-        start = lines.line_num + 1
+_KNOWN = {*TEXT_FIELDS, "description"}
+_CSV_ROWS = pa.schema([("source_file", pa.string()), ("line_number", pa.int64()), ("fault", pa.string()), ("description", pa.string()),
+                       ("others", pa.map_(pa.string(), pa.string())), *((name, pa.string()) for name in TEXT_FIELDS)])
 
 
-def _file_rows(source_file: str, content: str) -> Iterator[dict]:
-    records = _records(content)
-    _, header = next(records, (1, []))
+def _csv_rows(source_file: str, header: list[str], records: Iterator[tuple[int, list[str]]], first: bool) -> Iterator[dict]:
     missing = [name for name in REQUIRED if name not in header]
     if missing:
-        yield {"source_file": source_file, "line_number": 1, "fault": "missing columns: " + ", ".join(missing)}
+        if first:
+            yield {"source_file": source_file, "line_number": 1, "fault": "missing columns: " + ", ".join(missing)}
         return
-    known = {*TEXT_FIELDS, "description"}
     for line, fields in records:
         row = dict(zip(header, fields))
-        yield {**{k: v for k, v in row.items() if k in known}, "source_file": source_file, "line_number": line,
+        yield {**{k: v for k, v in row.items() if k in _KNOWN}, "source_file": source_file, "line_number": line,
                "fault": "too many fields" if len(fields) > len(header) else None,
-               "others": [(k, v) for k, v in row.items() if k not in known]}
+               "others": [(k, v) for k, v in row.items() if k not in _KNOWN]}
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
-    text = [(name, pa.string()) for name in TEXT_FIELDS]
-    schema = pa.schema([("source_file", pa.string()), ("line_number", pa.int64()), ("fault", pa.string()),
-                        ("description", pa.string()), ("others", pa.map_(pa.string(), pa.string())), *text])
-    for batch in batches:
-        for source_file, content in zip(batch.column(0), batch.column(1)):
-            rows = _file_rows(source_file.as_py(), content.as_py())
-            while some := list(islice(rows, 10_000)):
-                yield pa.RecordBatch.from_pylist(some, schema)
-
-
-def parse_csv_files(files: DataFrame) -> DataFrame:
-    """The records of whole CSV files (source_file, content), all fields as text.
+def parse_csv_files(lines: DataFrame) -> DataFrame:
+    """The records of CSV files, all fields as text; ``lines`` is what
+    :func:`riskspark.sources.csv_files.read_records` asks for.
 
     Quoted fields may hold commas, line breaks and doubled quotes.  Fields are
     matched to names through each file's header, whatever its order and width;
     those beyond the transaction's go to ``others``.  ``line_number`` is the line
     on which a record starts.  ``fault`` names what is wrong with a record, or
-    with a whole file that lacks a required column.  Files are spread over
-    tasks; a quote may span lines, so one file is read by one task.
+    with a whole file that lacks a required column.
     """
-    return files.select("source_file", "content").repartition("source_file").mapInArrow(_parse_files, CSV_SCHEMA)
+    return read_records(lines, _csv_rows, _CSV_ROWS, CSV_SCHEMA)
+
+
+def written_csv_files(files: DataFrame, path: str) -> DataFrame:
+    """Write (source_file, content) rows as one CSV file each below ``path``, and
+    give their lines.  A line feed ends each file, which adds a blank line at most."""
+    files.select("source_file", "content").write.partitionBy("source_file").text(path)
+    return (files.sparkSession.read.schema("value string, source_file string").option("lineSep", "\n").text(path)
+            .withColumnRenamed("source_file", "file"))
 
 
 def read_csv_drops(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
@@ -254,12 +241,13 @@ def read_csv_drops(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     ``source_file`` is the path below ``root``.  A file that lacks a required
     column fails the read.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(root))
-    if files.select("path").isEmpty():
+    lines = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+             .option("lineSep", "\n").text(root))
+    if not lines.inputFiles():
         raise ValueError(f"no CSV drops under {root}")
-    below = F.element_at(F.split("path", re.escape(root.rstrip("/").removeprefix("file:") + "/"), 2), -1)
-    lines = parse_csv_files(files.select(below.alias("source_file"), F.decode("content", "UTF-8").alias("content")))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.element_at(F.split(path, re.escape(root.rstrip("/").removeprefix("file:") + "/"), 2), -1)
+    lines = parse_csv_files(lines.withColumn("file", below))
     checked = F.when(F.col("fault").startswith("missing"), F.raise_error(F.concat(
         F.lit("CSV drop lacks a required column: "), F.col("source_file")))).otherwise(F.col("source_file"))
     return lines.withColumn("source_file", checked.cast("string")).select(*KEY, *TEXT_FIELDS)

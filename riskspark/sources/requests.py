@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 FEATURES = ("recency", "frequency", "monetary_total")
 DEFAULT_CUSTOMER = "CUSTOMER_001"
 
-_NUMBER_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+_NUMBER_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -43,10 +43,14 @@ def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES)
     # Retries are identical rows: whole-row de-duplication is a hash
     # aggregate, where keeping one row per id would sort every column.
     distinct = requests.dropDuplicates()
+    # The optimizer would copy the parse into every expression that uses it, but not across an explode.
+    once = lambda df, name, value: df.withColumn(name, F.explode(F.array(value)))
     # As the first of exactly two elements, so that anything after the object makes the whole invalid.
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]")))
+    distinct = once(distinct, "_pair", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]"))))
+    pair = F.col("_pair")
     alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    body = F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    distinct = once(distinct, "_body", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")))
+    body = F.col("_body")
     top = F.schema_of_variant(body)
     cid = _field(body, "customer_id")
     cid_kind = F.schema_of_variant(cid)

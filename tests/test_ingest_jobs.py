@@ -59,6 +59,7 @@ def test_time_forms_and_reasons(spark):
         _row(5, "2026-01-01T10:00:00+00:00"), _row(6, "2026-02-31"), _row(7, "2026-01-01T24:00:00Z"),
         _row(8, "NA"), _row(9, "  "), _row(10, amount="12,500"), _row(11, amount=" -1.5e3"),
         _row(12, value="abc"), _row(13, fraud_result="1.0"), _row(14, amount="$3", time="junk"),
+        _row(15, amount="12.5\n"), _row(16, fraud_result="1\n"), _row(17, "2026-01-01\n"),
     ]
     parsed = {r["line_number"]: r for r in landing.parse_landing(_lines(spark, rows)).collect()}
     assert parsed[2]["transaction_start_time"].isoformat() == "2026-01-01T00:00:00"
@@ -73,6 +74,7 @@ def test_time_forms_and_reasons(spark):
     assert parsed[12]["reason"] == "bad_value"
     assert parsed[13]["reason"] == "bad_integer"
     assert parsed[14]["reason"] == "bad_time" and parsed[14]["raw_value"] == "junk"
+    assert [parsed[i]["reason"] for i in (15, 16, 17)] == ["bad_amount", "bad_integer", "bad_time"]
 
 
 def test_missing_required_column_and_empty_input(spark):
