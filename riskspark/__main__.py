@@ -19,7 +19,7 @@ from riskspark.plans import streams
 
 JOB_MODULES = (customers, ingest, scoring, profiling, features, modeling, segments, streams)
 _NOT_JOBS = {"build_labelled_table", "build_split", "run_landing_load", "tune_forest",
-             "load_winner", "load_csv_folder", "result_sql",
+             "record_run", "latest_run", "load_csv_folder", "result_sql",
              "invalid_requests"}
 
 

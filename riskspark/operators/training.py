@@ -3,24 +3,31 @@
 Logistic regression is Spark's L-BFGS solver with ``regParam = 1 / (C * n)``
 and ``standardization=False``: Spark minimises mean log-loss + regParam/2 *
 |w|^2, which is the C-penalised objective divided by n.  The forest is
-Spark's ``RandomForestClassifier`` and the grid search cross-validates over
-the stored folds with ``CrossValidator``.
+Spark's ``RandomForestClassifier``.  Spark has no smallest size of a node to
+split; trees are grown without one, and splits of smaller nodes are cut from the
+fitted trees.  So one fit serves every such size in the grid search, which
+cross-validates over the stored folds.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+from statistics import fmean, pstdev
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (LogisticRegression, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.session import join_path, run_dir
+
 FEATURES = ["recency", "frequency", "monetary_total"]
 LABEL = "is_high_risk"
 SEED = 42
@@ -70,14 +77,31 @@ def fit_logistic(train: DataFrame, features: Sequence[str] = FEATURES, label: st
 
 def _setting_params(setting: dict) -> dict:
     depth = setting["max_depth"]
-    leaf = setting["min_samples_leaf"]
-    # Spark has no minimum split size; a node is split only when both children
-    # keep at least minInstancesPerNode rows, so a split size s is honoured
-    # by asking each child for at least ceil(s / 2) rows.
-    min_child = max(leaf, -(-setting["min_samples_split"] // 2))
     return {"numTrees": setting["n_estimators"],
             "maxDepth": MAX_TREE_DEPTH if depth is None else min(depth, MAX_TREE_DEPTH),
-            "minInstancesPerNode": min_child}
+            "minInstancesPerNode": setting["min_samples_leaf"]}
+
+
+def without_small_splits(grown: RandomForestClassificationModel, min_samples_split: int,
+                         folder: str) -> RandomForestClassificationModel:
+    """The forest with every node of fewer than ``min_samples_split`` rows made a leaf.
+
+    Such a node could not have been split, and its children change no other
+    node, so the trees are those that growing with the limit gives.  The work is
+    done on the node table of the saved model, kept in ``folder``, where a node
+    counts the rows drawn for its tree.
+    """
+    grown.write().save(join_path(folder, "grown"))
+    spark = SparkSession.active()
+    node = F.col("nodeData")
+    small = node["rawCount"] < min_samples_split
+    for side in ("leftChild", "rightChild"):
+        node = node.withField(side, F.when(small, -1).otherwise(F.col("nodeData")[side]))
+    cut = join_path(folder, "cut")
+    spark.read.parquet(join_path(folder, "grown", "data")).withColumn("nodeData", node).write.parquet(join_path(cut, "data"))
+    spark.read.parquet(join_path(folder, "grown", "treesMetadata")).write.parquet(join_path(cut, "treesMetadata"))
+    spark.read.text(join_path(folder, "grown", "metadata")).write.text(join_path(cut, "metadata"))
+    return RandomForestClassificationModel.load(cut)
 
 
 def forest(features: Sequence[str] = FEATURES, label: str = LABEL,
@@ -92,11 +116,23 @@ def forest(features: Sequence[str] = FEATURES, label: str = LABEL,
                                   checkpointInterval=10)
 
 
+def _fitted(rf: RandomForestClassifier, setting: dict, train: DataFrame) -> RandomForestClassificationModel:
+    return rf.copy({rf.getParam(k): v for k, v in _setting_params(setting).items()}).fit(train)
+
+
+def _limited(grown: RandomForestClassificationModel, setting: dict, folder: str) -> RandomForestClassificationModel:
+    """The forest with the setting's limit on splits; a node of two leaves always has as many rows as those."""
+    least = setting["min_samples_split"]
+    return grown if least <= 2 * setting["min_samples_leaf"] else without_small_splits(grown, least, folder)
+
+
 def fit_forest(train: DataFrame, setting: dict, features: Sequence[str] = FEATURES,
-               label: str = LABEL, seed: int = SEED) -> PipelineModel:
-    rf = forest(features, label, seed)
-    rf = rf.copy({rf.getParam(k): v for k, v in _setting_params(setting).items()})
-    return Pipeline(stages=[_assembler(features), rf]).fit(complete_rows(train, features))
+               label: str = LABEL, seed: int = SEED, folder: str | None = None) -> PipelineModel:
+    """A forest of one setting; the steps of its making are kept in ``folder``, a new one if not given."""
+    assembler = _assembler(features)
+    grown = _fitted(forest(features, label, seed), setting, assembler.transform(complete_rows(train, features)))
+    folder = folder or run_dir(SparkSession.active(), "forest")
+    return PipelineModel(stages=[assembler, _limited(grown, setting, folder)])
 
 
 def probability_of_one(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -109,24 +145,34 @@ def probability_of_one(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def grid_search(train_with_folds: DataFrame, grid: dict = GRID, features: Sequence[str] = FEATURES,
-                label: str = LABEL, seed: int = SEED, parallelism: int = 8) -> list[dict]:
-    """Three-fold cross-validated ROC AUC of every forest setting over the
-    stored ``fold`` column.  Returns one dict per setting, in grid order,
-    with ``mean_auc``, ``std_auc`` (population) and ``is_best`` (highest
-    mean, earliest on a tie)."""
-    data = complete_rows(train_with_folds, features).withColumn("fold", F.col("fold").cast("int"))
+                label: str = LABEL, seed: int = SEED, parallelism: int = 8, folder: str | None = None) -> list[dict]:
+    """Cross-validated ROC AUC of every forest setting over the stored ``fold``
+    column.  Returns one dict per setting, in grid order, with ``mean_auc``,
+    ``std_auc`` (population) and ``is_best`` (highest mean, earliest on a tie).
+
+    Settings that differ only in ``min_samples_split`` share a fit.
+    """
+    folder = folder or run_dir(SparkSession.active(), "forest-grid")
+    data = _assembler(features).transform(complete_rows(train_with_folds, features)).select("_features", label, "fold").persist()
     settings = grid_settings(grid)
-    rf = forest(features, label, seed)
-    maps = [{rf.getParam(k): v for k, v in _setting_params(s).items()} for s in settings]
+    folds = sorted(r.fold for r in data.select("fold").distinct().collect())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label,
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=Pipeline(stages=[_assembler(features), rf]),
-                        estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                        parallelism=parallelism, collectSubModels=False, seed=seed)
-    cv_model = cv.fit(data)
-    means = list(cv_model.avgMetrics)
-    # CrossValidator reports the population deviation over the folds.
-    stds = list(cv_model.stdMetrics) if cv_model.stdMetrics else [0.0] * len(means)
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    return [{**s, "mean_auc": means[i], "std_auc": stds[i], "is_best": i == best}
+    grown = grid_settings({**grid, "min_samples_split": grid["min_samples_split"][:1]})
+
+    def scores(job: tuple[int, tuple[int, dict]]) -> list[tuple[int, float]]:
+        fold, (number, base) = job
+        model = _fitted(forest(features, label, seed), base, data.where(F.col("fold") != fold))
+        held_out = data.where(F.col("fold") == fold)
+        of = [(i, s) for i, s in enumerate(settings) if {**s, "min_samples_split": base["min_samples_split"]} == base]
+        return [(i, evaluator.evaluate(_limited(model, s, join_path(folder, f"{number}-{fold}-{i}")).transform(held_out))) for i, s in of]
+
+    found: dict[int, list[float]] = {i: [] for i in range(len(settings))}
+    with ThreadPool(parallelism) as pool:
+        for some in pool.imap(inheritable_thread_target(SparkSession.active())(scores), itertools.product(folds, enumerate(grown))):
+            for i, auc in some:
+                found[i].append(auc)
+    data.unpersist()
+    best = max(found, key=lambda i: (fmean(found[i]), -i))
+    return [{**s, "mean_auc": fmean(found[i]), "std_auc": pstdev(found[i]), "is_best": i == best}
             for i, s in enumerate(settings)]

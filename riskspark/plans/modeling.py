@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators import customer as cust
@@ -15,7 +18,7 @@ from riskspark.operators import training as tr
 from riskspark.operators import woe
 from riskspark.operators.scoring import with_flags
 from riskspark.plans.customers import build_labelled_table
-from riskspark.session import checkpointed, join_path, run_dir
+from riskspark.session import checkpoint_root, checkpointed, join_path, run_dir
 from riskspark.sources.tables import TRANSACTIONS, read_table
 
 RFM = tr.FEATURES
@@ -41,7 +44,7 @@ def _metrics(scored: DataFrame) -> dict:
 
 
 def _save_metrics(spark: SparkSession, path: str, rows: list[dict]) -> None:
-    schema = "model_type string, accuracy double, precision double, recall double, f1 double, roc_auc double"
+    schema = "model_type string, settings string, accuracy double, precision double, recall double, f1 double, roc_auc double"
     spark.createDataFrame(rows, schema).write.mode("append").json(path)
 
 
@@ -71,11 +74,11 @@ def tune_forest(spark: SparkSession, split: DataFrame, out: str) -> tuple[Pipeli
     """Grid search on the stored folds, then refit the best setting on all
     train rows; the grid results and the refitted model are saved."""
     train = split.where(F.col("split") == "train")
-    results = tr.grid_search(train)
+    results = tr.grid_search(train, folder=join_path(out, "grid_fits"))
     _grid_rows(spark, results).write.mode("errorifexists").parquet(join_path(out, "grid"))
     best = next(r for r in results if r["is_best"])
     setting = {k: best[k] for k in tr.GRID}
-    model = tr.fit_forest(train, setting)
+    model = tr.fit_forest(train, setting, folder=join_path(out, "best_fit"))
     model.write().save(join_path(out, "forest"))
     return model, setting
 
@@ -93,8 +96,7 @@ def random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     scored = tr.probability_of_one(model, split.where(F.col("split") == "test"))
     scored = checkpointed(scored)
     _save_metrics(spark, join_path(out, "metrics"),
-                  [{"model_type": "random_forest", **_metrics(scored),
-                    **{k: (-1 if v is None else v) for k, v in setting.items()}}])
+                  [{"model_type": "random_forest", "settings": json.dumps(setting, sort_keys=True), **_metrics(scored)}])
     return scored.select("customer_id", "probability", "prediction")
 
 
@@ -125,16 +127,15 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
           r["is_best"]) for r in rows],
         "model_type string, accuracy double, precision double, recall double, f1 double, "
         "roc_auc double, is_best boolean")
-    run_id = out.rstrip("/").rsplit("/", 1)[-1]
+    run_id = f"{uuid.uuid4()}"
     results_path = join_path(out, "run_results")
     param_text = F.create_map(*[x for k, v in params.items()
                                 for x in (F.lit(k), F.lit(json.dumps(v, sort_keys=True)))])
     result.withColumn("run_id", F.lit(run_id)).withColumn("trained_at", F.current_timestamp()) \
         .withColumn("params", param_text[F.col("model_type")]) \
         .write.mode("append").parquet(results_path)
-    spark.createDataFrame([(run_id, winner, join_path(out, "models", winner))],
-                          "run_id string, model_type string, model_path string") \
-        .write.mode("errorifexists").json(join_path(out, "current_model"))
+    record_run(spark, data_dir, run_id, winner, join_path(out, "models", winner)).write.mode("errorifexists").json(
+        join_path(out, "current_model"))
     return spark.read.parquet(results_path).drop("run_id", "trained_at", "params")
 
 
@@ -197,25 +198,61 @@ def woe_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return scored.select("customer_id", "probability", "prediction")
 
 
-def load_winner(spark: SparkSession, train_dir: str) -> tuple[str, PipelineModel]:
-    """The model ``train_and_compare`` recorded as the one to score with:
-    (run id, fitted pipeline)."""
-    record = spark.read.json(join_path(train_dir, "current_model")).first()
-    return record["run_id"], PipelineModel.load(record["model_path"])
-
-
-def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str | None = None) -> DataFrame:
-    """Score every customer's RFM with the stored training winner: flag on
-    the unrounded probability (>= 0.5), probability rounded half-to-even to
-    4 decimals, risk level, and the winner's type and run id.  Without a
-    training folder, the training job runs first."""
-    if train_dir is None:
-        train_dir = run_dir(spark, "train_and_compare")
-        train_and_compare(spark, data_dir, train_dir)
-    run_id, model = load_winner(spark, train_dir)
-    kind = "random_forest" if any("Forest" in type(s).__name__ for s in model.stages) else "logistic_regression"
+def _runs_path(spark: SparkSession) -> str:
+    """The register of training runs, shared by all jobs of the cluster."""
+    return join_path(checkpoint_root(spark), "riskspark", "training_runs")
+
+
+def _history_key(spark: SparkSession, data_dir: str) -> str:
+    """Tells transaction tables apart by their rows, in any order."""
+    table = read_table(spark, data_dir, TRANSACTIONS)
+    row = F.xxhash64(*table.columns)
+    found = table.agg(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
+    return "-".join(map(str, found))
+
+
+def record_run(spark: SparkSession, data_dir: str, run_id: str, model_type: str, model_path: str) -> DataFrame:
+    """Add a training run's winner to the register, as the model to score the same transactions with."""
+    record = spark.createDataFrame([(run_id, model_type, model_path, _history_key(spark, data_dir), datetime.now(timezone.utc))],
+                                   "run_id string, model_type string, model_path string, history string, trained_at timestamp")
+    record.write.mode("append").parquet(_runs_path(spark))
+    return record
+
+
+def latest_run(spark: SparkSession, data_dir: str) -> Row | None:
+    """The newest training run over the same transactions, if there is one."""
+    try:
+        runs = spark.read.parquet(_runs_path(spark))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return runs.where(F.col("history") == _history_key(spark, data_dir)).orderBy(F.desc("trained_at"), "run_id").first()
+
+
+def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score every customer's RFM with the model that training recorded as its winner.
+
+    That is the winner of the latest run over the same transactions, or of the
+    run in ``train_dir``; if no run is stored, the training job runs first.  A
+    winner that cannot be loaded fails the job.  The flag is set on the unrounded
+    probability (>= 0.5), which is then rounded half-to-even to 4 decimals.
+    Customers without a time have no recency and no score, but stay in the table,
+    which is written to ``out_dir``.
+    """
+    if train_dir:
+        run = spark.read.json(join_path(train_dir, "current_model")).first()
+    else:
+        run = latest_run(spark, data_dir)
+        if run is None:
+            train_and_compare(spark, data_dir)
+            run = latest_run(spark, data_dir)
+    model = PipelineModel.load(run["model_path"])
     rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS))
     scored = tr.probability_of_one(model, rfm).withColumnRenamed("probability", "risk_probability")
-    scored = with_flags(scored.withColumn("model_version", F.lit(run_id)))
-    return scored.select("customer_id", "recency", "frequency", "monetary_total",
-                         "risk_probability", "is_high_risk", "risk_level", F.lit(kind).alias("model_type"), "model_version")
+    unscored = rfm.where("recency is null").withColumn("risk_probability", F.lit(None).cast("double"))
+    scored = with_flags(scored.select(*unscored.columns).unionByName(unscored))
+    path = join_path(out_dir or run_dir(spark, "score_with_winner"), "customer_scores")
+    scored.select("customer_id", "recency", "frequency", "monetary_total", "risk_probability", "is_high_risk", "risk_level",
+                  F.lit(run["model_type"]).alias("model_type"), F.lit(run["run_id"]).alias("model_version")).write.parquet(path)
+    return spark.read.parquet(path)

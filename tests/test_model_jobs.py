@@ -15,7 +15,7 @@ from riskspark.operators import evaluation as ev
 from riskspark.operators import segments as seg
 from riskspark.operators import training as tr
 from riskspark.operators import woe
-from riskspark.plans import modeling, segments
+from riskspark.plans import customers, modeling, segments
 from riskspark.plans.customers import build_labelled_table
 
 
@@ -93,6 +93,47 @@ def test_forest_beats_chance_on_separable_data(spark):
     assert ev.roc_auc(scored).first().roc_auc > 0.95
 
 
+def test_small_nodes_lose_their_splits(spark, tmp_path):
+    """Five rows may split one to four; the four may not split again."""
+    rows = [(float(x), int(y)) for x, y in zip(range(1, 6), (1, 0, 0, 0, 1))]
+    df = tr.VectorAssembler(inputCols=["x"], outputCol="_features").transform(spark.createDataFrame(rows, "x double, is_high_risk int"))
+    grown = tr.forest(["x"]).setBootstrap(False).setNumTrees(1).setMaxDepth(5).fit(df)
+    assert grown.trees[0].depth == 2
+    shallow = tr.without_small_splits(grown, 5, str(tmp_path / "five"))
+    assert len({tuple(r.probability) for r in shallow.transform(df).collect()}) == 2
+    assert len({tuple(r.probability) for r in tr.without_small_splits(grown, 6, str(tmp_path / "six")).transform(df).collect()}) == 1
+    same = tr.without_small_splits(grown, 2, str(tmp_path / "two"))
+    assert same.transform(df).select("x", "probability").exceptAll(grown.transform(df).select("x", "probability")).count() == 0
+
+
+def test_grid_shares_fits_and_keeps_every_setting(spark, split_mid, tmp_path):
+    grid = {"max_depth": [3, None], "min_samples_leaf": [1], "min_samples_split": [2, 40], "n_estimators": [5]}
+    train = spark.createDataFrame(split_mid[split_mid["split"] == "train"])
+    found = tr.grid_search(train, grid, folder=str(tmp_path / "grid"))
+    assert [{k: r[k] for k in grid} for r in found] == tr.grid_settings(grid)
+    assert sum(r["is_best"] for r in found) == 1 and all(0 <= r["mean_auc"] <= 1 for r in found)
+    assert found[2]["mean_auc"] != found[3]["mean_auc"]
+
+
+def test_latest_winner_scores_every_customer(spark, odd_dir, sf_small, tmp_path):
+    """The newest run over the same transactions is used; customers without a time stay, unscored."""
+    train = build_labelled_table(spark, odd_dir, str(tmp_path / "t"))
+    for name in ("old", "new"):
+        tr.fit_logistic(train).write().save(str(tmp_path / name))
+        modeling.record_run(spark, odd_dir, name, "logistic_regression", str(tmp_path / name))
+    modeling.record_run(spark, sf_small, "other", "logistic_regression", str(tmp_path / "absent"))
+    scores = modeling.score_with_winner(spark, odd_dir, out_dir=str(tmp_path / "out")).toPandas()
+    rfm = customers.rfm_features(spark, odd_dir).toPandas()
+    assert sorted(scores["customer_id"]) == sorted(rfm["customer_id"]) and set(scores["model_version"]) == {"new"}
+    without = scores[scores["recency"].isna()]
+    assert len(without) == rfm["recency"].isna().sum() > 0
+    assert without[["risk_probability", "is_high_risk", "risk_level"]].isna().all(axis=None)
+    assert scores[scores["recency"].notna()]["risk_level"].isin(["high", "low"]).all()
+    assert spark.read.parquet(str(tmp_path / "out" / "customer_scores")).count() == len(scores)
+    with pytest.raises(Exception, match="absent"):
+        modeling.score_with_winner(spark, sf_small)
+
+
 def _brute_bins(values, labels, max_bins=20):
     vals = np.array([v for v in values if v is not None], dtype=float)
     labs = np.array([l for v, l in zip(values, labels) if v is not None])

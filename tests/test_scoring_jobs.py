@@ -63,17 +63,21 @@ def test_validation_rules(spark):
         (5, '{"recency": "NaN", "frequency": 2, "monetary_total": 3}'),
         (6, '{"recency": 1, "frequency": null, "monetary_to'),
         (7, '[1, 2]'),
+        (8, '{"recency": "12\\n", "frequency": 2, "monetary_total": 3}'),
         (1, '{"customer_id": "C9", "recency": 30, "frequency": "5", "monetary_total": 10000.0}'),
     ]
     df = spark.createDataFrame(bodies, "request_id long, body string")
     got = {r.request_id: r for r in validate_requests(df).collect()}
-    assert len(got) == 7
+    assert len(got) == 8
     assert got[1].customer_id == "C9" and got[1].frequency == 5.0 and got[1].error is None
     assert got[2].customer_id == "CUSTOMER_001" and got[2].recency == 7.0
     assert (got[3].error, got[3].field) == ("missing_field", "monetary_total")
     assert got[4].error == "bad_customer_id"
     assert (got[5].error, got[5].field) == ("not_a_number", "recency")
     assert got[6].error == "invalid_json" and got[7].error == "invalid_json"
+    assert (got[8].error, got[8].field) == ("not_a_number", "recency")
+    plan = validate_requests(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") <= 2, "the body is parsed once"
 
 
 def test_auc_ties_count_half(spark):
