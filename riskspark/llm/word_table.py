@@ -8,24 +8,27 @@ blocks that hold it, and each text is put together by the position of its words.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .bpe import loose_space, split
+from .bpe import split
+from .hashing import PrefixHash
 
 #: Bytes of text in a block, roughly; a longer text is in a block whole.
 BLOCK_TEXT = 16 << 20
 #: Words handed to the tokenizer at a time.
 TOGETHER = 20_000
 
+#: A blank before white space or the end of a text.
+_LOOSE = " (?:[\\s\x0b\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|$)"
+
 
 class WordCoder:
     """The parts of a text that a byte-level BPE tokenizer encodes on their own, and their ids."""
@@ -42,22 +45,33 @@ class WordCoder:
             data[i] = token.encode() if i in added or not byte.keys() >= set(token) else bytes(map(byte.get, token))
         self.pieces = pa.array(data, pa.binary())
 
-    def cut(self, text: str) -> list[str]:
-        """The words of a text, by their names.
+    def _odd(self, texts: pa.Array) -> np.ndarray:
+        """Texts that blanks alone do not cut as the split pattern would, or that spell out an added token."""
+        odd = pc.match_substring_regex(texts, _LOOSE)
+        for token in self._added:
+            odd = pc.or_(odd, pc.match_substring(texts, token))
+        return odd.to_numpy(zero_copy_only=False)
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The words of all texts by their names, where those of each text end, and the texts' order in that.
 
         A space before a character that is no white space always starts a new
-        word; texts with other spaces are cut by the split pattern, and those
-        that spell out an added token not at all.  As most words start with a
-        space, a word's name leaves it out; any other gets one in front.
+        word.  As most words start with one, a word's name leaves it out; any
+        other gets one in front.  Odd texts come last: they are cut by the split
+        pattern, or not at all if an added token is in them.
         """
-        if any(token in text for token in self._added):
-            return [_name(text)]
-        if loose_space(text):
-            return [*map(_name, split(text))]
-        parts = text.split(" ")
-        parts[0] = " " + parts[0]
-        # A text that begins with a space has no word before it.
-        return parts if parts[0] != " " else parts[1:]
+        odd = self._odd(texts)
+        order = np.argsort(odd, kind="stable")
+        parts = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        plain, ends = parts.flatten(), parts.offsets.to_numpy()
+        first = np.zeros(len(plain), bool)
+        first[ends[:-1]] = True
+        # A text that begins with a space has an empty first word, which has no ids.
+        plain = pc.replace_with_mask(plain, pa.array(first), pc.binary_join_element_wise(" ", plain.filter(pa.array(first)), ""))
+        rest = [[_name(word) for word in ([text] if any(token in text for token in self._added) else split(text))]
+                for text in texts.filter(pa.array(odd)).to_pylist()]
+        names = pa.concat_arrays([plain, pa.array(chain.from_iterable(rest), pa.string())])
+        return names, np.append(ends, ends[-1] + np.cumsum([*map(len, rest)], dtype=np.int64)).astype(np.int64), order
 
     def encode(self, names: list[str]) -> list[bytes]:
         parts = [name[1:] if name.startswith(" ") else " " + name for name in names]
@@ -82,20 +96,20 @@ def _coder(tokenizer: str) -> WordCoder:
     return WordCoder(tokenizer)
 
 
-def _listed(coder: WordCoder, texts: Iterable[str], lists: int) -> dict[int, list[str]]:
-    """The distinct words of some texts in ascending order, by the list that each belongs to."""
-    found: set[str] = set()
-    for text in texts:
-        found.update(coder.cut(text))
-    out: dict[int, list[str]] = {}
-    for word in sorted(found):
-        out.setdefault(crc32(word.encode()) % lists, []).append(word)
-    return out
+def _dealt(names: pa.Array, lists: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of distinct names by the list that each belongs to, and where each
+    list begins in it.  It depends on the names alone: two hashes tell them apart."""
+    _, ends, data = names.buffers()
+    ends = np.frombuffer(ends, np.int32)[names.offset:names.offset + len(names) + 1].astype(np.int64)
+    one, two = (PrefixHash(np.frombuffer(data or b"", np.uint8), seed=seed).stretches(ends[:-1], ends[1:]) for seed in (0, 1))
+    of = (one % np.uint64(lists)).astype(np.int64)
+    order = np.lexsort((two, one, of))
+    return order, np.searchsorted(of[order], np.arange(lists + 1))
 
 
-def _packed(data: list[bytes] | pa.Array) -> bytes:
-    """Some byte strings as one, compressed together."""
-    rows = pa.record_batch([pa.array(data, pa.binary())], ["data"])
+def _packed(data: pa.Array) -> bytes:
+    """An array as one byte string, compressed."""
+    rows = pa.record_batch([data], ["data"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=1))) as out:
         out.write_batch(rows)
@@ -112,9 +126,9 @@ def _compressed(text: pa.Array) -> pa.Array:
     return pa.array([len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in data], pa.binary())
 
 
-def _texts(compressed: pa.ChunkedArray) -> Iterator[str]:
-    for data in (value.as_py() for value in compressed):
-        yield pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True).decode()
+def _texts(compressed: pa.ChunkedArray) -> pa.Array:
+    return pa.array([pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True)
+                     for data in (value.as_py() for value in compressed)], pa.binary()).cast(pa.string())
 
 
 def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
@@ -133,25 +147,35 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
     texts = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"), "id", F.arrow_udf(_compressed, "binary")("text").alias("text"))
 
     def list_words(block: pa.Table) -> pa.Table:
-        lists = _listed(_coder(tokenizer.value), _texts(block.column("text")), blocks)
-        return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(lists), pa.int64()), "list": pa.array(lists.keys(), pa.int64()),
-                         "words": pa.array([_packed([word.encode() for word in listed]) for listed in lists.values()], pa.binary())})
+        names = _coder(tokenizer.value).cut(_texts(block.column("text")))[0].unique()
+        order, starts = _dealt(names, blocks)
+        names, some = names.take(pa.array(order)), np.flatnonzero(np.diff(starts))
+        return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(some), pa.int64()), "list": pa.array(some, pa.int64()),
+                         "words": pa.array([_packed(names[starts[i]:starts[i + 1]]) for i in some], pa.binary())})
 
     def encode_list(lists: pa.Table) -> pa.Table:
         held = [_unpacked(words.as_py()) for words in lists.column("words")]
         each = pa.concat_arrays(held).dictionary_encode()
-        ids = pa.array(_coder(tokenizer.value).encode(each.dictionary.cast(pa.string()).to_pylist()), pa.binary())
+        ids = pa.array(_coder(tokenizer.value).encode(each.dictionary.to_pylist()), pa.binary())
         starts = np.cumsum([0, *map(len, held)]).tolist()
         return pa.table({"block": lists.column("block"), "list": lists.column("list"), "ids": pa.array(
             [_packed(ids.take(each.indices[a:b])) for a, b in pairwise(starts)], pa.binary())})
 
     def put_together(block: pa.Table, lists: pa.Table) -> pa.Table:
-        coder, found = _coder(tokenizer.value), dict(zip(lists.column("list").to_pylist(), lists.column("ids")))
-        known: dict[str, bytes] = {}
-        for number, listed in _listed(coder, _texts(block.column("text")), blocks).items():
-            known.update(zip(listed, _unpacked(found[number].as_py()).to_pylist()))
-        ids = (b"".join(map(known.__getitem__, coder.cut(text))) for text in _texts(block.column("text")))
-        return pa.table({"id": block.column("id"), "ids": pa.array([np.frombuffer(i, coder.kind).astype("<u4").tobytes() for i in ids], pa.binary())})
+        coder = _coder(tokenizer.value)
+        names, ends, order = coder.cut(_texts(block.column("text")))
+        each = names.dictionary_encode()
+        # The lists come back in any order; each holds its words in the order of _dealt.
+        found = dict(zip(lists.column("list").to_pylist(), lists.column("ids")))
+        ids = pa.concat_arrays([_unpacked(found[number].as_py()) for number in sorted(found)])
+        place = np.empty(len(ids), np.int64)
+        place[_dealt(each.dictionary, blocks)[0]] = np.arange(len(ids))
+        ids = ids.take(pa.array(place)).take(each.indices)
+        _, cuts, data = ids.buffers()
+        cuts = np.frombuffer(cuts, np.int32)[ends] // coder.kind.itemsize
+        data = np.frombuffer(data or b"", coder.kind, cuts[-1]).astype("<u4")
+        return pa.table({"id": block.column("id").combine_chunks().take(pa.array(order)),
+                         "ids": pa.array([data[a:b].tobytes() for a, b in pairwise(cuts.tolist())], pa.binary())})
 
     lists = texts.groupBy("block").applyInArrow(list_words, "block long, list long, words binary")
     lists = lists.groupBy("list").applyInArrow(encode_list, "block long, list long, ids binary")
