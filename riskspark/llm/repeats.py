@@ -44,6 +44,11 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(up[:n], down[width - 1:width - 1 + n])
 
 
+def place_keys(ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A hash of each segment's place: its document and position."""
+    return mix(mix(ids.astype(np.uint64)) + positions.astype(np.uint64))
+
+
 class Segments:
     """The segments of a block of texts: anchor hash, text, first window and run length."""
 
@@ -74,8 +79,7 @@ class Segments:
         return self.start - self.offsets[self.text]
 
     def keys(self, ids: np.ndarray) -> np.ndarray:
-        """A hash of each segment's place: its document and position."""
-        return mix(mix(ids[self.text].astype(np.uint64)) + self.position().astype(np.uint64))
+        return place_keys(ids[self.text], self.position())
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, Segments]]:
@@ -93,14 +97,20 @@ def _anchors(window: int):
     return run
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = place_keys(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+
+
 def _shared_segments(window: int, twice: Broadcast):
     def run(batches):
         for ids, s in _blocks(batches, window):
             if len(on := np.flatnonzero(passes(twice.value, s.anchor))):
                 whole = s.hashes.stretches(s.start[on], s.start[on] + s.run[on] + window - 1)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    s.anchor[on].view(np.int64), whole.view(np.int64), ids[s.text[on]], s.position()[on].astype(np.int32),
-                    s.keys(ids)[on].view(np.int64))], ["anchor", "whole", "id", "position", "key"])
+                    s.anchor[on].view(np.int64), whole.view(np.int64), ids[s.text[on]], s.position()[on].astype(np.int32))],
+                    ["anchor", "whole", "id", "position"])
 
     return run
 
@@ -171,11 +181,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 100,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     again = stored(spark, texts.mapInArrow(_anchors(window), "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
     twice = filter_of(spark, again, again.count(), FILTER_BITS)
-    firsts = stored(spark, texts.mapInArrow(_shared_segments(window, twice), "anchor long, whole long, id long, position int, key long")
-                    .groupBy("anchor", "whole").agg(F.min(F.struct("id", "position", "key")).alias("first"))
+    firsts = stored(spark, texts.mapInArrow(_shared_segments(window, twice), "anchor long, whole long, id long, position int")
+                    .groupBy("anchor", "whole").agg(F.min(F.struct("id", "position")).alias("first"))
                     .select("anchor", "first.*"), "first-segments")
     several = stored(spark, firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
-    mixed = filter_of(spark, firsts.join(several, "anchor", "left_semi").select("key"), several.agg(F.sum("n")).first()[0] or 0, FILTER_BITS)
+    mixed = filter_of(spark, firsts.join(several, "anchor", "left_semi").select("id", "position").mapInArrow(_places, "key long"), several.agg(F.sum("n")).first()[0] or 0, FILTER_BITS)
 
     # The windows of an anchor with very many segments are dealt over several tasks.
     crowded = several.where(F.col("n") > TOGETHER).select("anchor", F.ceil(F.col("n") / TOGETHER).alias("parts"))

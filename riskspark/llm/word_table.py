@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .bpe import split
-from .hashing import PrefixHash
+from .hashing import PrefixHash, text_blocks
 
 #: Bytes of text in a block, roughly; a longer text is in a block whole.
 BLOCK_TEXT = 16 << 20
-#: Words handed to the tokenizer at a time.
-TOGETHER = 20_000
+#: Words handed to the tokenizer, and texts decoded, at a time.
+TOGETHER, ROWS = 20_000, 500
 
 #: A blank before white space or the end of a text.
 _LOOSE = " (?:[\\s\x0b\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|$)"
@@ -99,9 +99,8 @@ def _coder(tokenizer: str) -> WordCoder:
 def _dealt(names: pa.Array, lists: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of distinct names by the list that each belongs to, and where each
     list begins in it.  It depends on the names alone: two hashes tell them apart."""
-    _, ends, data = names.buffers()
-    ends = np.frombuffer(ends, np.int32)[names.offset:names.offset + len(names) + 1].astype(np.int64)
-    one, two = (PrefixHash(np.frombuffer(data or b"", np.uint8), seed=seed).stretches(ends[:-1], ends[1:]) for seed in (0, 1))
+    one, two = (np.concatenate([np.empty(0, np.uint64), *(PrefixHash(data, seed=seed).stretches(ends[:-1], ends[1:])
+                                                          for _, data, ends in text_blocks(names))]) for seed in (0, 1))
     of = (one % np.uint64(lists)).astype(np.int64)
     order = np.lexsort((two, one, of))
     return order, np.searchsorted(of[order], np.arange(lists + 1))
@@ -120,10 +119,10 @@ def _unpacked(data: bytes) -> pa.Array:
     return pa.ipc.open_stream(data).read_next_batch().column(0)
 
 
-def _compressed(text: pa.Array) -> pa.Array:
+def _compressed(texts: pa.Array) -> pa.Array:
     codec = pa.Codec("zstd", compression_level=1)
-    data = (t.encode() for t in text.fill_null("").to_pylist())
-    return pa.array([len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in data], pa.binary())
+    data = ((text.as_py() or "").encode() for text in texts)
+    return pa.array((len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in data), pa.binary())
 
 
 def _texts(compressed: pa.ChunkedArray) -> pa.Array:
@@ -184,6 +183,15 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
         put_together, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
 
 
+def _decoded(pieces: pa.Array, ids: pa.Array) -> pa.Array:
+    rows = ids.fill_null(b"").to_pylist()
+    pieces = pieces.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
+    _, ends, data = pieces.buffers()
+    cuts = np.frombuffer(ends, np.int32)[np.cumsum([0, *map(len, rows)]) // 4].tolist()
+    data = memoryview(data or b"")
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(cuts)], pa.string())
+
+
 def decode(tokenizer: Broadcast, ids: str):
     """A column: the text of a column of little-endian 32-bit ids, special tokens included.
 
@@ -193,12 +201,7 @@ def decode(tokenizer: Broadcast, ids: str):
     """
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        rows = column.fill_null(b"").to_pylist()
-        pieces = _coder(tokenizer.value).pieces.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
-        _, ends, data = pieces.buffers()
-        cuts = np.frombuffer(ends, np.int32)[np.cumsum([0, *map(len, rows)]) // 4].tolist()
-        data = memoryview(data or b"")
-        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(cuts)], pa.string())
+        return pa.concat_arrays([_decoded(_coder(tokenizer.value).pieces, column.slice(i, ROWS)) for i in range(0, max(len(column), 1), ROWS)])
 
     return text(F.col(ids))
 
