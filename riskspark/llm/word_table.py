@@ -8,6 +8,7 @@ blocks that hold it, and each text is put together by the position of its words.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,6 +24,8 @@ from .hashing import PrefixHash, text_blocks
 
 #: Bytes of text in a block, roughly; a longer text is in a block whole.
 BLOCK_TEXT = 16 << 20
+#: Bytes of text cut into words at a time.
+SOME_TEXT = 1 << 20
 #: Words handed to the tokenizer, and texts decoded, at a time.
 TOGETHER, ROWS = 20_000, 500
 
@@ -125,9 +128,20 @@ def _compressed(texts: pa.Array) -> pa.Array:
     return pa.array((len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in data), pa.binary())
 
 
-def _texts(compressed: pa.ChunkedArray) -> pa.Array:
-    return pa.array([pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True)
-                     for data in (value.as_py() for value in compressed)], pa.binary()).cast(pa.string())
+def _texts(compressed: pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of a block, some at a time, and the row of the first."""
+    start, held, size = 0, [], 0
+    for row, data in enumerate(value.as_py() for value in compressed):
+        held.append(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True))
+        size += len(held[-1])
+        if size >= SOME_TEXT or row == len(compressed) - 1:
+            yield start, pa.array(held, pa.binary()).cast(pa.string())
+            start, held, size = row + 1, [], 0
+
+
+def _names(coder: WordCoder, compressed: pa.ChunkedArray) -> pa.Array:
+    """The distinct words of a block."""
+    return pa.concat_arrays([coder.cut(texts)[0].unique() for _, texts in _texts(compressed)]).unique()
 
 
 def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
@@ -146,7 +160,7 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
     texts = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"), "id", F.arrow_udf(_compressed, "binary")("text").alias("text"))
 
     def list_words(block: pa.Table) -> pa.Table:
-        names = _coder(tokenizer.value).cut(_texts(block.column("text")))[0].unique()
+        names = _names(_coder(tokenizer.value), block.column("text"))
         order, starts = _dealt(names, blocks)
         names, some = names.take(pa.array(order)), np.flatnonzero(np.diff(starts))
         return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(some), pa.int64()), "list": pa.array(some, pa.int64()),
@@ -162,19 +176,20 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
 
     def put_together(block: pa.Table, lists: pa.Table) -> pa.Table:
         coder = _coder(tokenizer.value)
-        names, ends, order = coder.cut(_texts(block.column("text")))
-        each = names.dictionary_encode()
+        names = _names(coder, block.column("text"))
         # The lists come back in any order; each holds its words in the order of _dealt.
         found = dict(zip(lists.column("list").to_pylist(), lists.column("ids")))
-        ids = pa.concat_arrays([_unpacked(found[number].as_py()) for number in sorted(found)])
-        place = np.empty(len(ids), np.int64)
-        place[_dealt(each.dictionary, blocks)[0]] = np.arange(len(ids))
-        ids = ids.take(pa.array(place)).take(each.indices)
-        _, cuts, data = ids.buffers()
-        cuts = np.frombuffer(cuts, np.int32)[ends] // coder.kind.itemsize
-        data = np.frombuffer(data or b"", coder.kind, cuts[-1]).astype("<u4")
-        return pa.table({"id": block.column("id").combine_chunks().take(pa.array(order)),
-                         "ids": pa.array([data[a:b].tobytes() for a, b in pairwise(cuts.tolist())], pa.binary())})
+        known = pa.concat_arrays([_unpacked(found[number].as_py()) for number in sorted(found)])
+        names, out = names.take(pa.array(_dealt(names, blocks)[0])), []
+        for start, texts in _texts(block.column("text")):
+            parts, ends, order = coder.cut(texts)
+            ids = known.take(pc.index_in(parts, value_set=names))
+            _, cuts, data = ids.buffers()
+            cuts = np.frombuffer(cuts, np.int32)[ends] // coder.kind.itemsize
+            data = np.frombuffer(data or b"", coder.kind, cuts[-1]).astype("<u4")
+            out.append(pa.table({"id": block.column("id").slice(start, len(texts)).take(pa.array(order)),
+                                 "ids": pa.array([data[a:b].tobytes() for a, b in pairwise(cuts.tolist())], pa.binary())}))
+        return pa.concat_tables(out)
 
     lists = texts.groupBy("block").applyInArrow(list_words, "block long, list long, words binary")
     lists = lists.groupBy("list").applyInArrow(encode_list, "block long, list long, ids binary")
