@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .bpe import split
 from .hashing import PrefixHash, text_blocks
+from .word_names import cut, words_of
 
 #: Bytes of text in a block, roughly; a longer text is in a block whole.
 BLOCK_TEXT = 16 << 20
 #: Bytes of text cut into words at a time.
 SOME_TEXT = 1 << 20
-#: Words handed to the tokenizer, and texts decoded, at a time.
-TOGETHER, ROWS = 20_000, 500
-
-#: A blank before white space or the end of a text.
-_LOOSE = " (?:[\\s\x0b\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|$)"
+#: Texts decoded at a time.
+ROWS = 500
 
 
 class WordCoder:
@@ -48,43 +45,11 @@ class WordCoder:
             data[i] = token.encode() if i in added or not byte.keys() >= set(token) else bytes(map(byte.get, token))
         self.pieces = pa.array(data, pa.binary())
 
-    def _odd(self, texts: pa.Array) -> np.ndarray:
-        """Texts that blanks alone do not cut as the split pattern would, or that spell out an added token."""
-        odd = pc.match_substring_regex(texts, _LOOSE)
-        for token in self._added:
-            odd = pc.or_(odd, pc.match_substring(texts, token))
-        return odd.to_numpy(zero_copy_only=False)
-
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The words of all texts by their names, where those of each text end, and the texts' order in that.
-
-        A space before a character that is no white space always starts a new
-        word.  As most words start with one, a word's name leaves it out; any
-        other gets one in front.  Odd texts come last: they are cut by the split
-        pattern, or not at all if an added token is in them.
-        """
-        odd = self._odd(texts)
-        order = np.argsort(odd, kind="stable")
-        parts = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
-        plain, ends = parts.flatten(), parts.offsets.to_numpy()
-        first = np.zeros(len(plain), bool)
-        first[ends[:-1]] = True
-        # A text that begins with a space has an empty first word, which has no ids.
-        plain = pc.replace_with_mask(plain, pa.array(first), pc.binary_join_element_wise(" ", plain.filter(pa.array(first)), ""))
-        rest = [[_name(word) for word in ([text] if any(token in text for token in self._added) else split(text))]
-                for text in texts.filter(pa.array(odd)).to_pylist()]
-        names = pa.concat_arrays([plain, pa.array(chain.from_iterable(rest), pa.string())])
-        return names, np.append(ends, ends[-1] + np.cumsum([*map(len, rest)], dtype=np.int64)).astype(np.int64), order
+        return cut(texts, self._added)
 
     def encode(self, names: list[str]) -> list[bytes]:
-        parts = [name[1:] if name.startswith(" ") else " " + name for name in names]
-        found = chain.from_iterable(self._library.encode_batch_fast(parts[i:i + TOGETHER], add_special_tokens=False)
-                                    for i in range(0, len(parts), TOGETHER))
-        return [np.array(one.ids, self.kind).tobytes() for one in found]
-
-
-def _name(word: str) -> str:
-    return word[1:] if word.startswith(" ") and not word.startswith("  ") else " " + word
+        return [np.array(self._library.encode(word, add_special_tokens=False).ids, self.kind).tobytes() for word in words_of(names)]
 
 
 def _byte_of_sign() -> dict[str, int]:
