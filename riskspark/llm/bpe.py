@@ -11,12 +11,11 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from .word_names import PATTERN, cut, split, words_of
+from .word_names import PATTERN, split
 
 loose_space = re.compile(r" (?:\s|$)").search
 words = re.compile(" ?[^ ]+").findall
@@ -25,8 +24,6 @@ words = re.compile(" ?[^ ]+").findall
 REMEMBERED = 900_000
 #: Characters of the texts that are encoded together.
 TOGETHER = 8 << 20
-#: Bytes of the texts whose words are looked up together.
-LOOKED_UP = 2 << 20
 #: Bytes up to which pieces are merged side by side.
 SHORT = 256
 
@@ -119,16 +116,12 @@ class TextEncoder:
                   for part in self._unknown(set().union(*texts))}
         new = list(self._unknown(set(chain.from_iterable(pieces.values()))))
         known.update(zip(new, self._encode_pieces(new)))
-        known.update((part, b"".join(map(known.__getitem__, of))) for part, of in pieces.items() if len(of) != 1)
+        known.update((part, b"".join(map(known.__getitem__, of))) for part, of in pieces.items() if len(of) > 1)
         for text in texts:
             yield b"".join(map(known.__getitem__, text))
         for part in [part for part in chain(pieces, new) if len(part) > 64]:
             known.pop(part, None)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each of some distinct words."""
-        return list(self._joined([[word] for word in words]))
-
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as ``encode_pieces`` gives them."""
         block, size = [], 0
@@ -153,7 +146,8 @@ class Vocabulary:
         self._length = np.zeros(max(tokens) + 1, dtype=np.int64)
         self._length[list(tokens)] = list(map(len, tokens.values()))
         self._start = np.cumsum(self._length) - self._length
-        self.texts = TextEncoder(self.encode_pieces, remembered=REMEMBERED // 4)
+        # The shared rank queue costs less a piece the more pieces it merges, but holds several arrays of them.
+        self.texts = TextEncoder(self.encode_pieces, TOGETHER // 8, REMEMBERED // 2)
 
     @functools.cached_property
     def _merges(self) -> tuple[np.ndarray, np.ndarray]:
@@ -164,21 +158,6 @@ class Vocabulary:
         pairs = np.array([*sorted(made), np.iinfo(np.int64).max])
         return pairs, np.array([*map(made.get, pairs[:-1].tolist()), -1])
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as lists; a word that occurs often is looked up once for several megabytes."""
-        ends, out, start = np.cumsum(pc.binary_length(texts.fill_null("")).to_numpy().astype(np.int64)), [], 0
-        while start < len(texts) or not out:
-            stop = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + LOOKED_UP, side="right")), start + 1)
-            names, cuts, order = cut(texts.slice(start, stop - start).fill_null(""))
-            each = names.dictionary_encode()
-            ids = pa.array(self.texts.encode_words(words_of(each.dictionary.to_pylist())), pa.binary()).take(each.indices)
-            _, at, data = ids.buffers()
-            at = np.frombuffer(at, np.int32)[cuts] // 4
-            lists = pa.ListArray.from_arrays(pa.array(at), pa.array(np.frombuffer(data or b"", "<i4", at[-1])))
-            out.append(lists.take(pa.array(np.argsort(order))))
-            start = stop
-        return pa.concat_arrays(out)
-
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of a run of ids, and where each id's bytes end in them."""
         length = self._length[ids]
@@ -299,7 +278,11 @@ def encode(ranks: Broadcast, text: str):
     """
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
-        return _vocabulary(ranks.value).encode(column)
+        pa.default_memory_pool().release_unused()
+        # Not all texts at once: as Python strings they take several times their size.
+        rows = list(_vocabulary(ranks.value).texts.encode(text.as_py() for text in column))
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
     return ids(F.col(text))
 

@@ -88,6 +88,7 @@ def _unpacked(data: bytes) -> pa.Array:
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
+    pa.default_memory_pool().release_unused()
     codec = pa.Codec("zstd", compression_level=1)
     data = ((text.as_py() or "").encode() for text in texts)
     return pa.array((len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in data), pa.binary())
@@ -95,6 +96,8 @@ def _compressed(texts: pa.Array) -> pa.Array:
 
 def _texts(compressed: pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
     """The texts of a block, some at a time, and the row of the first."""
+    # Several workers share an executor, so what earlier work has freed goes back to it.
+    pa.default_memory_pool().release_unused()
     start, held, size = 0, [], 0
     for row, data in enumerate(value.as_py() for value in compressed):
         held.append(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True))
@@ -132,6 +135,7 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
                          "words": pa.array([_packed(names[starts[i]:starts[i + 1]]) for i in some], pa.binary())})
 
     def encode_list(lists: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         held = [_unpacked(words.as_py()) for words in lists.column("words")]
         each = pa.concat_arrays(held).dictionary_encode()
         ids = pa.array(_coder(tokenizer.value).encode(each.dictionary.to_pylist()), pa.binary())
@@ -164,6 +168,7 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer: Broadcast,
 
 
 def _decoded(pieces: pa.Array, ids: pa.Array) -> pa.Array:
+    pa.default_memory_pool().release_unused()
     rows = ids.fill_null(b"").to_pylist()
     pieces = pieces.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
     _, ends, data = pieces.buffers()
