@@ -184,9 +184,12 @@ def decode(tokenizer: Broadcast, ids: str):
     id of the vocabulary, in order, so each task holds it and joins by row number.
     Bytes that are no UTF-8 become the replacement character; null ids are an empty text.
     """
+    # Tasks need the pieces alone, not the tokenizer.
+    pieces = _coder(tokenizer.value).pieces
+
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_decoded(_coder(tokenizer.value).pieces, column.slice(i, ROWS)) for i in range(0, max(len(column), 1), ROWS)])
+        return pa.concat_arrays([_decoded(pieces, column.slice(i, ROWS)) for i in range(0, max(len(column), 1), ROWS)])
 
     return text(F.col(ids))
 
