@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 #: Bits of a filter at least and at most, as powers of two; the largest takes 64 MB.
 LEAST, MOST = 16, 29
 #: Bits for each key, as a power of two, while the filter is below its largest size.
-SPARE = 4
+SPARE = 6
 
 _P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
     0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
