@@ -33,6 +33,8 @@ RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary_total"]
 FRAUD_WEIGHT = 10.0
 HOUR_CENTRE = 12.0
 LABEL_QUANTILE = 0.7
+# Decimals to which a score and its threshold are compared where results must repeat exactly.
+SCORE_DECIMALS = 9
 
 
 def parse_instant(value: str | datetime) -> datetime:
@@ -174,9 +176,11 @@ def behaviour_score(tx: DataFrame) -> DataFrame:
 
 
 def label_from_scores(scored: DataFrame, quantile: float = LABEL_QUANTILE,
-                      threshold: float | Column | None = None) -> DataFrame:
+                      threshold: float | Column | None = None, decimals: int | None = None) -> DataFrame:
     """Flag customers at or above the exact ``quantile`` of the defined
     scores, and every customer without product ids.  Adds ``threshold``.
+    With ``decimals`` both sides are rounded before they are compared, so that the
+    order in which a score was summed cannot decide.
 
     ``scored`` should be materialised (checkpointed) because it is read twice:
     once for the threshold and once for the flags.
@@ -186,8 +190,9 @@ def label_from_scores(scored: DataFrame, quantile: float = LABEL_QUANTILE,
         thr = q.select(F.max("quantile")).scalar()
     else:
         thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
+    compared = (lambda c: F.col(c)) if decimals is None else (lambda c: F.round(c, decimals))
     flagged = (F.col("no_products")
-               | F.coalesce(F.col("risk_score") >= F.col("threshold"), F.lit(False)))
+               | F.coalesce(compared("risk_score") >= compared("threshold"), F.lit(False)))
     return (scored.withColumn("threshold", thr)
             .withColumn("is_high_risk", flagged.cast("int")))
 
@@ -198,6 +203,36 @@ def behaviour_label(tx: DataFrame) -> DataFrame:
     return label_from_scores(scored).select(CUSTOMER, "risk_score", "is_high_risk")
 
 
+def label_outcomes(tx: DataFrame, cutoff: str | datetime) -> DataFrame:
+    """Test the proxy label on what came after it.
+
+    Customers are labelled on their rows before ``cutoff``; their rows from then on
+    only say what happened next: ``later_fraud_customers`` had a fraud, and
+    ``lapsed_customers`` never came back.  One row per label, each count also as a
+    share of ``customers``.  Rows without customer or time are left out, and so are
+    customers first seen after the cutoff.  History and outcome are rolled up in the
+    same aggregate, so the transactions are read once.
+    """
+    check_transactions(tx, _BEHAVIOUR_REQUIRED)
+    early = F.col(TIME) < F.lit(parse_instant(cutoff))
+    before = lambda value: F.when(early, value)
+    rolled = tx.where(F.col(CUSTOMER).isNotNull() & F.col(TIME).isNotNull()).groupBy(CUSTOMER).agg(
+        F.count_if(early).alias("frequency"),
+        F.sum(before(F.col("fraud_result").cast("bigint"))).alias("fraud_count"),
+        F.count_distinct(before(F.col("product_id"))).alias("unique_products"),
+        F.avg(before(F.hour(utc_clock(tx, TIME)).cast("double"))).alias("avg_transaction_hour"),
+        F.count_if(~early).alias("_later"),
+        F.count_if(~early & (F.col("fraud_result") == 1)).alias("_later_frauds"))
+    scored = checkpointed(_behaviour_columns(rolled.where("frequency > 0")).select(
+        "risk_score", "no_products", "_later", "_later_frauds"))
+    counts = label_from_scores(scored, decimals=SCORE_DECIMALS).groupBy("is_high_risk").agg(
+        F.count("*").alias("customers"), F.count_if(F.col("_later_frauds") > 0).alias("later_fraud_customers"),
+        F.count_if(F.col("_later") == 0).alias("lapsed_customers"))
+    return counts.select("is_high_risk", "customers",
+                         "later_fraud_customers", (F.col("later_fraud_customers") / F.col("customers")).alias("later_fraud_rate"),
+                         "lapsed_customers", (F.col("lapsed_customers") / F.col("customers")).alias("lapsed_rate"))
+
+
 def label_distribution(labels: DataFrame) -> DataFrame:
     """Count and share (half-to-even, 3 decimals) of customers per label."""
     counts = labels.groupBy("is_high_risk").agg(F.count(F.lit(1)).alias("customers"))
@@ -207,7 +242,8 @@ def label_distribution(labels: DataFrame) -> DataFrame:
                          F.bround(F.col("customers") / total, 3).alias("share"))
 
 
-def labelled_dataset(tx: DataFrame, snapshot: str | datetime | None = None) -> DataFrame:
+def labelled_dataset(tx: DataFrame, snapshot: str | datetime | None = None,
+                     decimals: int | None = None) -> DataFrame:
     """RFM features with the behaviour proxy label, from one aggregation.
 
     The returned table is checkpointed (it is read for the threshold and for
@@ -220,7 +256,7 @@ def labelled_dataset(tx: DataFrame, snapshot: str | datetime | None = None) -> D
         F.abs(F.coalesce(F.col("_sum"), F.lit(0.0))).alias("monetary_total"),
         "risk_score", "no_products")
     rolled = checkpointed(rolled)
-    labelled = label_from_scores(rolled)
+    labelled = label_from_scores(rolled, decimals=decimals)
     return labelled.select(CUSTOMER, "recency", "frequency", "monetary_total", "is_high_risk")
 
 

@@ -32,14 +32,8 @@ def _feature(body: Column, name: str) -> tuple[Column, Column]:
     return value, error
 
 
-def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    """One row per distinct request_id with parsed features or the first error.
-
-    Checks run in order: the body is a JSON object (``invalid_json``), the
-    customer id is absent, null or a string (``bad_customer_id``), then each
-    feature in order (``missing_field``, ``not_a_number``) with ``field``
-    naming it.  Retries share the request_id and are identical rows.
-    """
+def _parsed(requests: DataFrame) -> DataFrame:
+    """Distinct requests with their body as the variant ``_body``, null where it is not JSON."""
     # Retries are identical rows: whole-row de-duplication is a hash
     # aggregate, where keeping one row per id would sort every column.
     distinct = requests.dropDuplicates()
@@ -49,9 +43,32 @@ def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES)
     distinct = once(distinct, "_pair", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]"))))
     pair = F.col("_pair")
     alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    distinct = once(distinct, "_body", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")))
+    return once(distinct, "_body", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")))
+
+
+def _is_object(body: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
+
+
+def named_requests(requests: DataFrame) -> DataFrame:
+    """Arrival time and customer of every distinct request whose body is a JSON
+    object that names its customer in a string; other keys are not looked at."""
+    customer = _field(F.col("_body"), "customer_id")
+    named = _parsed(requests).where(_is_object(F.col("_body")) & (F.schema_of_variant(customer) == "STRING"))
+    return named.select("request_id", "received_at",
+                        F.try_variant_get("_body", "$.customer_id", "string").alias("customer_id"))
+
+
+def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """One row per distinct request_id with parsed features or the first error.
+
+    Checks run in order: the body is a JSON object (``invalid_json``), the
+    customer id is absent, null or a string (``bad_customer_id``), then each
+    feature in order (``missing_field``, ``not_a_number``) with ``field``
+    naming it.  Retries share the request_id and are identical rows.
+    """
+    distinct = _parsed(requests)
     body = F.col("_body")
-    top = F.schema_of_variant(body)
     cid = _field(body, "customer_id")
     cid_kind = F.schema_of_variant(cid)
     parsed = {n: _feature(body, n) for n in features}
@@ -63,7 +80,7 @@ def validate_requests(requests: DataFrame, features: tuple[str, ...] = FEATURES)
         field = F.when(err.isNotNull(), F.lit(name)).otherwise(field)
         error = F.coalesce(err, error)
     bad_cid = cid.isNotNull() & ~cid_kind.isin("STRING", "VOID")
-    invalid = body.isNull() | ~F.coalesce(top.startswith("OBJECT"), F.lit(False))
+    invalid = ~_is_object(body)
     error = F.when(invalid, F.lit("invalid_json")).when(bad_cid, F.lit("bad_customer_id")) \
         .otherwise(error)
     field = F.when(invalid | bad_cid, F.lit(None).cast("string")).otherwise(field)
