@@ -24,6 +24,8 @@ words = re.compile(" ?[^ ]+").findall
 REMEMBERED = 900_000
 #: Characters of the texts that are encoded together.
 TOGETHER = 8 << 20
+#: Ids that are decoded at a time; their bytes need several arrays of 8-byte numbers.
+SOME_IDS = 1 << 18
 #: Bytes up to which pieces are merged side by side.
 SHORT = 256
 
@@ -269,6 +271,26 @@ def vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _ids(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    # Not all texts at once: as Python strings they take several times their size.
+    rows = list(vocabulary.texts.encode(text.as_py() for text in texts))
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
+def _data(vocabulary: Vocabulary, ids: pa.ListArray, together: int | None = None) -> pa.Array:
+    together = together or SOME_IDS
+    rows = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    flat, cuts, parts, size = ids.flatten().to_numpy(), np.zeros(len(rows), np.int32), [], 0
+    for start in range(0, len(flat), together):
+        part, ends = vocabulary.decode(flat[start:start + together])
+        here = slice(*np.searchsorted(rows, [start, start + len(ends)], side="right"))
+        cuts[here] = size + ends[rows[here] - start - 1]
+        parts.append(part)
+        size += len(part)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts), pa.py_buffer(b"".join(parts))])
+
+
 def encode(ranks: Broadcast, text: str):
     """A column: the token ids of the whole text as array<int>; null and empty texts have none.
 
@@ -279,10 +301,7 @@ def encode(ranks: Broadcast, text: str):
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
         pa.default_memory_pool().release_unused()
-        # Not all texts at once: as Python strings they take several times their size.
-        rows = list(_vocabulary(ranks.value).texts.encode(text.as_py() for text in column))
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        return _ids(_vocabulary(ranks.value), column)
 
     return ids(F.col(text))
 
@@ -291,10 +310,19 @@ def decode(ranks: Broadcast, ids: str):
     """A column: the bytes of a column of token ids; a null list gives no bytes."""
     @F.arrow_udf("binary")
     def data(column: pa.Array) -> pa.Array:
-        column = pa.array(column).fill_null([])
-        rows = column.offsets.to_numpy() - column.offsets[0].as_py()
-        bytes_, ends = _vocabulary(ranks.value).decode(column.flatten().to_numpy())
-        ends = np.concatenate([[0], ends])[rows].astype(np.int32)
-        return pa.BinaryArray.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends), pa.py_buffer(bytes_)])
+        return _data(_vocabulary(ranks.value), pa.array(column).fill_null([]))
 
     return data(F.col(ids))
+
+
+def round_trip(ranks: Broadcast, text: str):
+    """A column: the ``ids`` of the whole text, as ``encode`` gives them, and the
+    ``data`` they decode to.  ``decode`` on an encoded column that is kept as well
+    would have Spark encode every text twice."""
+    @F.arrow_udf("ids array<int>, data binary")
+    def both(column: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
+        ids = _ids(_vocabulary(ranks.value), column)
+        return pa.StructArray.from_arrays([ids, _data(_vocabulary(ranks.value), ids)], ["ids", "data"])
+
+    return both(F.col(text))

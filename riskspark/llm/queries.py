@@ -81,10 +81,10 @@ def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document as byte-level BPE ids, and decoded again."""
     ranks = bpe.vocabulary(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    ids = _read(spark, sf_dir, "documents").select("doc_id", bpe.encode(ranks, "text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(ranks, "ids"), 256).alias("decoded_sha256"))
+    both = _read(spark, sf_dir, "documents").select("doc_id", bpe.round_trip(ranks, "text").alias("both"))
+    return both.select("doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("both.data", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
