@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from riskspark.plans import customers, features, ingest, modeling, profiling, scoring, segments
-from riskspark.plans import streams
+from riskspark.plans import customers, features, ingest, modeling, oversight, profiling, scoring
+from riskspark.plans import segments, streams
 
-JOB_MODULES = (customers, ingest, scoring, profiling, features, modeling, segments, streams)
+JOB_MODULES = (customers, ingest, scoring, oversight, profiling, features, modeling, segments, streams)
 _NOT_JOBS = {"build_labelled_table", "build_split", "run_landing_load", "tune_forest",
              "record_run", "latest_run", "load_csv_folder", "result_sql",
              "invalid_requests"}
