@@ -1,120 +1,195 @@
-"""Distributed statistics.
-
-``exact_quantiles`` gives linear-interpolated quantiles (the definition of
-pandas, NumPy and DuckDB ``quantile_cont``) without funnelling a whole column
-into one task, as Spark's built-in exact ``percentile`` does in its final
-merge.  The column is reduced to distinct values with counts (map-side
-combined, so a value repeated by a third of all rows is one record), range
-partitioned, and each target rank is resolved inside the single range chunk
-that holds it.
+"""Distributed statistics that are exact at every size.
+
+Sorting a column, or merging all its distinct values in one task as Spark's
+exact ``percentile`` does, stops working when the column is large enough.  The
+functions here use the digits of the values instead.  ``with_sort_key`` turns a
+double into a whole number in the same order; the leading bits of that number
+form a tree of value ranges.  Counts of such ranges are combined before they are
+shuffled, and no task ever needs more than the ranges below one node.
 """
 
 from __future__ import annotations
 
+import math
+import struct
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from riskspark.session import checkpointed
+_KEY, _NODE = "_sort_key", "_node"
+# Bits left over after each level of the tree: the first level keeps sign, exponent
+# and 10 bits of the fraction, each further one adds 14 bits, so that a node has at
+# most 16,384 children.
+_STEP = 14
+_LEVELS = (42, 28, 14, 0)
+_FRACTION = 2 ** 52
+_SMALLEST_NORMAL = 2.0 ** -1022
+_SMALLEST = 2.0 ** -1074
 
-from riskspark.session import checkpoint_root
 
-_X, _C = "_qx", "_qc"
+def with_sort_key(df: DataFrame, value: str, key: str = _KEY) -> DataFrame:
+    """Adds ``key``, a bigint that orders as the double column ``value`` does.
 
-
-def _range_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-# Spark's exact ``percentile`` keeps one count per distinct value and merges
-# them in one task per group; it is used only below this many distinct values
-# (checked with a sketch first), which bounds that task's memory.
-SINGLE_TASK_DISTINCT_LIMIT = 200_000
+    Different doubles get different keys, but 0.0 and -0.0 share one.  As in
+    Spark's own order NaN comes last.  Null stays null.
+    """
+    size = F.abs(F.col(value))
+    # The logarithm may round to the next whole number, so the power decides.
+    df = df.withColumn("_exponent", F.when((size >= _SMALLEST_NORMAL) & (size < math.inf),
+                                           F.floor(F.log2(size))))
+    df = df.withColumn("_power", F.pow(F.lit(2.0), F.col("_exponent")))
+    shift = F.when(size < F.col("_power"), -1).when(size / F.col("_power") >= 2, 1).otherwise(0)
+    df = df.withColumn("_exponent", F.col("_exponent") + shift)
+    power = F.pow(F.lit(2.0), F.col("_exponent"))
+    magnitude = (F.when(F.isnan(value), F.lit(2047 * _FRACTION + 1))
+                 .when(size == math.inf, F.lit(2047 * _FRACTION))
+                 .when(size < _SMALLEST_NORMAL, (size / F.lit(_SMALLEST)).cast("bigint"))
+                 .otherwise((F.col("_exponent") + 1022) * F.lit(_FRACTION)
+                            + (size / power * float(_FRACTION)).cast("bigint")))
+    df = df.withColumn(key, magnitude)
+    return df.withColumn(key, F.when(F.col(value) < 0, -F.col(key)).otherwise(F.col(key))).drop(
+        "_exponent", "_power")
+
+
+def _value_of(key: int) -> float:
+    """The double that ``with_sort_key`` gave this key."""
+    size = struct.unpack("<d", struct.pack("<q", abs(key)))[0]
+    return -size if key < 0 else size
 
 
 def exact_quantiles(long_df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (),
-                    single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> DataFrame:
-    """Exact quantiles of ``value_col`` per group, with linear interpolation.
+                    group_cols: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles of ``value_col`` per group, with linear interpolation, as
+    pandas, NumPy and DuckDB's ``quantile_cont`` define them.
 
-    Nulls and NaN are skipped.  ``group_cols`` must have few distinct values
-    (column names, feature names): results are one row per group and
+    Nulls and NaN are skipped.  ``group_cols`` must be without nulls and have few
+    distinct values (column names, feature names): results are one row per group and
     probability, columns ``*group_cols, p, quantile``.  Groups without values
     give no rows.
 
-    A one-pass HyperLogLog sketch measures the distinct values per group.
-    When every group is comfortably below ``single_task_limit`` the built-in
-    exact ``percentile`` answers in one job; otherwise the distributed rank
-    method below runs, whose memory per task does not grow with the column.
+    Each pass counts the values per range, finds the ranges that hold the wanted
+    ranks, and splits only those in the next pass.  It ends as soon as each holds a
+    single distinct value: mostly after one or two passes, after four at the latest.
+    ``long_df`` is read once a pass, so what is costly to compute should be stored.
     """
     g = list(group_cols)
-    spark = long_df.sparkSession
-    checkpoint_root(spark)
-    if not g:
-        long_df = long_df.withColumn("_qgrp", F.lit(0))
-        g = ["_qgrp"]
-    vals = long_df.select(*g, F.col(value_col).cast("double").alias(_X))
-    vals = vals.where(F.col(_X).isNotNull() & ~F.isnan(_X))
-    widest = vals.groupBy(*g).agg(F.approx_count_distinct(_X, 0.05).alias("_d")) \
-        .agg(F.max("_d")).first()[0]
-    if widest is not None and widest * 1.25 <= single_task_limit:
-        pct = vals.groupBy(*g).agg(F.percentile(_X, [float(p) for p in probs]).alias("_q"))
-        pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                             F.col("_q").alias("quantile"))
-        out = pct.select(*g, F.explode(pairs).alias("_pq")).select(
-            *g, F.col("_pq.p").alias("p"), F.col("_pq.quantile").alias("quantile"))
-        return out.drop("_qgrp")
-    return _ranked_quantiles(vals, g, probs)
-
-
-def _ranked_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
-    """Distributed exact quantiles over (group, value) rows."""
-    distinct = vals.groupBy(*g, _X).agg(F.count(F.lit(1)).alias(_C))
-
-    ranged = (distinct.repartitionByRange(_range_partitions(vals), *g, _X)
-              .withColumn("_pid", F.spark_partition_id()))
-    # Pin the partition ids: both consumers below must see the same ranges,
-    # and a reliable checkpoint survives the loss of executors.
-    ranged = checkpointed(ranged)
-
-    chunks = ranged.groupBy(*g, "_pid").agg(F.sum(_C).alias("_pt"))
-    by_group = Window.partitionBy(*g)
-    chunks = (chunks
-              .withColumn("_off", F.coalesce(F.sum("_pt").over(
-                  by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_n", F.sum("_pt").over(by_group)))
-
-    totals = chunks.select(*g, "_n").distinct()
-    targets = totals.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    h = F.col("p") * (F.col("_n") - 1)
-    targets = (targets.withColumn("_h", h)
-               .withColumn("_i0", F.floor("_h").cast("bigint"))
-               .withColumn("_i1", F.least(F.col("_i0") + 1, F.col("_n") - 1))
-               .withColumn("_frac", F.col("_h") - F.col("_i0")))
-    positions = (targets.select(*g, "p", F.lit(0).alias("_which"), F.col("_i0").alias("_i"))
-                 .unionByName(targets.select(*g, "p", F.lit(1).alias("_which"),
-                                             F.col("_i1").alias("_i"))))
-    # Locate the chunk holding each position, and its rank inside the chunk.
-    located = positions.join(F.broadcast(chunks), g, "inner")
-    located = (located.where((F.col("_i") >= F.col("_off"))
-                             & (F.col("_i") < F.col("_off") + F.col("_pt")))
-               .select(*g, "p", "_which", "_pid", (F.col("_i") - F.col("_off")).alias("_li")))
-    wanted = located.select(*g, "_pid").distinct()
-    rows = ranged.join(F.broadcast(wanted), [*g, "_pid"], "inner")
-    local = rows.withColumn("_lend", F.sum(_C).over(
-        Window.partitionBy(*g, "_pid").orderBy(_X)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    hits = local.join(F.broadcast(located), [*g, "_pid"], "inner").where(
-        (F.col("_li") >= F.col("_lend") - F.col(_C)) & (F.col("_li") < F.col("_lend")))
-    picked = (hits.groupBy(*g, "p")
-              .agg(F.max(F.when(F.col("_which") == 0, F.col(_X))).alias("_v0"),
-                   F.max(F.when(F.col("_which") == 1, F.col(_X))).alias("_v1")))
-    out = picked.join(targets.select(*g, "p", "_frac"), [*g, "p"], "inner")
-    out = out.select(*g, "p", (F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac"))
-                     .alias("quantile"))
-    return out.drop("_qgrp")
+    probs = sorted({float(p) for p in probs})
+    values = long_df.select(*g, F.col(value_col).cast("double").alias("_x"))
+    values = with_sort_key(values.where(F.col("_x").isNotNull() & ~F.isnan("_x")), "_x").drop("_x")
+
+    # (group, position) of each wanted value: its key, or the range and the rank inside it.
+    found: dict[tuple, int] = {}
+    sought: dict[tuple, tuple[int, int]] = {}
+    ends: dict[tuple, tuple[int, int, float]] = {}
+
+    def settle(place: tuple, row, rank: int) -> None:
+        if row["_low"] == row["_high"]:
+            found[place] = row["_low"]
+        else:
+            sought[place] = (row[_NODE], rank)
+
+    for row in _ranges_with_ranks(values, g, probs).collect():
+        group = tuple(row[c] for c in g)
+        for p in row["_probs"]:
+            exact = p * (row["_total"] - 1)
+            first = math.floor(exact)
+            last = min(first + 1, row["_total"] - 1)
+            ends[(group, p)] = (first, last, exact - first)
+            for position in (first, last):
+                if row["_start"] <= position < row["_start"] + row["_count"]:
+                    settle((group, position), row, position - row["_start"])
+
+    for coarse, fine in zip(_LEVELS, _LEVELS[1:]):
+        if not sought:
+            break
+        places: dict[tuple, list[tuple]] = {}
+        for (group, position), (node, rank) in sought.items():
+            places.setdefault((*group, node, rank), []).append((group, position))
+        sought = {}
+        for row in _split_ranges(values, g, list(places), coarse, fine).collect():
+            asked = (*(row[c] for c in g), row["_parent"], row["_rank"])
+            for place in places[asked]:
+                settle(place, row, row["_rank"] - row["_start"])
+
+    out = []
+    for (group, p), (first, last, share) in ends.items():
+        low, high = (_value_of(found[(group, i)]) for i in (first, last))
+        out.append((*group, p, low if low == high else low + (high - low) * share))
+    schema = StructType([long_df.schema[c] for c in g]
+                        + [StructField("p", DoubleType()), StructField("quantile", DoubleType())])
+    return long_df.sparkSession.createDataFrame(out, schema)
+
+
+def _counted(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    """Count, smallest and largest key of each range of values, per ``keys``."""
+    return values.groupBy(*keys, F.shiftright(_KEY, bits).alias(_NODE)).agg(
+        F.count(F.lit(1)).alias("_count"), F.min(_KEY).alias("_low"), F.max(_KEY).alias("_high"))
+
+
+def _count_before(keys: Sequence[str]) -> Column:
+    before = Window.partitionBy(*keys).orderBy(_NODE).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_count").over(before), F.lit(0))
+
+
+def _ranges_with_ranks(values: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
+    """The coarsest ranges that hold a rank wanted for ``probs``, and for which of them."""
+    ranges = _counted(values, g, _LEVELS[0]).select(
+        "*", _count_before(g).alias("_start"),
+        F.sum("_count").over(Window.partitionBy(*g)).alias("_total"))
+    last = F.col("_total") - 1
+
+    def holds(p: Column) -> Column:
+        first = F.floor(p * last)
+        return ((first < F.col("_start") + F.col("_count"))
+                & (F.least(first + 1, last) >= F.col("_start")))
+
+    wanted = F.filter(F.array(*[F.lit(p) for p in probs]), holds)
+    return ranges.withColumn("_probs", wanted).where(F.size("_probs") > 0)
+
+
+def _split_ranges(values: DataFrame, g: list[str], asked: list[tuple], coarse: int,
+                  fine: int) -> DataFrame:
+    """The parts of the ranges in ``asked`` (group, range, rank in it) that hold the rank.
+    Both small tables have at most two rows for each group and probability."""
+    spark = values.sparkSession
+    fields = [values.schema[c] for c in g] + [StructField("_parent", LongType())]
+    parents = spark.createDataFrame(list({a[:-1] for a in asked}), StructType(fields))
+    ranks = spark.createDataFrame(asked, StructType([*fields, StructField("_rank", LongType())]))
+    keys = [*g, "_parent"]
+    inside = values.withColumn("_parent", F.shiftright(_KEY, coarse)).join(
+        F.broadcast(parents), keys)
+    parts = _counted(inside, keys, fine).withColumn("_start", _count_before(keys))
+    return parts.join(F.broadcast(ranks), keys).where(
+        (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_count")))
+
+
+def pairs_won(df: DataFrame, score: str, first: Column, second: Column,
+              group_cols: Sequence[str] = ()) -> DataFrame:
+    """Over all pairs of a row where ``first`` holds and one where ``second`` holds: how
+    many have the higher ``score`` in the first row, equal scores counting one half.
+    Columns ``*group_cols, firsts, seconds, won``.
+
+    Two different scores part at one node of the tree of value ranges.  So each level
+    compares only the children of the same node, and passes on their totals.
+    """
+    g = list(group_cols)
+    nodes = with_sort_key(df.withColumn(score, F.col(score).cast("double")), score, _NODE)
+    nodes = nodes.groupBy(*g, _NODE).agg(F.count_if(first).alias("firsts"),
+                                         F.count_if(second).alias("seconds"))
+    nodes = nodes.withColumn("won", F.col("firsts").cast("double") * F.col("seconds") * 0.5)
+    for level in _LEVELS:
+        parent = F.shiftright(_NODE, _STEP) if level else F.lit(0).cast("bigint")
+        nodes = nodes.withColumn("_parent", parent)
+        lower = Window.partitionBy(*g, "_parent").orderBy(_NODE).rowsBetween(
+            Window.unboundedPreceding, -1)
+        beaten = F.coalesce(F.sum("seconds").over(lower), F.lit(0))
+        nodes = nodes.withColumn("won", F.col("won") + F.col("firsts").cast("double") * beaten)
+        nodes = nodes.groupBy(*g, "_parent").agg(
+            *[F.sum(c).alias(c) for c in ("firsts", "seconds", "won")]).withColumnRenamed(
+            "_parent", _NODE)
+    return nodes.drop(_NODE)
 
 
 def quantile_columns(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -167,45 +242,3 @@ def g1_expr(n: Column, var_pop: Column, g1_pop: Column) -> Column:
     return (F.when(n < 3, F.lit(None).cast("double"))
             .when(var_pop == 0, F.lit(0.0))
             .otherwise(g1_pop * adj))
-
-
-def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                group_cols: Sequence[str] = (),
-                single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> DataFrame:
-    """Running totals of ``value_cols`` in ``order_col`` order, per group,
-    without a single-task window over the whole table.
-
-    Adds ``<v>_below`` (sum over rows ordered strictly before) for each value
-    column.  ``order_col`` should be unique within a group (pre-aggregate
-    ties).  Groups measured to be small (at most ``single_task_limit``
-    rows) use one ordered window each.  Otherwise the rows are range
-    partitioned and checkpointed, and each partition's totals (one row per
-    partition and group) give the offsets.
-    """
-    g = list(group_cols)
-    checkpoint_root(df.sparkSession)
-    if not g:
-        df = df.withColumn("_pgrp", F.lit(0))
-        g = ["_pgrp"]
-    widest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if widest <= single_task_limit:
-        # Every group is small enough for one ordered window task.
-        before = Window.partitionBy(*g).orderBy(order_col).rowsBetween(
-            Window.unboundedPreceding, -1)
-        out = df.select("*", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_below")
-                               for v in value_cols])
-        return out.drop("_pgrp")
-    ranged = checkpointed(df.repartitionByRange(_range_partitions(df), *g, order_col)
-                          .withColumn("_pid", F.spark_partition_id()))
-    chunks = ranged.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_pt_{v}") for v in value_cols])
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select(*g, "_pid", *[
-        F.coalesce(F.sum(f"_pt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
-    local = Window.partitionBy(*g, "_pid").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = ranged.select("*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_loc_{v}")
-                                  for v in value_cols])
-    out = ranked.join(F.broadcast(offsets), [*g, "_pid"], "inner")
-    out = out.select(*df.columns, *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{v}_below")
-                                    for v in value_cols])
-    return out.drop("_pgrp")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import safe_ratio
-from riskspark.functions.stats import prefix_sums
+from riskspark.functions.stats import pairs_won
 
 TEST_SHARE_TENTHS = 2  # 20% of each class is held out
 FOLDS = 3
@@ -80,18 +80,13 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "is_high_ris
     absent.  Columns ``*group_cols, positives, negatives, roc_auc``.
 
     Scores are reduced to distinct values with class counts (map-side
-    combined), then a distributed running count of negatives gives each
-    score's rank; no single task holds all scores.
+    combined) and compared range by range; no single task holds all scores.
     """
     g = list(group_cols)
     y = F.col(label)
-    per_score = (df.where(F.col(score).isNotNull() & y.isNotNull())
-                 .groupBy(*g, score).agg(F.count_if(y == 1).alias("_pos"),
-                                         F.count_if(y == 0).alias("_neg")))
-    ranked = prefix_sums(per_score, score, ["_neg"], g)
-    wins = F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") * 0.5)
-    agg = ranked.groupBy(*g).agg(F.sum("_pos").alias("positives"),
-                                 F.sum("_neg").alias("negatives"), F.sum(wins).alias("_wins"))
+    scored = df.where(F.col(score).isNotNull() & y.isNotNull())
+    agg = pairs_won(scored, score, y == 1, y == 0, g).withColumnsRenamed(
+        {"firsts": "positives", "seconds": "negatives", "won": "_wins"})
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")))
     return agg.select(*g, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),

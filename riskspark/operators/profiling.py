@@ -10,6 +10,7 @@ Quantiles are exact by default (see ``riskspark.functions.stats``); the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ TOP_CARDINALITY = 20
 OUTLIER_COLUMNS = 10
 IQR_K = 1.5
 STRONG_R = 0.5
+# Relative error of the sketches that find the columns with few values.
+SKETCH_RSD = 0.05
 # Sketch accuracy of approximate quantiles: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 
@@ -131,38 +134,67 @@ def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count")))
 
 
+def _few_valued(df: DataFrame, cols: Sequence[str], limit: int) -> list[str]:
+    """The columns that may have at most ``limit`` distinct values, by one pass that keeps
+    a sketch per column and shuffles no value.
+
+    The sketch counts empty registers, and ``limit`` values fill at most as many.
+    So it never estimates them at over twice the limit: no column is left out wrongly,
+    and the few let in wrongly have little more values than allowed.
+    """
+    if not cols:
+        return []
+    row = df.agg(*[F.approx_count_distinct(c, SKETCH_RSD).alias(c) for c in cols]).first()
+    return [c for c, estimate in zip(cols, row) if estimate <= 2 * limit]
+
+
+def _counts_of_few(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Value counts of columns with few values, with the column's number of distinct
+    values and of all values.  Only those few rows per column reach the window."""
+    column = Window.partitionBy("column_name")
+    return _value_counts(df, cols).select(
+        "*", F.count(F.lit(1)).over(column).alias("n_distinct"),
+        F.sum("value_count").over(column).alias("_present"))
+
+
 def categorical_summary(df: DataFrame) -> DataFrame:
     """Distinct count per string column, and every value's count for columns
-    with at most ten distinct values.  The counts shuffle is shared by both
-    parts (Spark reuses the exchange)."""
+    with at most ten distinct values; a column without values gives no row."""
     cols = string_columns(df)
-    vc = _value_counts(df, cols)
-    nd = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    all_cols = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    nd = all_cols.join(nd, "column_name", "left").fillna(0, ["n_distinct"])
-    low = vc.join(F.broadcast(nd.where(F.col("n_distinct") <= LOW_CARDINALITY)), "column_name")
-    high = nd.where(F.col("n_distinct") > LOW_CARDINALITY).select(
-        "column_name", "n_distinct", F.lit(None).cast("string").alias("value"),
-        F.lit(None).cast("bigint").alias("value_count"))
-    return low.select("column_name", F.col("n_distinct").cast("bigint"), "value",
-                      F.col("value_count").cast("bigint")).unionByName(high)
+    few = _few_valued(df, cols, LOW_CARDINALITY)
+    many = [c for c in cols if c not in few]
+    parts = []
+    if few:
+        counted = _counts_of_few(df, few)
+        listed = F.col("n_distinct") <= LOW_CARDINALITY
+        parts.append(counted.select(
+            "column_name", "n_distinct", F.when(listed, F.col("value")).alias("value"),
+            F.when(listed, F.col("value_count")).alias("value_count")).distinct())
+    if many:
+        distinct = df.select(*many).unpivot([], many, "column_name", "value").where(
+            F.col("value").isNotNull()).distinct()
+        parts.append(distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+                     .select("*", F.lit(None).cast("string").alias("value"),
+                             F.lit(None).cast("bigint").alias("value_count")))
+    empty = df.sparkSession.createDataFrame(
+        [], "column_name string, n_distinct bigint, value string, value_count bigint")
+    return reduce(DataFrame.unionByName, parts) if parts else empty
 
 
 def top_categories(df: DataFrame) -> DataFrame:
     """Top ten values (count desc, then value) of each string column with at
     most twenty distinct values, with their share of the column's values."""
-    cols = string_columns(df)
-    vc = _value_counts(df, cols)
-    per_col = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("_nd"),
-                                            F.sum("value_count").alias("_nn"))
-    small = vc.join(F.broadcast(per_col.where(F.col("_nd") <= TOP_CARDINALITY)), "column_name")
-    # At most twenty rows per column reach this window.
+    few = _few_valued(df, string_columns(df), TOP_CARDINALITY)
+    if not few:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, rank int, value string, value_count bigint, share double")
+    small = _counts_of_few(df, few).where(F.col("n_distinct") <= TOP_CARDINALITY)
     rank = F.row_number().over(Window.partitionBy("column_name")
                                .orderBy(F.col("value_count").desc(), F.col("value")))
     ranked = small.withColumn("rank", rank).where(F.col("rank") <= TOP_K)
     return ranked.select("column_name", F.col("rank").cast("int"), "value",
                          F.col("value_count").cast("bigint"),
-                         (F.col("value_count") / F.col("_nn")).alias("share"))
+                         (F.col("value_count") / F.col("_present")).alias("share"))
 
 
 def histogram(df: DataFrame, bins: int = HIST_BINS) -> DataFrame:
@@ -223,10 +255,11 @@ def correlation(df: DataFrame) -> DataFrame:
     defined = (F.col("_sx") > 0) & (F.col("_sy") > 0)
     r = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
         defined, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
-    upper = stats.select("col_a", "col_b", r.alias("r"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
-    return upper.unionByName(lower)
+    # Both orders come from the aggregate's few rows, so the table is scanned once.
+    one = F.struct("col_a", "col_b")
+    other = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
+    orders = F.when(F.col("col_a") == F.col("col_b"), F.array(one)).otherwise(F.array(one, other))
+    return stats.select(F.explode(orders).alias("_pair"), r.alias("r")).select("_pair.*", "r")
 
 
 def strong_pairs(corr: DataFrame, k: int = TOP_K, threshold: float = STRONG_R) -> DataFrame:

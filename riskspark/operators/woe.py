@@ -42,12 +42,15 @@ def candidate_fractions(max_bins: int = MAX_BINS, min_bins: int = MIN_BINS) -> l
 
 def _bin_of(value: Column, edges: Sequence[float]) -> Column:
     """1 + number of edges strictly below the value (right-closed bins);
-    0 for null."""
-    if not edges:
-        return F.when(value.isNull(), F.lit(0)).otherwise(F.lit(1))
-    arr = F.array(*[F.lit(float(e)) for e in edges])
-    inside = F.size(F.filter(arr, lambda e: e < value)) + 1
-    return F.when(value.isNull(), F.lit(0)).otherwise(inside)
+    0 for null.  A balanced tree of comparisons, so 127 edges take seven."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low + 1)
+        middle = (low + high) // 2
+        return F.when(value <= float(edges[middle]), search(low, middle)).otherwise(
+            search(middle + 1, high))
+
+    return F.when(value.isNull(), F.lit(0)).otherwise(search(0, len(edges)))
 
 
 def _choose(edges_by_q: dict[int, list[float]], fine_edges: list[float],

@@ -3,6 +3,9 @@ Spark results within their stated error."""
 
 from __future__ import annotations
 
+import random
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +105,46 @@ def test_skewness_and_quantile_fixtures(spark):
     four = df.where("x < 50")
     row = prof.numeric_summary(four).first()
     assert row.median == pytest.approx(2.5)
+
+
+def test_category_profiles_at_their_limits(spark):
+    """Columns with exactly as many values as allowed, with one more, with many and with none."""
+    rows = [(f"a{i % 10}", f"b{i % 11}", f"c{i % 20}", f"d{i % 21}", f"e{i}", None)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "ten string, eleven string, twenty string, more string, "
+                                     "id string, nothing string")
+    got = prof.categorical_summary(df).collect()
+    assert sorted((r.value, r.value_count) for r in got if r.column_name == "ten") == [
+        (f"a{i}", 200) for i in range(10)]
+    assert sorted((r.column_name, r.n_distinct, r.value, r.value_count) for r in got
+                  if r.column_name != "ten") == [
+        ("eleven", 11, None, None), ("id", 2000, None, None), ("more", 21, None, None),
+        ("twenty", 20, None, None)]
+    top = prof.top_categories(df).collect()
+    assert {r.column_name for r in top} == {"ten", "eleven", "twenty"} and len(top) == 30
+
+
+def test_identifiers_are_not_shuffled_for_top_categories(spark, sf_mid):
+    plan = profiling.profile_top_categories(spark, sf_mid)._jdf.queryExecution().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and not any("transaction_id" in line for line in scans)
+
+
+def test_strong_pairs_skip_perfect_and_weak_ones(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(500):
+        x = rng.gauss(0, 1)
+        rows.append((x, 2 * x + 1, x + rng.gauss(0, 0.5), -x, rng.gauss(0, 1)))
+    df = spark.createDataFrame(rows, "x double, scaled double, near double, opposite double, other double")
+    got = [(r.rank, r.col_a, r.col_b, r.r) for r in prof.strong_pairs(prof.correlation(df)).collect()]
+    pairs = {(a, b) for _, a, b, _ in got}
+    near = {("near", "x"), ("x", "near"), ("near", "scaled"), ("scaled", "near")}
+    assert near <= pairs and ("x", "scaled") not in pairs
+    assert not any("other" in p for p in pairs)
+    # The strongest positive ones come first; a perfect negative pair counts as strong.
+    assert {(a, b) for rank, a, b, _ in got if rank <= 4} == near
+    assert ("opposite", "x") in pairs and [r for *_, r in got] == sorted((r for *_, r in got), reverse=True)
+    x, near_x = ([row[i] for row in rows] for i in (0, 2))
+    assert dict(((a, b), r) for _, a, b, r in got)[("x", "near")] == pytest.approx(
+        statistics.correlation(x, near_x), rel=1e-9)
