@@ -71,12 +71,13 @@ def test_bodies_must_be_exactly_one_object(spark):
         None, "invalid_json", "invalid_json", "invalid_json", "not_a_number"]
 
 
-def test_csv_records_may_span_lines_and_be_wide(spark):
+def test_csv_records_may_span_lines_and_be_wide(spark, tmp_path):
     # Made-up files: a quoted line break, 90 further columns, and a refused file.
     extra = ",".join(f"attr_{i}" for i in range(90))
     wide = f'{extra},description,amount,customer_id,transaction_start_time\r\n\r\n{"," * 90}"a\nb ""c"", \\",5,C1,2026-01-01\r\n{"," * 90}x,6,C2,2026-01-02'
     files = spark.createDataFrame([("a.csv", wide), ("b.csv", "amount\n1\n")], "source_file string, content string")
-    got = {(r.source_file, r.line_number): r for r in landing.parse_csv_files(files).collect()}
+    lines = landing.written_csv_files(files, str(tmp_path / "files"))
+    got = {(r.source_file, r.line_number): r for r in landing.parse_csv_files(lines).collect()}
     assert set(got) == {("a.csv", 3), ("a.csv", 5), ("b.csv", 1)}
     assert got["a.csv", 3].description == 'a\nb "c", \\' and got["a.csv", 5].amount == "6"
     assert got["b.csv", 1].fault == "missing columns: customer_id, transaction_start_time"
