@@ -13,6 +13,7 @@ divides by the sample deviation and does not centre by default.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -208,6 +209,20 @@ def _code_point_key(value: str) -> list[int]:
     return [ord(ch) for ch in value]
 
 
+def _category_counts(df: DataFrame, cols: Sequence[str]) -> list:
+    """(column_name, value, count) of every non-null value.  The category lists are the
+    model; they are fetched only up to a fixed bound, beyond which fitting fails, so that
+    an identifier column cannot flood the driver."""
+    long_df = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+        [], list(cols), "column_name", "value")
+    counts = (long_df.where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+              .limit(MAX_CATEGORIES + 1).collect())
+    if len(counts) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} categories in {cols}; "
+                         "one-hot encoding needs a low-cardinality column")
+    return counts
+
+
 class OneHot(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
              DefaultParamsWritable):
     """One-hot encoding over the distinct non-null values seen in fitting,
@@ -220,18 +235,8 @@ class OneHot(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
 
     def _fit(self, dataset: DataFrame) -> OneHotModel:
         cols = self.getOrDefault(self.inputCols)
-        long_df = dataset.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
-            [], list(cols), "column_name", "value")
-        # The category lists are the model: one entry per distinct value,
-        # fetched only up to a fixed bound so an identifier column cannot
-        # flood the driver.
-        distinct = (long_df.where(F.col("value").isNotNull()).distinct()
-                    .limit(MAX_CATEGORIES + 1).collect())
-        if len(distinct) > MAX_CATEGORIES:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories in {cols}; "
-                             "one-hot encoding needs a low-cardinality column")
         cats = {c: [] for c in cols}
-        for r in distinct:
+        for r in _category_counts(dataset, cols):
             cats[r["column_name"]].append(r["value"])
         cats = {c: sorted(v, key=_code_point_key) for c, v in cats.items()}
         kw = {"outputCols": self.getOrDefault(self.outputCols)} if self.isSet(self.outputCols) else {}
@@ -262,16 +267,18 @@ NUMERIC_FEATURES = ["recency", "frequency", "total_amount", "avg_amount", "std_a
 CATEGORICAL_FEATURES = ["product_category", "channel_id", "provider_id"]
 
 
+def _prefixed(prefix: str, cols: Sequence[str]) -> list[str]:
+    return [f"_{prefix}_{c}" for c in cols]
+
+
 def feature_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES,
                      categorical: Sequence[str] = CATEGORICAL_FEATURES,
                      output: str = "features") -> Pipeline:
     """Median imputation then population scaling of the numeric columns,
     most-frequent imputation then one-hot encoding of the categorical ones,
     assembled in that order into one array<double>."""
-    num_imp = [f"_imp_{c}" for c in numeric]
-    num_scaled = [f"_sc_{c}" for c in numeric]
-    cat_imp = [f"_imp_{c}" for c in categorical]
-    cat_vec = [f"_oh_{c}" for c in categorical]
+    num_imp, num_scaled = _prefixed("imp", numeric), _prefixed("sc", numeric)
+    cat_imp, cat_vec = _prefixed("imp", categorical), _prefixed("oh", categorical)
     return Pipeline(stages=[
         MedianImputer(inputCols=list(numeric), outputCols=num_imp),
         PopulationScaler(inputCols=num_imp, outputCols=num_scaled),
@@ -281,5 +288,56 @@ def feature_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES,
     ])
 
 
+def _scale_after_imputation(row, c: str, median: float | None) -> list[float | None]:
+    """Mean and population deviation of a column once its missing values are the median."""
+    n, missing = row[f"n_{c}"], row["_rows"] - row[f"n_{c}"]
+    if not n:
+        return [None, None]
+    if row[f"low_{c}"] == row[f"high_{c}"]:
+        return [median, 0.0]
+    rows, gap = n + missing, median - row[f"mean_{c}"]
+    variance = (row[f"var_{c}"] * n + gap * gap * n * missing / rows) / rows
+    return [row[f"mean_{c}"] + gap * missing / rows, math.sqrt(variance)]
+
+
+def fit_feature_pipeline(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
+                         categorical: Sequence[str] = CATEGORICAL_FEATURES,
+                         output: str = "features") -> PipelineModel:
+    """What ``feature_pipeline(...).fit(df)`` gives, in fewer passes over the rows.
+
+    Fitted one after another, each stage reads the table again, transformed by those
+    before it.  Here the scaler follows from the moments of the present values and the
+    number of missing ones, and one table of value counts gives both the most
+    frequent values and the categories.  Each pass reads only the columns it needs.
+    """
+    quantiles = exact_quantiles(unpivot_values(df, numeric), "value", [0.5], ["column_name"])
+    medians = {r["column_name"]: r["quantile"] for r in quantiles.collect()}
+    aggregates = [F.count(F.lit(1)).alias("_rows")]
+    for c in numeric:
+        x = _num(df, c)
+        aggregates += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"mean_{c}"),
+                       F.var_pop(x).alias(f"var_{c}"), F.min(x).alias(f"low_{c}"),
+                       F.max(x).alias(f"high_{c}")]
+    row = df.agg(*aggregates).first()
+    scales = {f"_imp_{c}": _scale_after_imputation(row, c, medians.get(c)) for c in numeric}
+
+    counts: dict[str, dict[str, int]] = {c: {} for c in categorical}
+    for r in _category_counts(df, categorical):
+        counts[r["column_name"]][r["value"]] = r["count"]
+    modes = {c: min(found, key=lambda v: (-found[v], _code_point_key(v)))
+             for c, found in counts.items() if found}
+    categories = {f"_imp_{c}": sorted(found, key=_code_point_key) for c, found in counts.items()}
+
+    num_imp, num_scaled = _prefixed("imp", numeric), _prefixed("sc", numeric)
+    cat_imp, cat_vec = _prefixed("imp", categorical), _prefixed("oh", categorical)
+    return PipelineModel([
+        MedianImputerModel(inputCols=list(numeric), outputCols=num_imp, stats=json.dumps(medians)),
+        PopulationScalerModel(inputCols=num_imp, outputCols=num_scaled, stats=json.dumps(scales)),
+        ModeImputerModel(inputCols=list(categorical), outputCols=cat_imp, stats=json.dumps(modes)),
+        OneHotModel(inputCols=cat_imp, outputCols=cat_vec, stats=json.dumps(categories)),
+        ArrayAssembler(inputCols=num_scaled + cat_vec, outputCol=output),
+    ])
+
+
 def load_feature_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)

@@ -63,7 +63,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rows_path = join_path(out, "feature_rows")
     rows.write.mode("errorifexists").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    fitted = pre.feature_pipeline().fit(rows)
+    fitted = pre.fit_feature_pipeline(rows)
     path = join_path(out, "model")
     fitted.write().save(path)
     return PipelineModel.load(path).transform(rows).select("transaction_id", "customer_id",

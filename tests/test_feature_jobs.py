@@ -3,6 +3,8 @@ behaviour of fitted models on other tables."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from riskspark.operators import preprocessing as pre
@@ -43,3 +45,21 @@ def test_fixture_values(spark, tmp_path):
     other = spark.createDataFrame([("z",), ("b",), (None,)], "c string")
     vecs = [r.c_vec for r in loaded.transform(other).collect()]
     assert vecs == [[0.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
+
+
+def test_combined_fit_equals_the_stages_fitted_in_turn(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, float("nan"), rng.lognormvariate(3, 2)]), rng.choice([None, 0.1]), None,
+             rng.choice(["b", "a", "\u00e9", "", None]), None) for _ in range(400)]
+    df = spark.createDataFrame(rows, "x double, constant double, nothing double, c string, none string")
+    columns = (["x", "constant", "nothing"], ["c", "none"])
+    together = pre.fit_feature_pipeline(df, *columns)
+    in_turn = pre.feature_pipeline(*columns).fit(df)
+    for one, other in zip(together.stages[:4], in_turn.stages[:4]):
+        assert one.getInputCols() == other.getInputCols() and one.getOutputCols() == other.getOutputCols()
+        got, want = one.fitted(), other.fitted()
+        if isinstance(one, pre.PopulationScalerModel):
+            got, want = ({k: pytest.approx(v, rel=1e-9) if v[0] is not None else v
+                          for k, v in got.items()}, want)
+        assert got == want
+    assert [len(r.features) for r in together.transform(df).select("features").collect()] == [7] * 400
