@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 _KEY, _NODE = "_sort_key", "_node"
-# Bits left over after each level of the tree: the first level keeps sign, exponent
-# and 10 bits of the fraction, each further one adds 14 bits, so that a node has at
-# most 16,384 children.
-_STEP = 14
-_LEVELS = (42, 28, 14, 0)
+# Bits left over after each level of the search for a rank.  The first keeps sign,
+# exponent and 6 bits of the fraction: few ranges, each of which is compared with all
+# wanted ranks.  A further level splits a range into 65,536 at most.
+_LEVELS = (46, 30, 15, 0)
+# Bits by which pairs are compared at a time: three levels cover a whole key.
+_STEP = 21
 _FRACTION = 2 ** 52
 _SMALLEST_NORMAL = 2.0 ** -1022
 _SMALLEST = 2.0 ** -1074
@@ -77,7 +78,10 @@ def exact_quantiles(long_df: DataFrame, value_col: str, probs: Sequence[float],
     g = list(group_cols)
     probs = sorted({float(p) for p in probs})
     values = long_df.select(*g, F.col(value_col).cast("double").alias("_x"))
-    values = with_sort_key(values.where(F.col("_x").isNotNull() & ~F.isnan("_x")), "_x").drop("_x")
+    values = with_sort_key(values.where(F.col("_x").isNotNull() & ~F.isnan("_x")), "_x")
+    # No key is null here.  Saying so keeps Spark from working each out again to test it
+    # before a join.
+    values = values.select(*g, F.coalesce(_KEY, F.lit(0)).alias(_KEY))
 
     # (group, position) of each wanted value: its key, or the range and the rank inside it.
     found: dict[tuple, int] = {}
@@ -179,8 +183,8 @@ def pairs_won(df: DataFrame, score: str, first: Column, second: Column,
     nodes = nodes.groupBy(*g, _NODE).agg(F.count_if(first).alias("firsts"),
                                          F.count_if(second).alias("seconds"))
     nodes = nodes.withColumn("won", F.col("firsts").cast("double") * F.col("seconds") * 0.5)
-    for level in _LEVELS:
-        parent = F.shiftright(_NODE, _STEP) if level else F.lit(0).cast("bigint")
+    for above in (True, True, False):
+        parent = F.shiftright(_NODE, _STEP) if above else F.lit(0).cast("bigint")
         nodes = nodes.withColumn("_parent", parent)
         lower = Window.partitionBy(*g, "_parent").orderBy(_NODE).rowsBetween(
             Window.unboundedPreceding, -1)
