@@ -14,8 +14,10 @@ import math
 import struct
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 _KEY, _NODE = "_sort_key", "_node"
@@ -123,7 +125,15 @@ def exact_quantiles(long_df: DataFrame, value_col: str, probs: Sequence[float],
         out.append((*group, p, low if low == high else low + (high - low) * share))
     schema = StructType([long_df.schema[c] for c in g]
                         + [StructField("p", DoubleType()), StructField("quantile", DoubleType())])
-    return long_df.sparkSession.createDataFrame(out, schema)
+    return _small_table(long_df.sparkSession, out, schema)
+
+
+def _small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """The rows as part of the plan.  A list given to Spark as it is would start Python workers."""
+    arrow = to_arrow_schema(schema)
+    columns = list(zip(*rows)) or [()] * len(arrow)
+    table = pa.table([pa.array(c, f.type) for c, f in zip(columns, arrow)], names=arrow.names)
+    return spark.createDataFrame(table, schema)
 
 
 def _counted(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
@@ -159,8 +169,8 @@ def _split_ranges(values: DataFrame, g: list[str], asked: list[tuple], coarse: i
     Both small tables have at most two rows for each group and probability."""
     spark = values.sparkSession
     fields = [values.schema[c] for c in g] + [StructField("_parent", LongType())]
-    parents = spark.createDataFrame(list({a[:-1] for a in asked}), StructType(fields))
-    ranks = spark.createDataFrame(asked, StructType([*fields, StructField("_rank", LongType())]))
+    parents = _small_table(spark, list({a[:-1] for a in asked}), StructType(fields))
+    ranks = _small_table(spark, asked, StructType([*fields, StructField("_rank", LongType())]))
     keys = [*g, "_parent"]
     inside = values.withColumn("_parent", F.shiftright(_KEY, coarse)).join(
         F.broadcast(parents), keys)
