@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskspark.llm import bpe, language, repeats
+from riskspark.llm import nearest as nearest_vectors
 from riskspark.llm.decontamination import items_found
 from riskspark.llm.elias_fano import EliasFano
 from riskspark.llm.language import fit_languages
@@ -167,6 +168,22 @@ def test_nearest_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert nearest(spark, rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_meet_each_block_once_without_a_broadcast(spark, monkeypatch):
+    """Many blocks times many queries must neither pass through the driver nor repeat the blocks."""
+    for name, size in (("BLOCK", 40), ("QUERIES", 7), ("GROUPS", 2)):
+        monkeypatch.setattr(nearest_vectors, name, size)
+    points = np.random.default_rng(5).standard_normal((400, 8))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest(spark, rows, F.col("vec_id") % 4 == 0, k=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 1 and " MapInArrow" not in plan
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    apart = np.linalg.norm(points[:, None] - points[None], axis=2) + np.diag(np.full(400, np.inf))
+    assert got == {i: apart[i].argsort()[:5].tolist() for i in range(0, 400, 4)}
+
+
 def test_languages_on_held_out_texts(spark, none):
     # Two made-up languages with syllables of their own.
     make = lambda kinds, seed: " ".join("".join(random.Random(seed * 99 + i + j).choice(kinds) for j in range(3)) for i in range(40))
