@@ -5,8 +5,9 @@ and ``standardization=False``: Spark minimises mean log-loss + regParam/2 *
 |w|^2, which is the C-penalised objective divided by n.  The forest is
 Spark's ``RandomForestClassifier``.  Spark has no smallest size of a node to
 split; trees are grown without one, and splits of smaller nodes are cut from the
-fitted trees.  So one fit serves every such size in the grid search, which
-cross-validates over the stored folds.
+fitted trees.  Lower depths and fewer trees are cut from a fitted forest too.  So
+the grid search, which cross-validates over the stored folds, grows one forest a
+fold for each size of leaves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from multiprocessing.pool import ThreadPool
 from statistics import fmean, pstdev
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, RandomForestClassificationModel,
@@ -82,28 +85,67 @@ def _setting_params(setting: dict) -> dict:
             "minInstancesPerNode": setting["min_samples_leaf"]}
 
 
-def without_small_splits(grown: RandomForestClassificationModel, min_samples_split: int,
-                         folder: str) -> RandomForestClassificationModel:
-    """The forest with every node of fewer than ``min_samples_split`` rows made a leaf.
-
-    Such a node could not have been split, and its children change no other
-    node, so the trees are those that growing with the limit gives.  The work is
-    done on the node table of the saved model, kept in ``folder``, where a node
+def _cut_tree(min_samples_split: int, max_depth: int):
+    """From one tree's node table to that of the same tree grown within the limits."""
+    def cut(tree: pa.Table) -> pa.Table:
+        tree = tree.take(pa.array(np.argsort(tree.column("id").to_numpy())))
+        node = tree.column("nodeData").combine_chunks()
+        left, right, prediction, rows = (np.array(node.field(c)) for c in ("leftChild", "rightChild", "prediction", "rawCount"))
+        may_split = (left >= 0) & (rows >= min_samples_split)
+        levels = [np.array([0])]
+        while len(levels) <= max_depth and may_split[levels[-1]].any():
+            inner = levels[-1][may_split[levels[-1]]]
+            levels.append(np.concatenate([left[inner], right[inner]]))
+        split, kept = np.zeros(len(left), bool), np.zeros(len(left), bool)
+        for level in reversed(levels[:-1]):  # as in growing, two leaves of one class are joined
+            inner = level[may_split[level]]
+            one, two = left[inner], right[inner]
+            split[inner] = split[one] | split[two] | (prediction[one] != prediction[two])
+        kept[0] = True
+        for level in levels[:-1]:
+            inner = level[split[level] & kept[level]]
+            kept[left[inner]] = kept[right[inner]] = True
+        place = np.cumsum(kept) - 1
+        new = {"id": place, "leftChild": np.where(split, place[left], -1), "rightChild": np.where(split, place[right], -1)}
+        fields = [pa.array(new[f.name], f.type) if f.name in new else node.field(f.name) for f in node.type]
+        nodes = pa.StructArray.from_arrays(fields, fields=list(node.type))
+        return pa.table({"treeID": tree.column("treeID"), "nodeData": nodes}).filter(pa.array(kept))
+
+    return cut
+
+
+def cut_forest(saved: str, cut: str, min_samples_split: int = 2, max_depth: int = MAX_TREE_DEPTH,
+               trees: int | None = None) -> RandomForestClassificationModel:
+    """The forest saved in ``saved`` as if grown within lower limits; written to ``cut``.
+
+    A node of fewer than ``min_samples_split`` rows, or at ``max_depth``, could not
+    have been split, and its children change no other node.  Trees are drawn
+    independently, so the first ``trees`` of them are a forest of that size.  The
+    work is done on the node table of the saved model, tree by tree, where a node
     counts the rows drawn for its tree.
     """
-    grown.write().save(join_path(folder, "grown"))
     spark = SparkSession.active()
-    node = F.col("nodeData")
-    small = node["rawCount"] < min_samples_split
-    for side in ("leftChild", "rightChild"):
-        node = node.withField(side, F.when(small, -1).otherwise(F.col("nodeData")[side]))
-    cut = join_path(folder, "cut")
-    spark.read.parquet(join_path(folder, "grown", "data")).withColumn("nodeData", node).write.parquet(join_path(cut, "data"))
-    spark.read.parquet(join_path(folder, "grown", "treesMetadata")).write.parquet(join_path(cut, "treesMetadata"))
-    spark.read.text(join_path(folder, "grown", "metadata")).write.text(join_path(cut, "metadata"))
+    first = lambda table, number: table if trees is None else table.where(F.col(number) < trees)
+    nodes = first(spark.read.parquet(join_path(saved, "data")), "treeID")
+    schema = nodes.schema
+    nodes.withColumn("id", F.col("nodeData.id")).groupBy("treeID").applyInArrow(
+        _cut_tree(min_samples_split, max_depth), schema).write.parquet(join_path(cut, "data"))
+    first(spark.read.parquet(join_path(saved, "treesMetadata")), "_1").write.parquet(join_path(cut, "treesMetadata"))
+    about = spark.read.text(join_path(saved, "metadata"))
+    if trees is not None:
+        about = about.select(F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{trees}').alias("value"))
+    about.write.text(join_path(cut, "metadata"))
     return RandomForestClassificationModel.load(cut)
 
 
+def without_small_splits(grown: RandomForestClassificationModel, min_samples_split: int,
+                         folder: str) -> RandomForestClassificationModel:
+    """The forest with every node of fewer than ``min_samples_split`` rows made a
+    leaf; the steps are kept in ``folder``."""
+    grown.write().save(join_path(folder, "grown"))
+    return cut_forest(join_path(folder, "grown"), join_path(folder, "cut"), min_samples_split)
+
+
 def forest(features: Sequence[str] = FEATURES, label: str = LABEL,
            seed: int = SEED) -> RandomForestClassifier:
     """The forest estimator.  One feature is drawn per split (the square root
@@ -116,6 +158,11 @@ def forest(features: Sequence[str] = FEATURES, label: str = LABEL,
                                   checkpointInterval=10)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """The rows spread over all cores: a small table comes in few files, but growing trees on it is long work."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
+
+
 def _fitted(rf: RandomForestClassifier, setting: dict, train: DataFrame) -> RandomForestClassificationModel:
     return rf.copy({rf.getParam(k): v for k, v in _setting_params(setting).items()}).fit(train)
 
@@ -130,7 +177,7 @@ def fit_forest(train: DataFrame, setting: dict, features: Sequence[str] = FEATUR
                label: str = LABEL, seed: int = SEED, folder: str | None = None) -> PipelineModel:
     """A forest of one setting; the steps of its making are kept in ``folder``, a new one if not given."""
     assembler = _assembler(features)
-    grown = _fitted(forest(features, label, seed), setting, assembler.transform(complete_rows(train, features)))
+    grown = _fitted(forest(features, label, seed), setting, _dealt(assembler.transform(complete_rows(train, features))))
     folder = folder or run_dir(SparkSession.active(), "forest")
     return PipelineModel(stages=[assembler, _limited(grown, setting, folder)])
 
@@ -150,28 +197,39 @@ def grid_search(train_with_folds: DataFrame, grid: dict = GRID, features: Sequen
     column.  Returns one dict per setting, in grid order, with ``mean_auc``,
     ``std_auc`` (population) and ``is_best`` (highest mean, earliest on a tie).
 
-    Settings that differ only in ``min_samples_split`` share a fit.
+    A fold's forest is grown once for each size of leaves, with the most trees and
+    the greatest depth of the grid; all other settings are cut from it.
     """
     folder = folder or run_dir(SparkSession.active(), "forest-grid")
-    data = _assembler(features).transform(complete_rows(train_with_folds, features)).select("_features", label, "fold").persist()
+    data = _assembler(features).transform(complete_rows(train_with_folds, features)).select("_features", label, "fold")
+    data = _dealt(data).persist()
     settings = grid_settings(grid)
     folds = sorted(r.fold for r in data.select("fold").distinct().collect())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label,
                                               metricName="areaUnderROC", numBins=0)
-    grown = grid_settings({**grid, "min_samples_split": grid["min_samples_split"][:1]})
+    depth = lambda s: _setting_params(s)["maxDepth"]
+    largest = {"max_depth": max(map(depth, settings)), "n_estimators": max(grid["n_estimators"])}
+
+    def grow(job: tuple[int, int]) -> str:
+        fold, leaf = job
+        path = join_path(folder, f"grown-{fold}-{leaf}")
+        _fitted(forest(features, label, seed), {**largest, "min_samples_leaf": leaf}, data.where(F.col("fold") != fold)).write().save(path)
+        return path
 
-    def scores(job: tuple[int, tuple[int, dict]]) -> list[tuple[int, float]]:
-        fold, (number, base) = job
-        model = _fitted(forest(features, label, seed), base, data.where(F.col("fold") != fold))
-        held_out = data.where(F.col("fold") == fold)
-        of = [(i, s) for i, s in enumerate(settings) if {**s, "min_samples_split": base["min_samples_split"]} == base]
-        return [(i, evaluator.evaluate(_limited(model, s, join_path(folder, f"{number}-{fold}-{i}")).transform(held_out))) for i, s in of]
+    def score(job: tuple[int, int]) -> float:
+        fold, i = job
+        s = settings[i]
+        model = cut_forest(grown[fold, s["min_samples_leaf"]], join_path(folder, f"{i}-{fold}"), s["min_samples_split"], depth(s), s["n_estimators"])
+        return evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
 
     found: dict[int, list[float]] = {i: [] for i in range(len(settings))}
     with ThreadPool(parallelism) as pool:
-        for some in pool.imap(inheritable_thread_target(SparkSession.active())(scores), itertools.product(folds, enumerate(grown))):
-            for i, auc in some:
-                found[i].append(auc)
+        in_session = inheritable_thread_target(SparkSession.active())
+        fits = list(itertools.product(folds, grid["min_samples_leaf"]))
+        grown = dict(zip(fits, pool.map(in_session(grow), fits, chunksize=1)))
+        jobs = list(itertools.product(folds, found))
+        for (_, i), auc in zip(jobs, pool.map(in_session(score), jobs, chunksize=1)):
+            found[i].append(auc)
     data.unpersist()
     best = max(found, key=lambda i: (fmean(found[i]), -i))
     return [{**s, "mean_auc": fmean(found[i]), "std_auc": pstdev(found[i]), "is_best": i == best}

@@ -115,6 +115,26 @@ def test_grid_shares_fits_and_keeps_every_setting(spark, split_mid, tmp_path):
     assert found[2]["mean_auc"] != found[3]["mean_auc"]
 
 
+def test_smaller_forests_are_cut_from_a_grown_one(spark, tmp_path):
+    rows = [(float(i % 97), float(i % 31), int(i % 97 > 40) ^ int(i % 7 == 0)) for i in range(600)]
+    df = tr.VectorAssembler(inputCols=["x", "y"], outputCol="_features").transform(spark.createDataFrame(rows, "x double, y double, is_high_risk int"))
+    forest = tr.forest(["x", "y"]).setBootstrap(False).setFeatureSubsetStrategy("all").setNumTrees(4)
+    forest.setMaxDepth(12).fit(df).write().save(str(tmp_path / "grown"))
+    cut = tr.cut_forest(str(tmp_path / "grown"), str(tmp_path / "cut"), max_depth=3, trees=2)
+    grown = forest.setMaxDepth(3).setNumTrees(2).fit(df)
+    assert cut.getNumTrees == 2 and [t.toDebugString.split("\n", 1)[1] for t in cut.trees] == [
+        t.toDebugString.split("\n", 1)[1] for t in grown.trees]
+
+
+def test_grid_grows_one_forest_for_each_fold_and_leaf_size(spark, split_mid, tmp_path, monkeypatch):
+    fits, fitted = [], tr._fitted
+    monkeypatch.setattr(tr, "_fitted", lambda rf, setting, train: fits.append(setting) or fitted(rf, setting, train))
+    grid = {"max_depth": [2, 4], "min_samples_leaf": [1, 2], "min_samples_split": [2], "n_estimators": [2, 4]}
+    train = spark.createDataFrame(split_mid[split_mid["split"] == "train"])
+    assert len(tr.grid_search(train, grid, folder=str(tmp_path / "grid"))) == 8
+    assert len(fits) == 6 and {(s["max_depth"], s["n_estimators"]) for s in fits} == {(4, 4)}
+
+
 def test_latest_winner_scores_every_customer(spark, odd_dir, sf_small, tmp_path):
     """The newest run over the same transactions is used; customers without a time stay, unscored."""
     train = build_labelled_table(spark, odd_dir, str(tmp_path / "t"))
