@@ -201,9 +201,17 @@ def test_languages_on_held_out_texts(spark, none):
     assert test.select(unknown("text").alias("f")).first().f.language == "und"
 
 
-def test_rare_languages_reject_noise_too(spark, monkeypatch):
+def test_limits_come_from_every_labelled_text(spark, monkeypatch):
+    shared, make = [], language._identify
+    monkeypatch.setattr(language, "_identify", lambda models: shared.append(models.value) or make(models))
+    texts = [f"{'abab ' * 9}{i}" if i % 9 else f"{'abab ' * 9}{sentence(i, 9)} {i}" for i in range(9000)]
+    fit_languages(spark, spark.createDataFrame([(t, "made up") for t in texts + texts[:3000]], "text string, lang string"))
+    models = shared[-1][0]
+    assert models.mean[0] == pytest.approx(np.mean([r["cross_entropy"] for r in models.identify(texts)]), rel=1e-3)
+
+
+def test_rare_languages_reject_noise_too(spark):
     # Two made-up languages, one of them rare, and letters of the rare one in random order.
-    monkeypatch.setattr(language, "CALIBRATION_ROWS", 3)
     make = lambda kinds, seed: " ".join("".join(random.Random(seed * 99 + i + j).choice(kinds) for j in range(3)) for i in range(60))
     rows = [(make(["tho", "wer", "ing", "sha"], i), "one") for i in range(400)] + [(make(["qui", "eau", "ion", "lle"], i), "two") for i in range(6)]
     found = fit_languages(spark, spark.createDataFrame(rows, "text string, lang string"))
