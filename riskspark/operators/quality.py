@@ -10,14 +10,20 @@ from riskspark.functions.columns import nan_to_null
 from riskspark.functions.stats import exact_quantiles
 
 
-def dedup_transactions(tx: DataFrame) -> DataFrame:
+# Rows that one de-duplicating task should hold at most.
+ROWS_PER_TASK = 250_000
+
+
+def dedup_transactions(tx: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per transaction_id.  Resent copies are identical rows, so
     de-duplicating whole rows keeps exactly one per id; it runs as a hash
-    aggregate with map-side combining (de-duplicating on the id alone would
-    need a sort-based ``first()`` of every string column).  NaN amounts are
-    kept as they are (Spark groups NaN with NaN).  The shuffle is on a
-    near-unique key, so it has no hot partitions."""
-    return tx.dropDuplicates()
+    aggregate (de-duplicating on the id alone would need a sort-based
+    ``first()`` of every string column).  NaN amounts are kept as they are
+    (Spark groups NaN with NaN).  Rows are dealt by their id first, to as many
+    tasks as the table needs, so no task's table of rows grows with the input;
+    the key is near-unique, so there are no hot partitions."""
+    tasks = max(tx.count() // rows_per_task + 1, tx.sparkSession.sparkContext.defaultParallelism)
+    return tx.repartition(tasks, "transaction_id").dropDuplicates()
 
 
 def amount_value_consistency(tx: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -4,7 +4,9 @@ on the odd copy (nulls, NaN, repeated rows, stray spellings)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskspark.operators import quality
 from riskspark.plans import customers, result_sql
 from tests.compare import assert_same, duck
 
@@ -72,3 +74,10 @@ def test_salted_join_back_matches(spark, odd_dir):
     salted = cust.transaction_feature_rows(tx, rows_per_salt=50)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_deduplication_deals_rows_to_as_many_tasks_as_they_need(spark):
+    rows = spark.range(3000).select((F.col("id") % 2000).cast("string").alias("transaction_id"), F.lit(float("nan")).alias("amount"))
+    once = quality.dedup_transactions(rows, rows_per_task=100)
+    assert once.count() == 2000 and once.select("transaction_id").distinct().count() == 2000
+    assert once.rdd.getNumPartitions() == 31
