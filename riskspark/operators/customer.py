@@ -10,6 +10,7 @@ a map-side maximum, instead of a join.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -301,22 +302,26 @@ def transaction_feature_rows(tx: DataFrame, rows_per_salt: int = ROWS_PER_SALT)
                          "transaction_day", "product_category", "channel_id", "provider_id")
 
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
+# Relative standard deviation of the HyperLogLog distinct counts.
 APPROX_RSD = 0.01
 # Sketch accuracy of the approximate threshold: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 
 
 def approx_behaviour_features(tx: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """behaviour_features with HyperLogLog++ distinct counts of products and
+    """behaviour_features with HyperLogLog distinct counts of products and
     channels: mergeable sketches instead of the row expansion that exact
-    distinct aggregates need."""
+    distinct aggregates need.  A sketch takes only as much memory as its
+    customer's values need, so many customers fit one task."""
     check_transactions(tx, _BEHAVIOUR_REQUIRED + ("channel_id",))
+    bits = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches pass over empty text, which counts as a value here.
+    distinct = lambda name: F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(name)), bits))
     rolled = tx.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.col("fraud_result").cast("bigint")).alias("fraud_count"),
-        F.approx_count_distinct("product_id", rsd).alias("unique_products"),
-        F.approx_count_distinct("channel_id", rsd).alias("unique_channels"),
+        distinct("product_id").alias("unique_products"),
+        distinct("channel_id").alias("unique_channels"),
         F.avg(F.hour(utc_clock(tx, TIME)).cast("double")).alias("avg_transaction_hour"))
     rolled = _behaviour_columns(rolled)
     return rolled.select(CUSTOMER, "fraud_count", "total_transactions", "fraud_rate",

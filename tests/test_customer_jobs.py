@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.operators import quality
+from riskspark.operators import customer, quality
 from riskspark.plans import customers, result_sql
 from tests.compare import assert_same, duck
 
@@ -81,3 +81,13 @@ def test_deduplication_deals_rows_to_as_many_tasks_as_they_need(spark):
     once = quality.dedup_transactions(rows, rows_per_task=100)
     assert once.count() == 2000 and once.select("transaction_id").distinct().count() == 2000
     assert once.rdd.getNumPartitions() == 31
+
+
+def test_approximate_counts_of_many_customers_fit_one_task(spark):
+    """Every customer has two products, the empty text among them, and no channel."""
+    rows = spark.range(20000).selectExpr(
+        "concat('C', id div 2) customer_id", "if(id % 2 = 0, '', 'P') product_id", "cast(null as string) channel_id",
+        "0 fraud_result", "timestamp'2026-01-01 10:00:00' transaction_start_time", "1.0D amount")
+    found = customer.approx_behaviour_features(rows)
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.select("unique_products", "unique_channels").distinct().collect()] == [(2, 0)]
