@@ -2,18 +2,26 @@
 
 Logistic regression is Spark's L-BFGS solver with ``regParam = 1 / (C * n)``
 and ``standardization=False``: Spark minimises mean log-loss + regParam/2 *
-|w|^2, which is the C-penalised objective divided by n.  The forest is
-Spark's ``RandomForestClassifier``.  Spark has no smallest size of a node to
-split; trees are grown without one, and splits of smaller nodes are cut from the
-fitted trees.  Lower depths and fewer trees are cut from a fitted forest too.  So
-the grid search, which cross-validates over the stored folds, grows one forest a
-fold for each size of leaves.
+|w|^2, which is the C-penalised objective divided by n.
+
+The forest is a ``RandomForestClassificationModel``.  Like Spark's own, its trees
+compare each feature with at most 31 values, so rows between the same values are
+alike to them.  Spark counts those rows once, by class, and each tree draws its
+rows from the counts: Poisson(1) times a row is Poisson(n) times n of them.  The
+work of a tree then depends on the number of such cells (for three features at
+most 32,768), not on the number of rows, and the trees spread over all tasks.
+
+Trees are grown without a smallest size of a node to split, and splits of smaller
+nodes are cut from them; so are lower depths and fewer trees.  So the grid search,
+which cross-validates over the stored folds, grows one forest a fold for each size
+of leaves.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from multiprocessing.pool import ThreadPool
 from statistics import fmean, pstdev
 
@@ -23,12 +31,14 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, RandomForestClassificationModel,
                                        RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.stats import quantile_columns
+from riskspark.operators.woe import bin_of
 from riskspark.session import join_path, run_dir
 
 FEATURES = ["recency", "frequency", "monetary_total"]
@@ -36,6 +46,8 @@ LABEL = "is_high_risk"
 SEED = 42
 # Spark caps tree depth at 30; an unlimited depth becomes the cap.
 MAX_TREE_DEPTH = 30
+# Ranges of a feature that a forest tells apart.
+BINS = 32
 
 # The forest grid: tree count, depth (None = unlimited), split and leaf sizes.
 GRID = {
@@ -85,26 +97,33 @@ def _setting_params(setting: dict) -> dict:
             "minInstancesPerNode": setting["min_samples_leaf"]}
 
 
+def _splits(node: pa.StructArray, min_samples_split: int, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which nodes of a tree, in order of their ids, are split within the limits, and which are left."""
+    left, right, prediction, rows = (np.array(node.field(c)) for c in ("leftChild", "rightChild", "prediction", "rawCount"))
+    may_split = (left >= 0) & (rows >= min_samples_split)
+    levels = [np.array([0])]
+    while len(levels) <= max_depth and may_split[levels[-1]].any():
+        inner = levels[-1][may_split[levels[-1]]]
+        levels.append(np.concatenate([left[inner], right[inner]]))
+    split, kept = np.zeros(len(left), bool), np.zeros(len(left), bool)
+    for level in reversed(levels[:-1]):  # two leaves of one class are joined
+        inner = level[may_split[level]]
+        one, two = left[inner], right[inner]
+        split[inner] = split[one] | split[two] | (prediction[one] != prediction[two])
+    kept[0] = True
+    for level in levels[:-1]:
+        inner = level[split[level] & kept[level]]
+        kept[left[inner]] = kept[right[inner]] = True
+    return split & kept, kept
+
+
 def _cut_tree(min_samples_split: int, max_depth: int):
     """From one tree's node table to that of the same tree grown within the limits."""
     def cut(tree: pa.Table) -> pa.Table:
         tree = tree.take(pa.array(np.argsort(tree.column("id").to_numpy())))
         node = tree.column("nodeData").combine_chunks()
-        left, right, prediction, rows = (np.array(node.field(c)) for c in ("leftChild", "rightChild", "prediction", "rawCount"))
-        may_split = (left >= 0) & (rows >= min_samples_split)
-        levels = [np.array([0])]
-        while len(levels) <= max_depth and may_split[levels[-1]].any():
-            inner = levels[-1][may_split[levels[-1]]]
-            levels.append(np.concatenate([left[inner], right[inner]]))
-        split, kept = np.zeros(len(left), bool), np.zeros(len(left), bool)
-        for level in reversed(levels[:-1]):  # as in growing, two leaves of one class are joined
-            inner = level[may_split[level]]
-            one, two = left[inner], right[inner]
-            split[inner] = split[one] | split[two] | (prediction[one] != prediction[two])
-        kept[0] = True
-        for level in levels[:-1]:
-            inner = level[split[level] & kept[level]]
-            kept[left[inner]] = kept[right[inner]] = True
+        left, right = (np.array(node.field(c)) for c in ("leftChild", "rightChild"))
+        split, kept = _splits(node, min_samples_split, max_depth)
         place = np.cumsum(kept) - 1
         new = {"id": place, "leftChild": np.where(split, place[left], -1), "rightChild": np.where(split, place[right], -1)}
         fields = [pa.array(new[f.name], f.type) if f.name in new else node.field(f.name) for f in node.type]
@@ -124,18 +143,27 @@ def cut_forest(saved: str, cut: str, min_samples_split: int = 2, max_depth: int
     work is done on the node table of the saved model, tree by tree, where a node
     counts the rows drawn for its tree.
     """
+    nodes = SparkSession.active().read.parquet(join_path(saved, "data"))
+    nodes = nodes if trees is None else nodes.where(F.col("treeID") < trees)
+    return _stored_forest(_cut(nodes, min_samples_split, max_depth), saved, cut, trees)
+
+
+def _cut(nodes: DataFrame, min_samples_split: int, max_depth: int) -> DataFrame:
+    return nodes.withColumn("id", F.col("nodeData.id")).groupBy("treeID").applyInArrow(
+        _cut_tree(min_samples_split, max_depth), nodes.schema)
+
+
+def _stored_forest(nodes: DataFrame, like: str, path: str, trees: int | None = None) -> RandomForestClassificationModel:
+    """The forest of these nodes, written to ``path``, with the parameters of the one saved in ``like``."""
     spark = SparkSession.active()
-    first = lambda table, number: table if trees is None else table.where(F.col(number) < trees)
-    nodes = first(spark.read.parquet(join_path(saved, "data")), "treeID")
-    schema = nodes.schema
-    nodes.withColumn("id", F.col("nodeData.id")).groupBy("treeID").applyInArrow(
-        _cut_tree(min_samples_split, max_depth), schema).write.parquet(join_path(cut, "data"))
-    first(spark.read.parquet(join_path(saved, "treesMetadata")), "_1").write.parquet(join_path(cut, "treesMetadata"))
-    about = spark.read.text(join_path(saved, "metadata"))
+    nodes.write.parquet(join_path(path, "data"))
+    about_trees, about = spark.read.parquet(join_path(like, "treesMetadata")), spark.read.text(join_path(like, "metadata"))
     if trees is not None:
+        about_trees = about_trees.where(F.col("_1") < trees)
         about = about.select(F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{trees}').alias("value"))
-    about.write.text(join_path(cut, "metadata"))
-    return RandomForestClassificationModel.load(cut)
+    about_trees.write.parquet(join_path(path, "treesMetadata"))
+    about.write.text(join_path(path, "metadata"))
+    return RandomForestClassificationModel.load(path)
 
 
 def without_small_splits(grown: RandomForestClassificationModel, min_samples_split: int,
@@ -148,38 +176,127 @@ def without_small_splits(grown: RandomForestClassificationModel, min_samples_spl
 
 def forest(features: Sequence[str] = FEATURES, label: str = LABEL,
            seed: int = SEED) -> RandomForestClassifier:
-    """The forest estimator.  One feature is drawn per split (the square root
-    of three, rounded down).  Each row's current node is cached between tree
-    levels instead of being found again by walking the trees, which halves
-    the cost of deep trees; the cache is checkpointed every 10 levels to the
-    session's checkpoint folder."""
+    """The forest estimator with the parameters that all settings share.  One feature
+    is drawn per split (the square root of three, rounded down)."""
     return RandomForestClassifier(featuresCol="_features", labelCol=label, seed=seed,
-                                  featureSubsetStrategy="1", cacheNodeIds=True,
-                                  checkpointInterval=10)
+                                  featureSubsetStrategy="1", maxBins=BINS)
+
+
+def _edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """The values that each feature is compared with: the middles between all of its
+    values if those are few, else quantiles of all rows."""
+    edges = {c: set() for c in features}
+    for r in quantile_columns(rows, features, [i / BINS for i in range(1, BINS)]).collect():
+        edges[r["column_name"]].add(r["quantile"])
+    for c in features:
+        values = sorted(r[0] for r in rows.select(c).distinct().limit(BINS + 1).collect())
+        if len(values) <= BINS:
+            edges[c] = {low / 2 + high / 2 for low, high in itertools.pairwise(values)}
+    return {c: sorted(filter(math.isfinite, edges[c])) for c in features}
+
 
+def _cells(train: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = ()) -> DataFrame:
+    """How many rows of each class a forest cannot tell apart: ``keys``, ``upto``
+    (for each feature the next value that it is compared with), ``rows_0``, ``rows_1``."""
+    rows = train.select(*keys, label, *[F.col(c).cast("double").alias(c) for c in features])
+    rows = complete_rows(rows, features).where(~F.greatest(*[F.isnan(c) for c in features], F.lit(False)))
+    upto = [F.element_at(F.array(*map(F.lit, [*edges, float("inf")])), bin_of(F.col(c), edges))
+            for c, edges in _edges(rows, features).items()]
+    return rows.groupBy(*keys, F.array(*upto).alias("upto")).agg(
+        *[F.count_if(F.col(label) == k).alias(f"rows_{k}") for k in (0, 1)])
 
-def _dealt(rows: DataFrame) -> DataFrame:
-    """The rows spread over all cores: a small table comes in few files, but growing trees on it is long work."""
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
 
+def _counted(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The cells in order: their values by feature, and their rows by class."""
+    table = cells.groupBy("upto").agg(F.sum("rows_0"), F.sum("rows_1")).orderBy("upto").toArrow()
+    upto, *rows = (c.combine_chunks() for c in table.columns)
+    return np.array(upto.to_pylist()), np.stack([np.array(r) for r in rows], axis=1)
 
-def _fitted(rf: RandomForestClassifier, setting: dict, train: DataFrame) -> RandomForestClassificationModel:
-    return rf.copy({rf.getParam(k): v for k, v in _setting_params(setting).items()}).fit(train)
 
+def _gini(rows: np.ndarray) -> np.ndarray:
+    """Gini impurity of nodes, times their rows."""
+    return 2 * rows[..., 0] * rows[..., 1] / np.maximum(rows.sum(axis=-1), 1)
 
-def _limited(grown: RandomForestClassificationModel, setting: dict, folder: str) -> RandomForestClassificationModel:
-    """The forest with the setting's limit on splits; a node of two leaves always has as many rows as those."""
-    least = setting["min_samples_split"]
-    return grown if least <= 2 * setting["min_samples_leaf"] else without_small_splits(grown, least, folder)
+
+def _grow(bins: np.ndarray, rows: np.ndarray, max_depth: int, least: int, draw: np.random.Generator) -> dict[str, np.ndarray]:
+    """One tree from its own draw of the rows, level by level; nodes are numbered in that order.
+
+    A node is split where it lowers the impurity most in one feature, drawn at random,
+    with at least ``least`` rows on either side.
+    """
+    rows, node, nodes, first, levels = draw.poisson(rows), np.zeros(len(bins), int), 1, 0, []
+    width = int(bins.max()) + 1
+    while nodes:
+        count = lambda at, size: np.stack([np.bincount(at, rows[:, k], size) for k in (0, 1)], axis=-1)
+        total, feature = count(node, nodes), draw.integers(bins.shape[1], size=nodes)
+        bin_, at, gain = bins[np.arange(len(bins)), feature[node]], np.zeros(nodes, int), np.full(nodes, -1.0)
+        mixed = np.flatnonzero(total.all(axis=1))
+        if len(levels) < max_depth and len(mixed) and width > 1:
+            below = count(node * width + bin_, nodes * width).reshape(nodes, width, 2)[mixed].cumsum(axis=1)[:, :-1]
+            above = total[mixed, None] - below
+            gains = (_gini(total[mixed])[:, None] - _gini(below) - _gini(above)) / total[mixed].sum(axis=1)[:, None]
+            gains[np.minimum(below.sum(axis=-1), above.sum(axis=-1)) < least] = -1
+            at[mixed], gain[mixed] = gains.argmax(axis=1), gains.max(axis=1)
+        split = gain > 1e-12
+        left = np.where(split, first + nodes + 2 * (np.cumsum(split) - 1), -1)
+        levels.append({"rows": total, "feature": feature, "at": at, "gain": gain, "left": left})
+        first, inner = first + nodes, split[node]
+        node = (left[node] - first + (bin_ > at[node]))[inner]
+        bins, rows, nodes = bins[inner], rows[inner], 2 * int(split.sum())
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+
+
+NODE = ("struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double, "
+        "leftChild: int, rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>")
+
+
+def _node_table(tree: dict[str, np.ndarray], values: list[np.ndarray]) -> pa.StructArray:
+    """The nodes of a tree as a saved forest holds them (NODE)."""
+    split, rows, size = tree["left"] >= 0, tree["rows"], tree["rows"].sum(axis=1)
+    number = lambda column: pa.array(column, pa.int32())
+    lists = lambda ends, flat: pa.ListArray.from_arrays(number(ends), pa.array(flat, pa.float64()))
+    limits = np.array([values[f][b] for f, b in zip(tree["feature"][split], tree["at"][split])], float)
+    where = pa.StructArray.from_arrays(
+        [number(np.where(split, tree["feature"], -1)), lists(np.append(0, np.cumsum(split)), limits), number(np.full(len(split), -1))],
+        ["featureIndex", "leftCategoriesOrThreshold", "numCategories"])
+    return pa.StructArray.from_arrays(
+        [number(np.arange(len(split))), pa.array((rows[:, 1] > rows[:, 0]).astype(float)), pa.array(_gini(rows) / np.maximum(size, 1)),
+         lists(2 * np.arange(len(split) + 1), rows.ravel()), pa.array(size.astype(np.int64)), pa.array(np.where(split, tree["gain"], -1.0)),
+         number(tree["left"]), number(np.where(split, tree["left"] + 1, -1)), where],
+        ["id", "prediction", "impurity", "impurityStats", "rawCount", "gain", "leftChild", "rightChild", "split"])
+
+
+def _fitted(rf: RandomForestClassifier, setting: dict, train: DataFrame) -> DataFrame:
+    """The trees that grow from the cells ``train``, one a row: ``treeID`` and ``nodes``."""
+    limits, seed = _setting_params(setting), rf.getSeed()
+    upto, rows = _counted(train)
+    if not len(rows):
+        raise ValueError("no training rows")
+    values, bins = zip(*(np.unique(column, return_inverse=True) for column in upto.T))
+    bins = np.stack(bins, axis=1)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (i for batch in batches for i in batch.column(0).to_pylist()):
+            nodes = _node_table(_grow(bins, rows, limits["maxDepth"], limits["minInstancesPerNode"], np.random.default_rng([seed, number])), values)
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(nodes)], pa.int32()), nodes)],
+                                             ["treeID", "nodes"])
+
+    spark = train.sparkSession
+    tasks = min(limits["numTrees"], 2 * spark.sparkContext.defaultParallelism)
+    return spark.range(0, limits["numTrees"], numPartitions=tasks).mapInArrow(grow, f"treeID int, nodes array<{NODE}>")
 
 
 def fit_forest(train: DataFrame, setting: dict, features: Sequence[str] = FEATURES,
                label: str = LABEL, seed: int = SEED, folder: str | None = None) -> PipelineModel:
     """A forest of one setting; the steps of its making are kept in ``folder``, a new one if not given."""
-    assembler = _assembler(features)
-    grown = _fitted(forest(features, label, seed), setting, _dealt(assembler.transform(complete_rows(train, features))))
-    folder = folder or run_dir(SparkSession.active(), "forest")
-    return PipelineModel(stages=[assembler, _limited(grown, setting, folder)])
+    spark, rf, limits = train.sparkSession, forest(features, label, seed), _setting_params(setting)
+    folder = folder or run_dir(spark, "forest")
+    trees = _fitted(rf, setting, _cells(train, features, label))
+    # A forest without splits brings the parameters; the grown trees take the place of its own.
+    bare = spark.createDataFrame([(Vectors.dense([0.0] * len(features)), k) for k in (0.0, 1.0)], ["_features", label])
+    rf.copy({rf.getParam(k): v for k, v in limits.items()}).fit(bare).write().save(join_path(folder, "bare"))
+    nodes = _cut(trees.select("treeID", F.explode("nodes").alias("nodeData")), setting["min_samples_split"], limits["maxDepth"])
+    return PipelineModel(stages=[_assembler(features), _stored_forest(nodes, join_path(folder, "bare"), join_path(folder, "forest"))])
 
 
 def probability_of_one(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -198,39 +315,69 @@ def grid_search(train_with_folds: DataFrame, grid: dict = GRID, features: Sequen
     ``std_auc`` (population) and ``is_best`` (highest mean, earliest on a tie).
 
     A fold's forest is grown once for each size of leaves, with the most trees and
-    the greatest depth of the grid; all other settings are cut from it.
+    the greatest depth of the grid; all other settings are cut from it.  The counts
+    that they grow from are kept in ``folder``.
     """
-    folder = folder or run_dir(SparkSession.active(), "forest-grid")
-    data = _assembler(features).transform(complete_rows(train_with_folds, features)).select("_features", label, "fold")
-    data = _dealt(data).persist()
-    settings = grid_settings(grid)
-    folds = sorted(r.fold for r in data.select("fold").distinct().collect())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label,
-                                              metricName="areaUnderROC", numBins=0)
+    spark = SparkSession.active()
+    path = join_path(folder or run_dir(spark, "forest-grid"), "cells")
+    _cells(train_with_folds, features, label, ["fold"]).write.parquet(path)
+    cells, settings = spark.read.parquet(path), grid_settings(grid)
+    folds = sorted(r.fold for r in cells.select("fold").distinct().collect())
     depth = lambda s: _setting_params(s)["maxDepth"]
     largest = {"max_depth": max(map(depth, settings)), "n_estimators": max(grid["n_estimators"])}
 
-    def grow(job: tuple[int, int]) -> str:
+    def score(job: tuple[int, int]) -> dict[int, float]:
         fold, leaf = job
-        path = join_path(folder, f"grown-{fold}-{leaf}")
-        _fitted(forest(features, label, seed), {**largest, "min_samples_leaf": leaf}, data.where(F.col("fold") != fold)).write().save(path)
-        return path
-
-    def score(job: tuple[int, int]) -> float:
-        fold, i = job
-        s = settings[i]
-        model = cut_forest(grown[fold, s["min_samples_leaf"]], join_path(folder, f"{i}-{fold}"), s["min_samples_split"], depth(s), s["n_estimators"])
-        return evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+        trees = _fitted(forest(features, label, seed), {**largest, "min_samples_leaf": leaf}, cells.where(F.col("fold") != fold))
+        upto, rows = _counted(cells.where(F.col("fold") == fold))
+        cuts = [(i, s["min_samples_split"], depth(s), s["n_estimators"]) for i, s in enumerate(settings) if s["min_samples_leaf"] == leaf]
+        votes = trees.mapInArrow(_votes(cuts, upto), "setting int, votes array<double>")
+        return dict(map(tuple, votes.groupBy("setting").applyInArrow(_auc(rows), "setting int, auc double").collect()))
 
-    found: dict[int, list[float]] = {i: [] for i in range(len(settings))}
+    jobs = list(itertools.product(folds, grid["min_samples_leaf"]))
     with ThreadPool(parallelism) as pool:
-        in_session = inheritable_thread_target(SparkSession.active())
-        fits = list(itertools.product(folds, grid["min_samples_leaf"]))
-        grown = dict(zip(fits, pool.map(in_session(grow), fits, chunksize=1)))
-        jobs = list(itertools.product(folds, found))
-        for (_, i), auc in zip(jobs, pool.map(in_session(score), jobs, chunksize=1)):
-            found[i].append(auc)
-    data.unpersist()
-    best = max(found, key=lambda i: (fmean(found[i]), -i))
-    return [{**s, "mean_auc": fmean(found[i]), "std_auc": pstdev(found[i]), "is_best": i == best}
+        found = pool.map(inheritable_thread_target(spark)(score), jobs, chunksize=1)
+    aucs = [[part[i] for part in found if i in part] for i in range(len(settings))]
+    best = max(range(len(settings)), key=lambda i: (fmean(aucs[i]), -i))
+    return [{**s, "mean_auc": fmean(aucs[i]), "std_auc": pstdev(aucs[i]), "is_best": i == best}
             for i, s in enumerate(settings)]
+
+
+def _votes(cuts: list[tuple[int, int, int, int]], upto: np.ndarray):
+    """From trees to the sums of their shares of class 1 for each cell, by setting.
+    ``cuts``: number of the setting, smallest split, depth, trees."""
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {i: np.zeros(len(upto)) for i, *_ in cuts}
+        for number, nodes in ((n.as_py(), t.values) for batch in batches for n, t in zip(*batch.columns)):
+            shares = {limits: _shares(nodes, _splits(nodes, *limits)[0], upto) for limits in {cut[1:3] for cut in cuts}}
+            for i, least, depth, trees in cuts:
+                if number < trees:
+                    sums[i] += shares[least, depth]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(list(sums.values()), pa.list_(pa.float64()))], ["setting", "votes"])
+
+    return votes
+
+
+def _shares(nodes: pa.StructArray, split: np.ndarray, upto: np.ndarray) -> np.ndarray:
+    """The share of class 1 in the leaf that each cell falls into."""
+    left, right = (np.array(nodes.field(c)) for c in ("leftChild", "rightChild"))
+    where, limit = nodes.field("split"), np.full(len(left), np.nan)
+    feature, limit[left >= 0] = np.array(where.field("featureIndex")), np.array(where.field("leftCategoriesOrThreshold").flatten())
+    leaf, moving = np.zeros(len(upto), int), np.arange(len(upto))
+    while len(moving := moving[split[leaf[moving]]]):
+        at = leaf[moving]
+        leaf[moving] = np.where(upto[moving, feature[at]] <= limit[at], left[at], right[at])
+    rows = np.array(nodes.field("impurityStats").flatten()).reshape(-1, 2)
+    return (rows[:, 1] / np.maximum(rows.sum(axis=1), 1))[leaf]
+
+
+def _auc(rows: np.ndarray):
+    """ROC AUC of one setting's votes, equal ones counting one half; ``rows`` of each cell by class."""
+    def auc(parts: pa.Table) -> pa.Table:
+        votes = np.sum(parts.column("votes").to_pylist(), axis=0).round(9)
+        zeros, ones = (np.bincount(np.unique(votes, return_inverse=True)[1], rows[:, k]) for k in (0, 1))
+        pairs = zeros.sum() * ones.sum()
+        won = (ones * (np.cumsum(zeros) - zeros / 2)).sum() / pairs if pairs else float(zeros.sum() == 0)
+        return pa.table({"setting": parts.column("setting")[:1], "auc": [float(won)]})
+
+    return auc

@@ -40,7 +40,7 @@ def candidate_fractions(max_bins: int = MAX_BINS, min_bins: int = MIN_BINS) -> l
     return sorted({Fraction(i, q) for q in range(min_bins, max_bins + 1) for i in range(1, q)})
 
 
-def _bin_of(value: Column, edges: Sequence[float]) -> Column:
+def bin_of(value: Column, edges: Sequence[float]) -> Column:
     """1 + number of edges strictly below the value (right-closed bins);
     0 for null.  A balanced tree of comparisons, so 127 edges take seven."""
     def search(low: int, high: int) -> Column:
@@ -96,7 +96,7 @@ class WoeModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable
 
     def bin_column(self, feature: str, value: Column | None = None) -> Column:
         value = F.col(feature).cast("double") if value is None else value
-        return _bin_of(value, self.edges(feature))
+        return bin_of(value, self.edges(feature))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         st = self.fitted()
@@ -164,7 +164,7 @@ class WoeEncoder(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable,
         fine_bin = F.lit(0)
         for feature in feats:
             fine_bin = F.when(F.col("feature") == feature,
-                              _bin_of(F.col("value"), fine[feature])).otherwise(fine_bin)
+                              bin_of(F.col("value"), fine[feature])).otherwise(fine_bin)
         counts = (long_df.withColumn("_fb", fine_bin).groupBy("feature", "_fb")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("ev")).collect())
         fine_counts: dict[str, dict[int, tuple[int, int]]] = {f: {} for f in feats}

@@ -135,6 +135,22 @@ def test_grid_grows_one_forest_for_each_fold_and_leaf_size(spark, split_mid, tmp
     assert len(fits) == 6 and {(s["max_depth"], s["n_estimators"]) for s in fits} == {(4, 4)}
 
 
+def _few_values(spark, copies=1):
+    rows = [(float(i % 9), float(i % 7), 1.0 + i % 5, int(i % 9 > 4) ^ int(i % 4 == 0), i // 315) for i in range(945)]
+    return spark.createDataFrame(rows * copies, "recency double, frequency double, monetary_total double, is_high_risk int, fold int")
+
+
+def test_grid_scores_are_those_of_the_fitted_forests(spark, tmp_path):
+    rows = _few_values(spark)
+    grid = {"max_depth": [4], "min_samples_leaf": [2], "min_samples_split": [30], "n_estimators": [3, 6]}
+    for i, found in enumerate(tr.grid_search(rows, grid, folder=str(tmp_path / "grid"))):
+        aucs = []
+        for fold in range(3):
+            model = tr.fit_forest(rows.where(F.col("fold") != fold), {k: found[k] for k in grid}, folder=str(tmp_path / f"{i}-{fold}"))
+            aucs.append(ev.roc_auc(tr.probability_of_one(model, rows.where(F.col("fold") == fold))).first().roc_auc)
+        assert found["mean_auc"] == pytest.approx(np.mean(aucs)) and found["std_auc"] == pytest.approx(np.std(aucs))
+
+
 def test_latest_winner_scores_every_customer(spark, odd_dir, sf_small, tmp_path):
     """The newest run over the same transactions is used; customers without a time stay, unscored."""
     train = build_labelled_table(spark, odd_dir, str(tmp_path / "t"))
