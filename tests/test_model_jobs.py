@@ -151,6 +151,18 @@ def test_grid_scores_are_those_of_the_fitted_forests(spark, tmp_path):
         assert found["mean_auc"] == pytest.approx(np.mean(aucs)) and found["std_auc"] == pytest.approx(np.std(aucs))
 
 
+def test_forest_grows_from_counts_of_all_rows(spark, tmp_path):
+    """A hundred times the rows with the same values are as many cells, but every row counts."""
+    few, many = _few_values(spark), _few_values(spark, copies=100)
+    cells = [tr._cells(rows, tr.FEATURES, "is_high_risk") for rows in (few, many)]
+    assert cells[0].count() == cells[1].count() == 9 * 7 * 5
+    assert cells[1].agg(F.sum(F.col("rows_0") + F.col("rows_1"))).first()[0] == many.count()
+    setting = {"max_depth": 5, "min_samples_leaf": 1, "min_samples_split": 2, "n_estimators": 4}
+    tr.fit_forest(many, setting, folder=str(tmp_path))
+    roots = spark.read.parquet(str(tmp_path / "forest" / "data")).where("nodeData.id = 0").select("nodeData.rawCount").collect()
+    assert len({r.rawCount for r in roots}) == 4 and all(r.rawCount == pytest.approx(94_500, rel=0.02) for r in roots)
+
+
 def test_latest_winner_scores_every_customer(spark, odd_dir, sf_small, tmp_path):
     """The newest run over the same transactions is used; customers without a time stay, unscored."""
     train = build_labelled_table(spark, odd_dir, str(tmp_path / "t"))
