@@ -240,13 +240,12 @@ def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str | None
     Customers without a time have no recency and no score, but stay in the table,
     which is written to ``out_dir``.
     """
-    if train_dir:
+    run = None if train_dir else latest_run(spark, data_dir)
+    if run is None:
+        if not train_dir:
+            train_dir = run_dir(spark, "train_and_compare")
+            train_and_compare(spark, data_dir, train_dir)
         run = spark.read.json(join_path(train_dir, "current_model")).first()
-    else:
-        run = latest_run(spark, data_dir)
-        if run is None:
-            train_and_compare(spark, data_dir)
-            run = latest_run(spark, data_dir)
     model = PipelineModel.load(run["model_path"])
     rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS))
     scored = tr.probability_of_one(model, rfm).withColumnRenamed("probability", "risk_probability")

@@ -182,6 +182,19 @@ def test_latest_winner_scores_every_customer(spark, odd_dir, sf_small, tmp_path)
         modeling.score_with_winner(spark, sf_small)
 
 
+def test_winner_of_new_training_is_used_without_looking_it_up(spark, sf_small, tmp_path, monkeypatch):
+    """The transactions are hashed once to look for a run and once to register the new one."""
+    own, hashed, key = str(tmp_path / "own"), [], modeling._history_key
+    tx = spark.read.parquet(f"{sf_small}/transactions.parquet")
+    tx.withColumn("customer_id", F.concat(F.lit("W"), "customer_id")).write.parquet(f"{own}/transactions.parquet")
+    monkeypatch.setattr(modeling, "_history_key", lambda *a: hashed.append(a) or key(*a))
+    monkeypatch.setattr(tr, "grid_search", lambda *a, **k: [{"max_depth": 3, "min_samples_leaf": 1, "min_samples_split": 2, "n_estimators": 2,
+                                                             "mean_auc": 0.5, "std_auc": 0.0, "is_best": True}])
+    first = modeling.score_with_winner(spark, own)
+    assert len(hashed) == 2
+    assert modeling.score_with_winner(spark, own).exceptAll(first).count() == 0
+
+
 def _brute_bins(values, labels, max_bins=20):
     vals = np.array([v for v in values if v is not None], dtype=float)
     labs = np.array([l for v, l in zip(values, labels) if v is not None])
