@@ -1,13 +1,12 @@
 """Customer features as they were known at an earlier moment.
 
-Both operators reduce the history to small states first (sum, count, latest time
-per customer and load, or per customer and month) and then run totals over those,
-so no transaction is compared with every later moment and none is read twice.
+Both operators run totals over states (count, sum, latest time) in order of time, so
+no transaction is compared with every later moment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.columns import MICROS_PER_DAY, elapsed_whole_days, nan_to_null, utc_clock
@@ -17,6 +16,8 @@ from riskspark.sources.tables import check_transactions, require_columns
 
 # Length of the slices into which one customer's time is cut.
 SLICE_MICROS = 3_600_000_000
+# Transactions and requests that one task should hold at most.
+ROWS_PER_TASK = 250_000
 
 _STATE = ("_n", "_sum", "_last")
 
@@ -24,8 +25,11 @@ _STATE = ("_n", "_sum", "_last")
 def _rolled(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The state of each group of transactions: rows, summed amounts, latest time."""
     return rows.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.sum(nan_to_null(F.col(AMOUNT).cast("double"))).alias("_sum"),
-        F.max(TIME).alias("_last"))
+        F.count("*").alias("_n"), F.sum(_amount()).alias("_sum"), F.max(TIME).alias("_last"))
+
+
+def _amount() -> Column:
+    return nan_to_null(F.col(AMOUNT).cast("double"))
 
 
 def _running(over: Window) -> list:
@@ -34,7 +38,7 @@ def _running(over: Window) -> list:
             F.max("_last").over(over).alias("_last")]
 
 
-def features_on_arrival(requests: DataFrame, tx: DataFrame) -> DataFrame:
+def features_on_arrival(requests: DataFrame, tx: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Recency, frequency and monetary total of each request's customer, from the
     transactions that had been loaded when the request arrived.
 
@@ -43,22 +47,25 @@ def features_on_arrival(requests: DataFrame, tx: DataFrame) -> DataFrame:
 
     A customer's time is cut into slices of an hour.  Totals run inside a slice, and
     each slice starts from the total of the slices before it, so the rows of one very
-    busy customer spread over as many tasks as there are slices.
+    busy customer spread over as many tasks as there are slices.  There are as many
+    tasks as the rows need, so none holds more of a larger history.
     """
     check_transactions(tx, (CUSTOMER, TIME, AMOUNT, "loaded_at"))
     require_columns(requests, ("request_id", CUSTOMER, "received_at"), "requests")
-    loads = _rolled(tx.where(F.col(CUSTOMER).isNotNull()).withColumnRenamed("loaded_at", "_at"), [CUSTOMER, "_at"])
+    loads = tx.where(F.col(CUSTOMER).isNotNull()).select(
+        CUSTOMER, F.col("loaded_at").alias("_at"), F.lit(1).cast("bigint").alias("_n"), _amount().alias("_sum"), F.col(TIME).alias("_last"))
     asked = requests.select(CUSTOMER, F.col("received_at").alias("_at"), "request_id")
     events = loads.withColumn("_asks", F.lit(0)).unionByName(
         asked.withColumn("_asks", F.lit(1)), allowMissingColumns=True)
-    events = events.withColumn("_slice", F.floor(F.unix_micros("_at") / SLICE_MICROS))
+    tasks = max((tx.count() + requests.count()) // rows_per_task + 1, tx.sparkSession.sparkContext.defaultParallelism)
+    events = events.withColumn("_slice", F.floor(F.unix_micros("_at") / SLICE_MICROS)).repartition(tasks, CUSTOMER, "_slice")
 
     # Loads sort before requests of the same instant: they were known by then.
     inside = Window.partitionBy(CUSTOMER, "_slice").orderBy("_at", "_asks").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     here = events.select(CUSTOMER, "_slice", "_at", "_asks", "request_id", *_running(inside)).where("_asks = 1")
     slices = events.groupBy(CUSTOMER, "_slice").agg(
-        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.max("_last").alias("_last"))
+        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.max("_last").alias("_last")).repartition(tasks, CUSTOMER)
     earlier = Window.partitionBy(CUSTOMER).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select(CUSTOMER, "_slice", F.struct(*_running(earlier)).alias("_before"))
 

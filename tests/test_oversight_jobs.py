@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskspark.operators import as_of, oversight
 from riskspark.operators.customer import label_outcomes
@@ -51,6 +52,15 @@ def test_request_sees_only_what_was_loaded(spark):
     assert got == {1: (4, 2, 10.0), 2: (7, 4, 10.0), 3: (None, 0, 0.0), 4: (None, 0, 0.0), 5: (1, 2, 10.0)}
 
 
+def test_long_histories_are_dealt_to_as_many_tasks_as_they_need(spark):
+    tx = spark.range(2000).select(F.concat(F.lit("c"), F.col("id") % 50).alias("customer_id"), F.lit(at(1)).alias("transaction_start_time"),
+                                  F.lit(1.0).alias("amount"), F.timestamp_add("MINUTE", F.col("id").cast("int"), F.lit(at(1))).alias("loaded_at"))
+    asked = spark.range(50).select(F.col("id").alias("request_id"), F.concat(F.lit("c"), "id").alias("customer_id"), F.lit(at(5)).alias("received_at"))
+    known = as_of.features_on_arrival(asked, tx, rows_per_task=100)
+    assert {(r.recency, r.frequency, r.monetary_total) for r in known.collect()} == {(4, 40, 40.0)}
+    assert "REPARTITION_BY_NUM" in (plan := known._jdf.queryExecution().toString()) and ", 21)" in plan
+
+
 def test_quiet_customers_stay_in_later_months(spark):
     # High risk from 50 days without a transaction on.
     model = RegistryLogisticModel(featureNames=["recency"], coefficients=[1.0], intercept=-50.0, version="m")
