@@ -289,3 +289,10 @@ def test_digests_of_repeated_rows(spark, docs):
     twice = docs.unionByName(docs.where("doc_id < 5"))
     got = near_duplicates(spark, twice)
     assert got.count() == twice.count()
+
+
+def test_noise_keeps_the_characters_of_a_text():
+    text = "Été, 東京 and 🙂 in one line of words"
+    noise = language._shuffled(text)
+    assert noise != text and sorted(noise) == sorted(text) and noise == language._shuffled(text)
+    assert language._shuffled("") == ""
