@@ -296,3 +296,19 @@ def test_noise_keeps_the_characters_of_a_text():
     noise = language._shuffled(text)
     assert noise != text and sorted(noise) == sorted(text) and noise == language._shuffled(text)
     assert language._shuffled("") == ""
+
+
+def test_rank_queue_takes_few_positions_without_sorting(monkeypatch):
+    """Most steps of merging offer a few pairs only; they come out as many at a time do."""
+    ranks, positions = np.array([700, 3, 700, 3, 41]), np.array([9, 8, 2, 5, 0])
+    queues = []
+    for few in (0, len(ranks)):
+        monkeypatch.setattr(bpe, "FEW", few)
+        with monkeypatch.context() as patch:
+            if few:
+                patch.setattr(np, "argsort", None)
+            queue = bpe.RankQueue()
+            queue.push_many(ranks, positions)
+            queue.push_many(ranks[:2], positions[:2] + 10)
+        queues.append([(rank, sorted(at)) for rank, at in iter(queue.pop_bucket, None)])
+    assert queues[0] == queues[1] == [(3, [5, 8, 18]), (41, [0]), (700, [2, 9, 19])]
