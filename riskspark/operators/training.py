@@ -31,7 +31,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, RandomForestClassificationModel,
                                        RandomForestClassifier)
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -206,6 +206,13 @@ def _cells(train: DataFrame, features: Sequence[str], label: str, keys: Sequence
         *[F.count_if(F.col(label) == k).alias(f"rows_{k}") for k in (0, 1)])
 
 
+def stored_cells(train: DataFrame, path: str, features: Sequence[str] = FEATURES, label: str = LABEL,
+                 keys: Sequence[str] = ()) -> DataFrame:
+    """The counts of rows that forests grow from, written to ``path``."""
+    _cells(train, features, label, keys).write.parquet(path)
+    return train.sparkSession.read.parquet(path)
+
+
 def _counted(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The cells in order: their values by feature, and their rows by class."""
     table = cells.groupBy("upto").agg(F.sum("rows_0"), F.sum("rows_1")).orderBy("upto").toArrow()
@@ -224,8 +231,10 @@ def _grow(bins: np.ndarray, rows: np.ndarray, max_depth: int, least: int, draw:
     A node is split where it lowers the impurity most in one feature, drawn at random,
     with at least ``least`` rows on either side.
     """
-    rows, node, nodes, first, levels = draw.poisson(rows), np.zeros(len(bins), int), 1, 0, []
-    width = int(bins.max()) + 1
+    rows, width = draw.poisson(rows), int(bins.max()) + 1
+    drawn = rows.any(axis=1)
+    bins, rows = bins[drawn], rows[drawn]
+    node, nodes, first, levels = np.zeros(len(bins), int), 1, 0, []
     while nodes:
         count = lambda at, size: np.stack([np.bincount(at, rows[:, k], size) for k in (0, 1)], axis=-1)
         total, feature = count(node, nodes), draw.integers(bins.shape[1], size=nodes)
@@ -266,6 +275,18 @@ def _node_table(tree: dict[str, np.ndarray], values: list[np.ndarray]) -> pa.Str
         ["id", "prediction", "impurity", "impurityStats", "rawCount", "gain", "leftChild", "rightChild", "split"])
 
 
+def _ranges(cells: DataFrame, features: Sequence[str]) -> list[Bucketizer]:
+    """A stage that numbers the ranges of each feature within which a forest grown from
+    ``cells`` tells no rows apart; none if there is but one range."""
+    upto = cells.select(*[F.collect_set(F.col("upto")[i]) for i in range(len(features))]).first()
+    # The forest's ranges hold their upper end, those of the stage their lower one.
+    splits = {c: [-math.inf, *(math.nextafter(v, math.inf) for v in sorted(values) if v < math.inf), math.inf]
+              for c, values in zip(features, upto)}
+    splits = {c: ends for c, ends in splits.items() if len(ends) > 2}
+    return [Bucketizer(splitsArray=list(splits.values()), inputCols=list(splits), outputCols=[f"_range_{c}" for c in splits],
+                       handleInvalid="skip")] if splits else []
+
+
 def _fitted(rf: RandomForestClassifier, setting: dict, train: DataFrame) -> DataFrame:
     """The trees that grow from the cells ``train``, one a row: ``treeID`` and ``nodes``."""
     limits, seed = _setting_params(setting), rf.getSeed()
@@ -287,41 +308,56 @@ def _fitted(rf: RandomForestClassifier, setting: dict, train: DataFrame) -> Data
 
 
 def fit_forest(train: DataFrame, setting: dict, features: Sequence[str] = FEATURES,
-               label: str = LABEL, seed: int = SEED, folder: str | None = None) -> PipelineModel:
-    """A forest of one setting; the steps of its making are kept in ``folder``, a new one if not given."""
+               label: str = LABEL, seed: int = SEED, folder: str | None = None,
+               cells: DataFrame | None = None) -> PipelineModel:
+    """A forest of one setting; the steps of its making are kept in ``folder``, a new one if not given.
+    ``cells`` are the counts of the rows from ``stored_cells``, if there are any yet."""
     spark, rf, limits = train.sparkSession, forest(features, label, seed), _setting_params(setting)
     folder = folder or run_dir(spark, "forest")
-    trees = _fitted(rf, setting, _cells(train, features, label))
+    cells = stored_cells(train, join_path(folder, "cells"), features, label) if cells is None else cells
+    trees = _fitted(rf, setting, cells)
     # A forest without splits brings the parameters; the grown trees take the place of its own.
     bare = spark.createDataFrame([(Vectors.dense([0.0] * len(features)), k) for k in (0.0, 1.0)], ["_features", label])
     rf.copy({rf.getParam(k): v for k, v in limits.items()}).fit(bare).write().save(join_path(folder, "bare"))
     nodes = _cut(trees.select("treeID", F.explode("nodes").alias("nodeData")), setting["min_samples_split"], limits["maxDepth"])
-    return PipelineModel(stages=[_assembler(features), _stored_forest(nodes, join_path(folder, "bare"), join_path(folder, "forest"))])
+    return PipelineModel(stages=[*_ranges(cells, features), _assembler(features),
+                                 _stored_forest(nodes, join_path(folder, "bare"), join_path(folder, "forest"))])
 
 
 def probability_of_one(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``probability`` (class 1) and ``prediction`` (probability > 0.5)."""
-    scored = model.transform(complete_rows(df))
+    """Adds ``probability`` (class 1) and ``prediction`` (probability > 0.5).
+
+    A forest scores each combination of ranges that it tells apart once, whatever the
+    number of rows in it.  ``df`` is then read twice, so what is costly to compute
+    should be stored.
+    """
+    rows = complete_rows(df)
     p = vector_to_array(F.col("probability"))[1]
-    return scored.withColumn("probability", p).withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int")).drop(
-        "_features", "rawPrediction")
+    scored = lambda some: model.transform(some).withColumn("probability", p).withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int")).drop("_features", "rawPrediction")
+    if not isinstance(model.stages[0], Bucketizer):
+        return scored(rows)
+    ranges, features = model.stages[0].getOutputCols(), model.stages[1].getInputCols()
+    rows = model.stages[0].transform(rows)
+    one = rows.groupBy(*ranges).agg(F.min(F.struct(*features)).alias("_row")).select("_row.*").repartition(
+        2 * df.sparkSession.sparkContext.defaultParallelism)
+    return rows.join(scored(one).select(*ranges, "probability", "prediction"), ranges).select(*df.columns, "probability", "prediction")
 
 
 def grid_search(train_with_folds: DataFrame, grid: dict = GRID, features: Sequence[str] = FEATURES,
-                label: str = LABEL, seed: int = SEED, parallelism: int = 8, folder: str | None = None) -> list[dict]:
+                label: str = LABEL, seed: int = SEED, parallelism: int = 8, folder: str | None = None,
+                cells: DataFrame | None = None) -> list[dict]:
     """Cross-validated ROC AUC of every forest setting over the stored ``fold``
     column.  Returns one dict per setting, in grid order, with ``mean_auc``,
     ``std_auc`` (population) and ``is_best`` (highest mean, earliest on a tie).
 
     A fold's forest is grown once for each size of leaves, with the most trees and
     the greatest depth of the grid; all other settings are cut from it.  The counts
-    that they grow from are kept in ``folder``.
+    that they grow from, by fold, are ``cells`` or else kept in ``folder``.
     """
-    spark = SparkSession.active()
-    path = join_path(folder or run_dir(spark, "forest-grid"), "cells")
-    _cells(train_with_folds, features, label, ["fold"]).write.parquet(path)
-    cells, settings = spark.read.parquet(path), grid_settings(grid)
+    spark, settings = SparkSession.active(), grid_settings(grid)
+    if cells is None:
+        cells = stored_cells(train_with_folds, join_path(folder or run_dir(spark, "forest-grid"), "cells"), features, label, ["fold"])
     folds = sorted(r.fold for r in cells.select("fold").distinct().collect())
     depth = lambda s: _setting_params(s)["maxDepth"]
     largest = {"max_depth": max(map(depth, settings)), "n_estimators": max(grid["n_estimators"])}

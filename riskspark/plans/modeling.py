@@ -74,11 +74,12 @@ def tune_forest(spark: SparkSession, split: DataFrame, out: str) -> tuple[Pipeli
     """Grid search on the stored folds, then refit the best setting on all
     train rows; the grid results and the refitted model are saved."""
     train = split.where(F.col("split") == "train")
-    results = tr.grid_search(train, folder=join_path(out, "grid_fits"))
+    cells = tr.stored_cells(train, join_path(out, "cells"), keys=["fold"])
+    results = tr.grid_search(train, cells=cells)
     _grid_rows(spark, results).write.mode("errorifexists").parquet(join_path(out, "grid"))
     best = next(r for r in results if r["is_best"])
     setting = {k: best[k] for k in tr.GRID}
-    model = tr.fit_forest(train, setting, folder=join_path(out, "best_fit"))
+    model = tr.fit_forest(train, setting, folder=join_path(out, "best_fit"), cells=cells)
     model.write().save(join_path(out, "forest"))
     return model, setting
 
@@ -247,7 +248,7 @@ def score_with_winner(spark: SparkSession, data_dir: str, train_dir: str | None
             train_and_compare(spark, data_dir, train_dir)
         run = spark.read.json(join_path(train_dir, "current_model")).first()
     model = PipelineModel.load(run["model_path"])
-    rfm = cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS))
+    rfm = checkpointed(cust.rfm_features(read_table(spark, data_dir, TRANSACTIONS)))
     scored = tr.probability_of_one(model, rfm).withColumnRenamed("probability", "risk_probability")
     unscored = rfm.where("recency is null").withColumn("risk_probability", F.lit(None).cast("double"))
     scored = with_flags(scored.select(*unscored.columns).unionByName(unscored))

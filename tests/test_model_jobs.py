@@ -260,3 +260,21 @@ def test_planted_clusters_recovered(spark):
     got["planted"] = got["customer_id"].str.slice(1, 2)
     assert got.groupby("planted")["cluster"].nunique().max() == 1
     assert got["cluster"].nunique() == 3
+
+
+def test_forest_scores_each_combination_of_ranges_once(spark, tmp_path, monkeypatch):
+    """Values on, just above and between the forest's limits get the same scores as row by row."""
+    rows = _few_values(spark)
+    setting = {"max_depth": 8, "min_samples_leaf": 1, "min_samples_split": 2, "n_estimators": 5}
+    model = tr.fit_forest(rows, setting, folder=str(tmp_path / "fit"))
+    model.write().save(str(tmp_path / "model"))
+    model = tr.PipelineModel.load(str(tmp_path / "model"))
+    steps = [i / 4 for i in range(-2, 40)] + [float(np.nextafter(i / 2, 99)) for i in range(18)]
+    other = spark.createDataFrame([(r, f, m) for r in steps for f in steps[::3] for m in (0.5, 3.5, 9.0)],
+                                  "recency double, frequency double, monetary_total double")
+    by_row = model.transform(other).select(*tr.FEATURES, tr.vector_to_array("probability")[1].alias("probability"))
+    seen, transform = [], tr.PipelineModel.transform
+    monkeypatch.setattr(tr.PipelineModel, "transform", lambda self, df, *a: seen.append(df.count()) or transform(self, df, *a))
+    scored = tr.probability_of_one(model, other)
+    assert scored.select(*by_row.columns).exceptAll(by_row).count() == 0 and scored.count() == other.count()
+    assert seen[0] <= 9 * 7 * 5 < other.count()
