@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,23 @@ def test_encoders_on_odd_spacing_long_pieces_and_added_tokens(monkeypatch, toget
         assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def memory_of_words(encode) -> int:
+    """Bytes that an encoder still holds for each of many distinct words."""
+    texts = [" ".join(f"{a}{b}{c}{d}" for c in "abcdefghijklmno" for d in "abcdefghijklmno") for a in "abcdefghijklmno" for b in "abcdefghijklmno"]
+    list(encode(texts[:1]))
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    list(encode(texts))
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    return held // 15 ** 4
+
+
+def test_rank_encoder_remembers_words_in_little_memory():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken", "rb") as f:
+        assert memory_of_words(bpe.Vocabulary(f.read()).texts.encode) < 80
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 10 ** 12], list(range(0, 9000, 7))])
 def test_elias_fano_returns_every_value(values):
     coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, dtype=np.int64)).to_bytes())
