@@ -167,6 +167,13 @@ def test_rank_encoder_remembers_words_in_little_memory():
         assert memory_of_words(bpe.Vocabulary(f.read()).texts.encode) < 80
 
 
+def test_token_files_remember_words_in_little_memory():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
+        tokenizer = f.read()
+    text_encoder.cache_clear()
+    assert memory_of_words(text_encoder(tokenizer)[0]) < 80
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 10 ** 12], list(range(0, 9000, 7))])
 def test_elias_fano_returns_every_value(values):
     coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, dtype=np.int64)).to_bytes())
