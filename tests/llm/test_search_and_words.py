@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -137,3 +138,10 @@ def test_key_filters_pass_their_own_keys_and_few_others(spark):
     bitmap = filter_of(spark, frame, 5000).value
     assert passes(bitmap, keys).all() and passes(bitmap, keys + (1 << 41)).mean() < 0.1
     assert not passes(filter_of(spark, frame.limit(0), 0).value, keys).any()
+
+
+def test_word_table_decodes_some_rows_at_a_time():
+    rows = [np.array([i % 3, 2], "<u4").tobytes() for i in range(3 * word_table.ROWS + 1)]
+    parts = list(word_table._in_parts(pa.array([b"a", b"b", b"c"]), iter([pa.array(rows), pa.array([None], pa.binary())])))
+    assert max(map(len, parts)) == word_table.ROWS
+    assert [text for part in parts for text in part.to_pylist()] == [*("abc"[i % 3] + "c" for i in range(len(rows))), ""]
